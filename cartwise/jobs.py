@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.plans import reports
+from cartwise.plans import catalog, ingestion, inventory, lookups, reports, warehouse
 from cartwise.sources.tables import read_table
 
 
@@ -140,3 +140,116 @@ def duplicate_order_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_active_clients(_orders(spark, data_dir))
+
+
+# --- warehouse reports ---------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "warehouse_log")
+
+
+def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "product_master")
+
+
+def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.warehouse_summary(_warehouse(spark, data_dir))
+
+
+def current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.current_stock(_warehouse(spark, data_dir))
+
+
+def restock_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.restock_activity(_warehouse(spark, data_dir))
+
+
+# --- catalogue preparation -----------------------------------------------------------
+
+def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sales_rows")
+
+
+def ship_mode_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.ship_mode_tariff(_sales(spark, data_dir))
+
+
+def catalogue_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.catalogue_drift(_sales(spark, data_dir), _catalog(spark, data_dir))
+
+
+def sales_rows_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.sales_rows_rejects(_sales(spark, data_dir))
+
+
+# --- orders against the catalogue ----------------------------------------------------
+
+def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.enrich_orders(_orders(spark, data_dir), _catalog(spark, data_dir),
+                                 read_table(spark, data_dir, "ship_tariffs"))
+
+
+def order_price_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.order_price_mismatch(_orders(spark, data_dir), _catalog(spark, data_dir))
+
+
+def orders_without_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.orders_without_catalog(_orders(spark, data_dir), _catalog(spark, data_dir))
+
+
+def low_stock_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.low_stock_products(_catalog(spark, data_dir), _orders(spark, data_dir))
+
+
+# --- stock ledger --------------------------------------------------------------------
+
+def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.stock_ledger(_orders(spark, data_dir), _catalog(spark, data_dir))
+
+
+def restock_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.restock_events(_orders(spark, data_dir), _catalog(spark, data_dir))
+
+
+def stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.stock_snapshot(_orders(spark, data_dir), _catalog(spark, data_dir))
+
+
+def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.stock_reconciliation(_orders(spark, data_dir), _catalog(spark, data_dir))
+
+
+def rejected_orders_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.rejected_orders_by_product(_orders(spark, data_dir), _catalog(spark, data_dir))
+
+
+# --- topic messages ------------------------------------------------------------------
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "topic_messages")
+
+
+def order_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingestion.order_ingestion(_messages(spark, data_dir))
+
+
+def restock_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingestion.restock_ingestion(_messages(spark, data_dir))
+
+
+def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingestion.message_rejects(_messages(spark, data_dir))
+
+
+def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingestion.message_lateness(_messages(spark, data_dir))
+
+
+def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingestion.publish_order_events(_orders(spark, data_dir))
+
+
+def catalog_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared catalogue (the job writing it with both tariffs is
+    ``cartwise.plans.catalog.write_catalog_files``)."""
+    return catalog.prepare_catalog(_sales(spark, data_dir))
