@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.plans import catalog, ingestion, inventory, lookups, reports, warehouse
+from cartwise.plans import approx, catalog, files, ingestion, inventory, lookups, reports, warehouse
+from cartwise.session import fresh_work_dir
 from cartwise.sources.tables import read_table
 
 
@@ -253,3 +254,29 @@ def catalog_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared catalogue (the job writing it with both tariffs is
     ``cartwise.plans.catalog.write_catalog_files``)."""
     return catalog.prepare_catalog(_sales(spark, data_dir))
+
+
+# --- CSV round trips -----------------------------------------------------------------
+
+def scan_dimension_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    path = f"{work_dir or fresh_work_dir(spark, 'scan_dimension_csv')}/catalog_csv"
+    return files.scan_dimension_csv(spark, _catalog(spark, data_dir), path)
+
+
+def log_csv_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    path = f"{work_dir or fresh_work_dir(spark, 'log_csv_round_trip')}/order_log_csv"
+    return files.log_csv_round_trip(spark, _orders(spark, data_dir), path)
+
+
+# --- approximate reports -------------------------------------------------------------
+
+def approx_distinct_clients_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_clients_by_day(_orders(spark, data_dir))
+
+
+def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_order_value_percentiles(_orders(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_products(_orders(spark, data_dir))

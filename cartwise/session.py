@@ -42,3 +42,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return path
+
+
+def fresh_work_dir(spark: SparkSession, job: str) -> str:
+    """A new, unique folder for one run of ``job`` under the checkpoint folder."""
+    import uuid
+    return f"{checkpoint_dir(spark).rstrip('/')}/cartwise/{job}-{uuid.uuid4().hex}"

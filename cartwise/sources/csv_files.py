@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
-               "nullValue": "", "emptyValue": "", "encoding": "UTF-8"}
+               "nullValue": "", "emptyValue": "", "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_snapshot_csv(df: DataFrame, path: str) -> None:
