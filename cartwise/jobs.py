@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.plans import approx, catalog, files, ingestion, inventory, lookups, reports, warehouse
+from cartwise.plans import approx, catalog, dashboard, files, ingestion, inventory, lookups, reports, warehouse
 from cartwise.session import fresh_work_dir
 from cartwise.sources.tables import read_table
 
@@ -280,3 +280,10 @@ def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_products(_orders(spark, data_dir))
+
+
+# --- dashboard -----------------------------------------------------------------------
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or fresh_work_dir(spark, "dashboard")
+    return dashboard.dashboard_refresh(spark, _orders(spark, data_dir), _warehouse(spark, data_dir), out)
