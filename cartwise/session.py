@@ -32,13 +32,19 @@ def build_session(app_name: str = "cartwise", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that must cut a long lineage write there; it has to be on storage
-    every executor can reach, so it is never invented here.
+    Jobs that must cut a long lineage or keep files between steps write there;
+    on a cluster it has to be storage every executor reaches, so it is never
+    invented. Only a local-mode session without the setting gets a fresh
+    temporary folder of its own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = path.get() if path.isDefined() else None
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        path = current.get() if current.isDefined() else None
+    if not path and spark.sparkContext.master.startswith("local"):
+        import tempfile
+        path = tempfile.mkdtemp(prefix="cartwise-checkpoint-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return path
