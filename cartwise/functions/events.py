@@ -42,31 +42,50 @@ def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def _type_ok(value: Column, kind: str) -> Column:
-    schema = F.schema_of_variant(value)
+def type_column(name: str) -> str:
+    return f"_type_{name}"
+
+
+ROOT_TYPE = "_type_"
+
+
+def json_types(v: Column, fields: list[tuple[str, str]]) -> list[Column]:
+    """The JSON type name of the payload and of each field, one column each.
+
+    A missing field gives null, a JSON null 'VOID', otherwise the Spark type
+    name of the value ('STRING', 'BIGINT', 'DECIMAL(p,s)', 'DOUBLE', ...).
+    Projected once, before the checks, so each is evaluated once per row.
+    """
+    return [F.schema_of_variant(v).alias(ROOT_TYPE)] + [
+        F.schema_of_variant(_field(v, name)).alias(type_column(name)) for name, _ in fields]
+
+
+def _type_ok(schema: Column, kind: str) -> Column:
     if kind == "text":
         ok = schema == F.lit("STRING")
     elif kind == "count":
         ok = schema == F.lit("BIGINT")
     else:
         ok = schema.isin("BIGINT", "DOUBLE", "FLOAT") | schema.startswith("DECIMAL")
-    return F.is_variant_null(value) | ok
+    return (schema == F.lit("VOID")) | ok
 
 
-def reject_reason(v: Column, fields: list[tuple[str, str]]) -> tuple[Column, Column]:
+def reject_reason(fields: list[tuple[str, str]]) -> tuple[Column, Column]:
     """(reason, field) of the first failing check, both null for a good message.
 
-    'malformed' when the payload is not one JSON object; otherwise the first
-    field, in order, that is absent ('missing_field') or of the wrong JSON type
-    ('wrong_type'). Extra fields never reject.
+    Reads the columns of ``json_types``. 'malformed' when the payload is not
+    one JSON object; otherwise the first field, in order, that is absent
+    ('missing_field') or of the wrong JSON type ('wrong_type'). Extra fields
+    never reject.
     """
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(F.col(ROOT_TYPE).startswith("OBJECT"), F.lit(False))
     reason = F.when(~is_object, F.lit("malformed"))
     field = F.when(~is_object, F.lit(None).cast("string"))
     for name, kind in fields:
-        value = _field(v, name)
-        reason = reason.when(value.isNull(), F.lit("missing_field")).when(~_type_ok(value, kind), F.lit("wrong_type"))
-        field = field.when(value.isNull() | ~_type_ok(value, kind), F.lit(name))
+        schema = F.col(type_column(name))
+        bad = ~_type_ok(schema, kind)
+        reason = reason.when(schema.isNull(), F.lit("missing_field")).when(bad, F.lit("wrong_type"))
+        field = field.when(schema.isNull() | bad, F.lit(name))
     return reason, field
 
 

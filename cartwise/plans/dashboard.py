@@ -87,7 +87,7 @@ def publish_report(df: DataFrame, out_dir: str, name: str) -> int:
 
 
 def publish_dashboard(spark: SparkSession, builders: dict[str, Callable[[], DataFrame]], out_dir: str,
-                      parallelism: int = 4) -> DataFrame:
+                      parallelism: int = 8) -> DataFrame:
     """Publish every report under its own name; a manifest of row counts and statuses.
 
     Reports are independent Spark jobs and are submitted from a few driver

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from cartwise.functions.events import (
     ORDER_MESSAGE_FIELDS, ORDERS_TOPIC, RESTOCK_MESSAGE_FIELDS, RESTOCKS_TOPIC, TOPIC_FIELDS,
-    decoded_fields, encode_event, parse_payload, reject_reason,
+    decoded_fields, encode_event, json_types, parse_payload, reject_reason,
 )
 from cartwise.functions.times import parse_order_time
 
@@ -25,10 +25,11 @@ def distinct_deliveries(messages: DataFrame) -> DataFrame:
 def checked_messages(messages: DataFrame, topic: str) -> DataFrame:
     """Messages of one topic with the parsed payload and the first reject reason."""
     fields = TOPIC_FIELDS[topic]
-    v = parse_payload("payload")
-    topic_rows = messages.filter(F.col("topic") == topic).withColumn("_v", v)
-    reason, field = reject_reason(F.col("_v"), fields)
-    return topic_rows.withColumn("reason", reason).withColumn("field", field)
+    parsed = messages.filter(F.col("topic") == topic).withColumn("_v", parse_payload("payload"))
+    typed = parsed.select("*", *json_types(F.col("_v"), fields))
+    reason, field = reject_reason(fields)
+    type_cols = [c for c in typed.columns if c.startswith("_type_")]
+    return typed.withColumn("reason", reason).withColumn("field", field).drop(*type_cols)
 
 
 def arrival_seq() -> F.Column:
