@@ -42,6 +42,7 @@ from pyspark.sql.types import (
 )
 
 from cartwise.schemas import PRODUCT_KEY
+from cartwise.session import checkpoint_dir
 
 DEFAULT_BLOCK_SIZE = 1 << 20
 
@@ -202,28 +203,51 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def _general(rows: DataFrame, stats: DataFrame) -> DataFrame:
-    multi = rows.filter(F.col("_nblocks") > 1)
-    tables = (multi.select(*PRODUCT_KEY, "_block", "seq", "q", "t", "r", "_domain")
-              .groupBy(*PRODUCT_KEY, "_block").applyInPandas(_transfer_table, _TRANSFER_SCHEMA))
-    opening = stats.filter(F.col("_nblocks") > 1).groupBy(*PRODUCT_KEY).agg(F.first("_s0").alias("_s0"))
-    starts = (tables.join(opening, PRODUCT_KEY)
-              .groupBy(*PRODUCT_KEY).applyInPandas(_compose, _START_SCHEMA))
-    with_start = (rows.join(starts, PRODUCT_KEY + ["_block"], "left")
-                  .withColumn("_start", F.coalesce(F.col("_start"), F.col("s0"))))
+def _general(rows: DataFrame, stats: DataFrame, multi_block: bool) -> DataFrame:
+    with_start = rows.withColumn("_start", F.col("s0"))
+    if multi_block:
+        multi = rows.filter(F.col("_nblocks") > 1)
+        tables = (multi.select(*PRODUCT_KEY, "_block", "seq", "q", "t", "r", "_domain")
+                  .groupBy(*PRODUCT_KEY, "_block").applyInPandas(_transfer_table, _TRANSFER_SCHEMA))
+        opening = stats.filter(F.col("_nblocks") > 1).groupBy(*PRODUCT_KEY).agg(F.first("_s0").alias("_s0"))
+        starts = (tables.join(opening, PRODUCT_KEY)
+                  .groupBy(*PRODUCT_KEY).applyInPandas(_compose, _START_SCHEMA))
+        with_start = (rows.join(starts, PRODUCT_KEY + ["_block"], "left")
+                      .withColumn("_start", F.coalesce(F.col("_start"), F.col("s0"))))
     return (with_start.select(*_CARRIED, "_block", "t", "r", "_start")
             .groupBy(*PRODUCT_KEY, "_block").applyInPandas(_replay, _LEDGER_SCHEMA))
 
 
 def run_ledger(rows: DataFrame) -> DataFrame:
-    """Apply the rule to ``processed_orders`` rows; adds the five ledger columns."""
-    stats = _block_stats(rows)
+    """Apply the rule to ``processed_orders`` rows; adds the five ledger columns.
+
+    The per-(product, block) statistics are small (one row per block of each
+    product) and both paths read them, so they are checkpointed once to the
+    session's checkpoint folder. Which paths are needed is read from them, so
+    a path with no products adds no stages to the plan.
+    """
+    checkpoint_dir(rows.sparkSession)
+    stats = _block_stats(rows).checkpoint()
+    needs = stats.agg(
+        F.max(F.col("_eligible").cast("int")).alias("closed"),
+        F.max((~F.col("_eligible")).cast("int")).alias("general"),
+        F.max(F.when(~F.col("_eligible"), F.col("_nblocks"))).alias("general_blocks")).first()
     blocked = rows.join(stats.select(*PRODUCT_KEY, "_block", "_offset", "_eligible", "_nblocks", "_domain"),
                         PRODUCT_KEY + ["_block"])
-    closed = _closed_form(blocked.filter(F.col("_eligible")))
-    general = _general(blocked.filter(~F.col("_eligible")), stats.filter(~F.col("_eligible")))
     cols = [*_CARRIED, *LEDGER_COLUMNS[1:]]
-    return closed.select(*cols).unionByName(general.select(*cols))
+    parts = []
+    if needs["closed"]:
+        parts.append(_closed_form(blocked.filter(F.col("_eligible"))).select(*cols))
+    if needs["general"]:
+        general_rows = blocked.filter(~F.col("_eligible"))
+        multi_block = (needs["general_blocks"] or 0) > 1
+        parts.append(_general(general_rows, stats.filter(~F.col("_eligible")), multi_block).select(*cols))
+    if not parts:
+        return rows.sparkSession.createDataFrame([], _LEDGER_SCHEMA)
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
 
 
 def stock_ledger_rows(order_log: DataFrame, catalog: DataFrame, policy: StockPolicy = DEFAULT_POLICY,
