@@ -43,13 +43,11 @@ def ranked_top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str
 def share_of_total(df: DataFrame, count_col: str, out: str = "percentage") -> DataFrame:
     """count / grand total * 100, rounded to 2 places, over an aggregated table.
 
-    The total is a one-row aggregate cross-joined back (a broadcast of one row),
-    so nothing is moved into a single partition.
+    The total is a scalar subquery (a partial and a final sum), so rows are
+    never moved into a single partition.
     """
-    total = df.agg(F.sum(count_col).alias("_total"))
-    return (df.crossJoin(F.broadcast(total))
-            .withColumn(out, percentage(F.col(count_col), F.col("_total")))
-            .drop("_total"))
+    total = df.agg(F.sum(count_col)).scalar()
+    return df.withColumn(out, percentage(F.col(count_col), total))
 
 
 def fill_hour_spine(spark: SparkSession, counts: DataFrame, value_cols: Sequence[str],

@@ -68,11 +68,11 @@ def ship_mode_tariff(sales_rows: DataFrame, prices: Sequence[int] = tuple(SHIP_M
     numbered = firsts.withColumn("position", F.row_number().over(Window.orderBy("first_seq")))
     price_table = spark.createDataFrame([(i + 1, int(p)) for i, p in enumerate(prices)],
                                         "position INT, price BIGINT")
-    n_modes = firsts.agg(F.count(F.lit(1)).alias("n_modes"))
-    checked = numbered.crossJoin(F.broadcast(n_modes)).withColumn(
-        "_check", F.when(F.col("n_modes") != F.lit(len(prices)),
+    n_modes = firsts.agg(F.count(F.lit(1))).scalar()
+    checked = numbered.withColumn(
+        "_check", F.when(n_modes != F.lit(len(prices)),
                          F.raise_error(F.concat(F.lit("ship modes and prices differ in number: "),
-                                                F.col("n_modes").cast("string"),
+                                                n_modes.cast("string"),
                                                 F.lit(f" modes, {len(prices)} prices")))))
     return (checked.join(F.broadcast(price_table), "position", "left")
             .filter(F.col("_check").isNull())

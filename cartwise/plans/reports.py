@@ -131,9 +131,8 @@ def finish_profit_by_product_category(m: DataFrame) -> DataFrame:
 
 def _counts_with_share(m: DataFrame, key: str) -> DataFrame:
     counts = drop_null_keys(m, [key]).select(key, F.col("rows").alias("order_count"))
-    total = counts.agg(F.sum("order_count").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .select(key, "order_count", percentage(F.col("order_count"), F.col("_total")).alias("percentage"))
+    total = counts.agg(F.sum("order_count")).scalar()
+    return (counts.select(key, "order_count", percentage(F.col("order_count"), total).alias("percentage"))
             .orderBy(F.desc("order_count"), F.asc(key)))
 
 
@@ -255,10 +254,9 @@ def revenue_share_by_category(order_log: DataFrame) -> DataFrame:
     m = measured(order_log, "revenue_share_by_category")
     rev = drop_null_keys(m, ["category"]).select(
         "category", F.coalesce(F.col("revenue_cents"), F.lit(0)).alias("_cents"))
-    total = rev.agg(F.sum("_cents").alias("_total"))
-    return (rev.crossJoin(F.broadcast(total))
-            .select("category", cents_to_amount("_cents").alias("total_revenue"),
-                    percentage(F.col("_cents"), F.col("_total")).alias("percentage"))
+    total = rev.agg(F.sum("_cents")).scalar()
+    return (rev.select("category", cents_to_amount("_cents").alias("total_revenue"),
+                       percentage(F.col("_cents"), total).alias("percentage"))
             .orderBy("category"))
 
 
@@ -318,8 +316,8 @@ def weekday_hour_profile(spark: SparkSession, order_log: DataFrame) -> DataFrame
     facts = order_facts(order_log).filter(F.col("date").isNotNull())
     counts = facts.groupBy(weekday_number("date").alias("weekday_number"),
                            F.col("hour").cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("order_count"))
-    spine = (spark.range(1, 8).select(F.col("id").cast("int").alias("weekday_number"))
-             .crossJoin(spark.range(24).select(F.col("id").cast("int").alias("hour"))))
+    spine = spark.range(7 * 24).select((F.floor(F.col("id") / 24) + 1).cast("int").alias("weekday_number"),
+                                       (F.col("id") % 24).cast("int").alias("hour"))
     # Day names from a fixed Monday (2024-01-01) so the spine needs no data.
     names = F.date_format(F.date_add(F.lit("2024-01-01").cast("date"), F.col("weekday_number") - 1), "EEEE")
     return (spine.join(F.broadcast(counts), ["weekday_number", "hour"], "left")
