@@ -27,7 +27,7 @@ def approx_distinct_clients_by_day(order_log: DataFrame, rsd: float = DISTINCT_R
     facts = drop_null_keys(order_facts(order_log), ["date", *CLIENT_KEY])
     return facts.groupBy("date").agg(
         F.approx_count_distinct(F.struct(*CLIENT_KEY), rsd).alias("approx_clients"),
-        F.count(F.lit(1)).alias("orders")).orderBy("date")
+        F.count(F.lit(1)).alias("orders"))
 
 
 def approx_order_value_percentiles(order_log: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
@@ -39,7 +39,7 @@ def approx_order_value_percentiles(order_log: DataFrame, accuracy: int = PERCENT
         F.count(F.lit(1)).alias("orders"),
         F.percentile_approx(revenue, PERCENTILES, accuracy).alias("_p"))
     return per.select("method_of_payment", "orders", *[F.col("_p")[i].alias(f"p{int(round(p * 100))}")
-                                                       for i, p in enumerate(PERCENTILES)]).orderBy("method_of_payment")
+                                                       for i, p in enumerate(PERCENTILES)])
 
 
 def approx_top_products(order_log: DataFrame, share: float = 0.01) -> DataFrame:

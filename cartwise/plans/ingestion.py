@@ -85,7 +85,7 @@ def message_lateness(topic_messages: DataFrame) -> DataFrame:
     return with_lateness.groupBy("received_date").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("_late") > LATE_AFTER_SECONDS).alias("late_messages"),
-        F.max("_late").alias("max_lateness_seconds")).orderBy("received_date")
+        F.max("_late").alias("max_lateness_seconds"))
 
 
 PUBLISHED_ORDER_FIELDS = [name for name, _ in ORDER_MESSAGE_FIELDS]

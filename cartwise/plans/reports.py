@@ -73,34 +73,34 @@ def finish_sales_by_product(m: DataFrame) -> DataFrame:
     return drop_null_keys(m, ["product"]).select(
         "product", _zero("quantity").alias("total_quantity"),
         _amount("revenue_cents").alias("total_revenue"),
-        F.col("first_price").cast("double").alias("unit_price")).orderBy("product")
+        F.col("first_price").cast("double").alias("unit_price"))
 
 
 def finish_orders_over_time(m: DataFrame) -> DataFrame:
-    return drop_null_keys(m, ["date"]).select("date", F.col("rows").alias("order_count")).orderBy("date")
+    return drop_null_keys(m, ["date"]).select("date", F.col("rows").alias("order_count"))
 
 
 def finish_orders_by_hour(spark: SparkSession, m: DataFrame) -> DataFrame:
     counts = drop_null_keys(m, ["hour"]).select(F.col("hour").cast("int").alias("hour"),
                                                 F.col("rows").alias("order_count"))
-    return fill_hour_spine(spark, counts, ["order_count"]).orderBy("hour")
+    return fill_hour_spine(spark, counts, ["order_count"])
 
 
 def finish_sales_heatmap(m: DataFrame) -> DataFrame:
     return drop_null_keys(m, ["date", "hour"]).select(
         "date", weekday_name("date").alias("weekday"), F.col("hour").cast("int").alias("hour"),
         F.col("rows").alias("order_count"),
-        round_money(_amount("revenue_cents")).alias("revenue")).orderBy("date", "hour")
+        round_money(_amount("revenue_cents")).alias("revenue"))
 
 
 def finish_revenue_by_day(m: DataFrame) -> DataFrame:
     return drop_null_keys(m, ["date"]).select(
-        "date", _amount("revenue_cents").alias("total_revenue")).orderBy("date")
+        "date", _amount("revenue_cents").alias("total_revenue"))
 
 
 def finish_revenue_by_product(m: DataFrame) -> DataFrame:
     return drop_null_keys(m, ["product"]).select(
-        "product", _amount("revenue_cents").alias("total_revenue")).orderBy("product")
+        "product", _amount("revenue_cents").alias("total_revenue"))
 
 
 def _mean_order_value(m: DataFrame) -> F.Column:
@@ -109,7 +109,7 @@ def _mean_order_value(m: DataFrame) -> F.Column:
 
 def finish_avg_order_value(m: DataFrame) -> DataFrame:
     return drop_null_keys(m, ["date"]).select(
-        "date", _mean_order_value(m).alias("avg_order_value")).orderBy("date")
+        "date", _mean_order_value(m).alias("avg_order_value"))
 
 
 def finish_client_stats(m: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def finish_profit_by_product_category(m: DataFrame) -> DataFrame:
         *PRODUCT_KEY,
         round_money(cents_to_amount(cost)).alias("total_cost"),
         round_money(cents_to_amount(rev)).alias("total_revenue"),
-        round_money(cents_to_amount(rev - cost)).alias("profit")).orderBy(*PRODUCT_KEY)
+        round_money(cents_to_amount(rev - cost)).alias("profit"))
 
 
 def _counts_with_share(m: DataFrame, key: str) -> DataFrame:
@@ -147,7 +147,7 @@ def finish_orders_by_ship_type(m: DataFrame) -> DataFrame:
 def finish_avg_order_value_by_payment(m: DataFrame) -> DataFrame:
     return drop_null_keys(m, ["method_of_payment"]).select(
         "method_of_payment", round_money(_mean_order_value(m)).alias("avg_order_value")
-    ).orderBy("method_of_payment")
+    )
 
 
 def finish_top_express_products(m: DataFrame, k: int = 10) -> DataFrame:
@@ -159,7 +159,7 @@ def finish_top_express_products(m: DataFrame, k: int = 10) -> DataFrame:
 def finish_revenue_by_sub_category(m: DataFrame) -> DataFrame:
     return drop_null_keys(m, ["category", "sub_category"]).select(
         "category", "sub_category", round_money(_amount("revenue_cents")).alias("total_revenue")
-    ).orderBy("category", "sub_category")
+    )
 
 
 def sales_by_product(order_log: DataFrame) -> DataFrame:
@@ -256,8 +256,7 @@ def revenue_share_by_category(order_log: DataFrame) -> DataFrame:
         "category", F.coalesce(F.col("revenue_cents"), F.lit(0)).alias("_cents"))
     total = rev.agg(F.sum("_cents")).scalar()
     return (rev.select("category", cents_to_amount("_cents").alias("total_revenue"),
-                       percentage(F.col("_cents"), total).alias("percentage"))
-            .orderBy("category"))
+                       percentage(F.col("_cents"), total).alias("percentage")))
 
 
 def latest_order_prices(order_log: DataFrame) -> DataFrame:
@@ -291,7 +290,7 @@ def daily_profit(order_log: DataFrame) -> DataFrame:
     cost = F.coalesce(F.col("cost_cents"), F.lit(0))
     return m.select("date", F.col("rows").alias("order_count"), _zero("quantity").alias("total_quantity"),
                     cents_to_amount(rev).alias("total_revenue"), cents_to_amount(cost).alias("total_cost"),
-                    cents_to_amount(rev - cost).alias("profit")).orderBy("date")
+                    cents_to_amount(rev - cost).alias("profit"))
 
 
 def top_clients_by_revenue(order_log: DataFrame, k: int = 10) -> DataFrame:
@@ -322,15 +321,14 @@ def weekday_hour_profile(spark: SparkSession, order_log: DataFrame) -> DataFrame
     names = F.date_format(F.date_add(F.lit("2024-01-01").cast("date"), F.col("weekday_number") - 1), "EEEE")
     return (spine.join(F.broadcast(counts), ["weekday_number", "hour"], "left")
             .select("weekday_number", names.alias("weekday"), "hour",
-                    F.coalesce(F.col("order_count"), F.lit(0)).cast("long").alias("order_count"))
-            .orderBy("weekday_number", "hour"))
+                    F.coalesce(F.col("order_count"), F.lit(0)).cast("long").alias("order_count")))
 
 
 def payment_by_ship_mode(order_log: DataFrame) -> DataFrame:
     """Orders and revenue per (ship_mode, method_of_payment), in long form."""
     m = drop_null_keys(measured(order_log, "payment_by_ship_mode"), ["ship_mode", "method_of_payment"])
     return m.select("ship_mode", "method_of_payment", F.col("rows").alias("order_count"),
-                    _amount("revenue_cents").alias("total_revenue")).orderBy("ship_mode", "method_of_payment")
+                    _amount("revenue_cents").alias("total_revenue"))
 
 
 def express_share_by_sub_category(order_log: DataFrame) -> DataFrame:
@@ -340,7 +338,7 @@ def express_share_by_sub_category(order_log: DataFrame) -> DataFrame:
     return m.select("category", "sub_category", F.col("moded_rows").alias("order_count"),
                     F.col("express_rows").cast("long").alias("express_count"),
                     percentage(F.col("express_rows"), F.col("moded_rows")).alias("express_share")
-                    ).orderBy("category", "sub_category")
+                    )
 
 
 def client_first_last_order(order_log: DataFrame) -> DataFrame:
@@ -361,7 +359,7 @@ def cumulative_revenue_by_day(order_log: DataFrame) -> DataFrame:
     daily = m.select("date", F.coalesce(F.col("revenue_cents"), F.lit(0)).alias("_cents"))
     running = F.sum("_cents").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
     return daily.select("date", cents_to_amount("_cents").alias("total_revenue"),
-                        cents_to_amount(running).alias("cumulative_revenue")).orderBy("date")
+                        cents_to_amount(running).alias("cumulative_revenue"))
 
 
 def duplicate_order_content(order_log: DataFrame) -> DataFrame:
@@ -377,4 +375,4 @@ def daily_active_clients(order_log: DataFrame) -> DataFrame:
     facts = drop_null_keys(order_facts(order_log), ["date", *CLIENT_KEY])
     return facts.groupBy("date").agg(
         F.count_distinct(*CLIENT_KEY).alias("active_clients"),
-        F.count(F.lit(1)).alias("orders")).orderBy("date")
+        F.count(F.lit(1)).alias("orders"))

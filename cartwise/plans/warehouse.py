@@ -42,7 +42,7 @@ def finish_warehouse_summary(m: DataFrame) -> DataFrame:
     # total_added sums the stock levels after each restock, not the refills.
     return m.select(*PRODUCT_KEY,
                     F.coalesce(F.col("level_sum"), F.lit(0)).cast("long").alias("total_added"),
-                    F.col("last_price").cast("double").alias("last_production_price")).orderBy(*PRODUCT_KEY)
+                    F.col("last_price").cast("double").alias("last_production_price"))
 
 
 def flag_low_stock(stock: F.Column, limit: int = LOW_STOCK_LIMIT) -> F.Column:
@@ -54,7 +54,7 @@ def finish_current_stock(m: DataFrame, limit: int = LOW_STOCK_LIMIT) -> DataFram
     # current_stock is the level at the last restock; later sales do not lower it.
     return m.select(*PRODUCT_KEY, F.col("last_price").cast("double").alias("production_price"),
                     F.col("last_level").cast("long").alias("current_stock"),
-                    flag_low_stock(F.col("last_level"), limit).alias("low_stock")).orderBy(*PRODUCT_KEY)
+                    flag_low_stock(F.col("last_level"), limit).alias("low_stock"))
 
 
 def warehouse_summary(warehouse_log: DataFrame) -> DataFrame:
