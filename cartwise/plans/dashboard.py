@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from cartwise.operators.measures import MEASURES, base_aggregates, grain_rows, merge, order_facts
 from cartwise.plans import reports as r
@@ -77,13 +77,17 @@ def warehouse_report_builders(restocks: DataFrame) -> dict[str, Callable[[], Dat
 
 
 def publish_report(df: DataFrame, out_dir: str, name: str) -> int:
-    """Replace report ``name`` under ``out_dir`` (Parquet and CSV); returns its row count."""
+    """Replace report ``name`` under ``out_dir`` (Parquet and CSV); returns its row count.
+
+    The row count is observed while the Parquet copy is written, and the CSV
+    copy is written from the published Parquet, so both hold the same rows.
+    """
     spark = df.sparkSession
     path = f"{out_dir}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    published = spark.read.parquet(path)
-    write_snapshot_csv(published, f"{out_dir}/csv/{name}")
-    return published.count()
+    written = Observation(f"publish_{name}")
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    write_snapshot_csv(spark.read.parquet(path), f"{out_dir}/csv/{name}")
+    return int(written.get["rows"])
 
 
 def publish_dashboard(spark: SparkSession, builders: dict[str, Callable[[], DataFrame]], out_dir: str,
