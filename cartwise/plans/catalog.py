@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cartwise.functions.money import round_money
-from cartwise.operators.relational import drop_null_keys
+from cartwise.operators.relational import distinct_first_seen, drop_null_keys
 from cartwise.schemas import PRODUCT_KEY, PRODUCT_MASTER
 
 # Delivery prices paired by position with ship modes in order of first appearance.
@@ -64,7 +64,7 @@ def ship_mode_tariff(sales_rows: DataFrame, prices: Sequence[int] = tuple(SHIP_M
     distinct values are numbered.
     """
     spark = sales_rows.sparkSession
-    firsts = sales_rows.groupBy("ship_mode").agg(F.min("seq").alias("first_seq"))
+    firsts = distinct_first_seen(sales_rows, "ship_mode")
     numbered = firsts.withColumn("position", F.row_number().over(Window.orderBy("first_seq")))
     price_table = spark.createDataFrame([(i + 1, int(p)) for i, p in enumerate(prices)],
                                         "position INT, price BIGINT")

@@ -76,6 +76,25 @@ def warehouse_report_builders(restocks: DataFrame) -> dict[str, Callable[[], Dat
     }
 
 
+# Reports published in ascending key order; the others keep the order they define.
+KEY_ORDER = {
+    "sales_by_product": ["product"], "orders_over_time": ["date"], "orders_by_hour": ["hour"],
+    "sales_heatmap": ["date", "hour"], "revenue_by_day": ["date"], "revenue_by_product": ["product"],
+    "avg_order_value": ["date"], "client_stats": CLIENT_KEY, "profit_by_product_category": PRODUCT_KEY,
+    "avg_order_value_by_payment": ["method_of_payment"], "revenue_by_sub_category": ["category", "sub_category"],
+    "warehouse_summary": PRODUCT_KEY, "current_stock": PRODUCT_KEY,
+}
+
+
+def order_by_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Key order inside each output file: a local sort, no shuffle.
+
+    Small reports come out of adaptive execution as one partition, so their
+    single file is in full key order.
+    """
+    return df.sortWithinPartitions(*keys) if keys else df
+
+
 def publish_report(df: DataFrame, out_dir: str, name: str) -> int:
     """Replace report ``name`` under ``out_dir`` (Parquet and CSV); returns its row count.
 
@@ -84,6 +103,7 @@ def publish_report(df: DataFrame, out_dir: str, name: str) -> int:
     """
     spark = df.sparkSession
     path = f"{out_dir}/{name}"
+    df = order_by_keys(df, KEY_ORDER.get(name, []))
     written = Observation(f"publish_{name}")
     df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     write_snapshot_csv(spark.read.parquet(path), f"{out_dir}/csv/{name}")

@@ -49,3 +49,15 @@ def test_published_events_decode_back(spark, data_root):
     first = events.first().value
     assert first.startswith('{"first_name":')
     assert '"date_of_order":' in first
+
+
+def test_log_append_is_idempotent(spark, data_root, scratch):
+    from cartwise.plans import logs
+    messages = read_table(spark, f"{data_root}/odd", "topic_messages")
+    log = f"{scratch}/order_log"
+    first = logs.append_order_log(spark, messages, log)
+    again = logs.append_order_log(spark, messages, log)
+    assert again == 0
+    stored = spark.read.parquet(log)
+    assert stored.count() == first == jobs.order_ingestion(spark, f"{data_root}/odd").count()
+    assert stored.select("seq").distinct().count() == first
