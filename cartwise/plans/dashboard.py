@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from cartwise.operators.measures import MEASURES, base_aggregates, grain_rows, merge, order_facts
+from cartwise.operators.measures import base_aggregates, grain_rows, merge, order_facts
 from cartwise.plans import reports as r
 from cartwise.plans import warehouse as w
 from cartwise.schemas import CLIENT_KEY, PRODUCT_KEY
@@ -37,6 +37,10 @@ ALL_REPORTS = ORDER_REPORTS + WAREHOUSE_REPORTS
 MANIFEST_SCHEMA = "report STRING, row_count BIGINT, status STRING"
 
 
+# Measures the fourteen order reports read; the base aggregate computes only these.
+DASHBOARD_MEASURES = sorted({name for report in ORDER_REPORTS for name in r.NEEDS[report][1]})
+
+
 def _rollup(base: DataFrame, grain: str, keys: list[str], report: str) -> DataFrame:
     return merge(grain_rows(base, grain), keys, r.NEEDS[report][1])
 
@@ -140,7 +144,7 @@ def materialise(df: DataFrame, path: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, order_log: DataFrame, warehouse_log: DataFrame,
                       out_dir: str) -> DataFrame:
     """Recompute all sixteen reports from the full logs and publish them under ``out_dir``."""
-    base = materialise(base_aggregates(order_facts(order_log), list(MEASURES)), f"{out_dir}/_base/orders")
+    base = materialise(base_aggregates(order_facts(order_log), DASHBOARD_MEASURES), f"{out_dir}/_base/orders")
     restocks = materialise(w.restock_measures(warehouse_log), f"{out_dir}/_base/restocks")
     builders = {**order_report_builders(spark, base), **warehouse_report_builders(restocks)}
     return publish_dashboard(spark, builders, out_dir)

@@ -22,12 +22,26 @@ def distinct_deliveries(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(DELIVERY_KEY)
 
 
-def checked_messages(messages: DataFrame, topic: str) -> DataFrame:
-    """Messages of one topic with the parsed payload and the first reject reason."""
-    fields = TOPIC_FIELDS[topic]
-    parsed = messages.filter(F.col("topic") == topic).withColumn("_v", parse_payload("payload"))
-    typed = parsed.select("*", *json_types(F.col("_v"), fields))
-    reason, field = reject_reason(fields)
+def checked_messages(messages: DataFrame, topic: str | None = None) -> DataFrame:
+    """Messages with the parsed payload and the first reject reason of their topic.
+
+    With ``topic`` the messages are first limited to it; without, both topics
+    are checked in the same pass. The payload is parsed once and the JSON
+    type of every field name is projected once, whichever topic uses it.
+    """
+    topics = [topic] if topic else list(TOPIC_FIELDS)
+    kinds: dict[str, str] = {}
+    for t in topics:
+        for name, kind in TOPIC_FIELDS[t]:
+            kinds.setdefault(name, kind)
+    parsed = messages.filter(F.col("topic").isin(*topics)).withColumn("_v", parse_payload("payload"))
+    typed = parsed.select("*", *json_types(F.col("_v"), list(kinds.items())))
+    reason, field = None, None
+    for t in topics:
+        r, f = reject_reason(TOPIC_FIELDS[t])
+        is_topic = F.col("topic") == t
+        reason = F.when(is_topic, r) if reason is None else reason.when(is_topic, r)
+        field = F.when(is_topic, f) if field is None else field.when(is_topic, f)
     type_cols = [c for c in typed.columns if c.startswith("_type_")]
     return typed.withColumn("reason", reason).withColumn("field", field).drop(*type_cols)
 
@@ -60,15 +74,11 @@ def restock_ingestion(topic_messages: DataFrame) -> DataFrame:
     return decode_restocks(distinct_deliveries(topic_messages.filter(F.col("topic") == RESTOCKS_TOPIC)))
 
 
-def rejected_messages(messages: DataFrame, topic: str) -> DataFrame:
-    return (checked_messages(messages, topic).filter(F.col("reason").isNotNull())
-            .select("topic", "partition_id", "offset_id", "reason", "field"))
-
-
 def message_rejects(topic_messages: DataFrame) -> DataFrame:
     """Distinct deliveries of both topics that cannot become a log row, with the reason."""
     deliveries = distinct_deliveries(topic_messages.filter(F.col("topic").isin(ORDERS_TOPIC, RESTOCKS_TOPIC)))
-    return rejected_messages(deliveries, ORDERS_TOPIC).unionByName(rejected_messages(deliveries, RESTOCKS_TOPIC))
+    return (checked_messages(deliveries).filter(F.col("reason").isNotNull())
+            .select("topic", "partition_id", "offset_id", "reason", "field"))
 
 
 def message_lateness(topic_messages: DataFrame) -> DataFrame:

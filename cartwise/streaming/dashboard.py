@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwise.operators.measures import MEASURES, base_aggregates, order_facts
-from cartwise.plans.dashboard import materialise, order_report_builders, publish_dashboard
+from cartwise.operators.measures import base_aggregates, order_facts
+from cartwise.plans.dashboard import DASHBOARD_MEASURES, materialise, order_report_builders, publish_dashboard
 from cartwise.streaming.sources import DEFAULT_REFRESH, with_trigger
 
 
@@ -36,7 +36,7 @@ def start_stream_dashboard(order_stream: DataFrame, out_dir: str, checkpoint: st
         saved = materialise(base, base_path(out_dir))
         publish_dashboard(spark, order_report_builders(spark, saved), out_dir)
 
-    aggregates = base_aggregates(order_facts(order_stream), list(MEASURES))
+    aggregates = base_aggregates(order_facts(order_stream), DASHBOARD_MEASURES)
     writer = (aggregates.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
     return with_trigger(writer, refresh, available_now).start()
