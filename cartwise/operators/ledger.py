@@ -27,24 +27,39 @@ Orders are cut into blocks of ``block_size`` consecutive seq values; a
   block's starting stock (one small row per block), and each block then
   replays its orders from that stock. All three steps are grouped pandas
   functions over (product, block) or over per-block tables, never over a
-  product's orders.
+  product's orders. For a small domain each row is a lookup table and both
+  steps are log-depth numpy compositions of those tables; for a large one
+  the replay is a plain loop over the block.
+
+Products travel as a 64-bit id (a hash of the key, checked for collisions on
+the catalogue) rather than as three strings, which keeps shuffles and sorts
+of order rows narrow; the key is joined back only where an output needs it.
 """
 
 from __future__ import annotations
 
+import sys
+
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window, functions as F
-from pyspark.sql.types import (
-    ArrayType, BooleanType, DoubleType, LongType, StringType, StructField, StructType,
-)
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
 from cartwise.schemas import PRODUCT_KEY
 from cartwise.session import checkpoint_dir
 
+# The pandas functions here run on executors; shipping them by value means
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_BLOCK_SIZE = 1 << 20
+# Rows x stock values held at once by the vectorised general path.
+VECTOR_BUDGET = 4_000_000
+# Largest stock domain the vectorised general path is used for.
+VECTOR_DOMAIN = 256
 
 
 @dataclass(frozen=True)
@@ -65,21 +80,43 @@ TIGHT_POLICY = StockPolicy(opening=2.0, threshold=1.0, refill=2.0)
 STARVED_POLICY = StockPolicy(opening=1.0, threshold=0.25, refill=1.0)
 
 LEDGER_COLUMNS = ["seq", "accepted", "stock_before", "stock_after", "restocked"]
+PID = "_pid"
+
+_TRANSFER_SCHEMA = StructType([
+    StructField(PID, LongType(), True), StructField("_block", LongType(), True),
+    StructField("_end", ArrayType(LongType()), True)])
+_START_SCHEMA = StructType([
+    StructField(PID, LongType(), True), StructField("_block", LongType(), True),
+    StructField("_start", LongType(), True)])
+_CARRIED = [PID, "seq", "q", "m", "s0"]
+_LEDGER_SCHEMA = StructType([
+    StructField(PID, LongType(), True), StructField("seq", LongType(), True),
+    StructField("q", LongType(), True), StructField("m", LongType(), True),
+    StructField("s0", LongType(), True),
+    StructField("accepted", BooleanType(), True), StructField("stock_before", LongType(), True),
+    StructField("stock_after", LongType(), True), StructField("restocked", BooleanType(), True)])
 
-_KEY_FIELDS = [StructField(k, StringType(), True) for k in PRODUCT_KEY]
-_REPLAY_SCHEMA = StructType([
-    StructField("seq", LongType(), True), StructField("accepted", BooleanType(), True),
-    StructField("stock_before", LongType(), True), StructField("stock_after", LongType(), True),
-    StructField("restocked", BooleanType(), True)])
-_TRANSFER_SCHEMA = StructType(_KEY_FIELDS + [
-    StructField("_block", LongType(), True), StructField("_end", ArrayType(LongType()), True)])
-_START_SCHEMA = StructType(_KEY_FIELDS + [
-    StructField("_block", LongType(), True), StructField("_start", LongType(), True)])
 
+def catalog_products(catalog: DataFrame) -> DataFrame:
+    """Catalogue products with a known M, one row per key, with a BIGINT product id.
 
-def processed_orders(order_log: DataFrame, catalog: DataFrame, policy: StockPolicy = DEFAULT_POLICY,
+    The id is a 64-bit hash of the key. Whether two keys share a hash is
+    checked on the catalogue (a small aggregate); if they do, ids are
+    numbered by key order instead, so the id is always exact.
+    """
+    cat = (catalog.select(*PRODUCT_KEY, F.col("max_order_quantity").alias("m"),
+                          F.col("production_price").alias("catalog_production_price"))
+           .filter(F.col("m").isNotNull()).dropDuplicates(PRODUCT_KEY))
+    hashed = cat.withColumn(PID, F.xxhash64(*PRODUCT_KEY))
+    counts = hashed.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(PID).alias("ids")).first()
+    if counts["n"] == counts["ids"]:
+        return hashed
+    return cat.withColumn(PID, F.row_number().over(Window.orderBy(*PRODUCT_KEY)).cast("long"))
+
+
+def processed_orders(order_log: DataFrame, products: DataFrame, policy: StockPolicy = DEFAULT_POLICY,
                      block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Orders the rule applies to, with the product's policy amounts and block.
+    """Orders the rule applies to, as (product id, seq, q) with the policy amounts and block.
 
     An order is processed when its key equals a catalogue key exactly and both
     its quantity and the product's M are known. The catalogue join is left to
@@ -87,12 +124,9 @@ def processed_orders(order_log: DataFrame, catalog: DataFrame, policy: StockPoli
     and splits a skewed partition otherwise.
     """
     orders = order_log.select("seq", *PRODUCT_KEY, "quantity").filter(F.col("quantity").isNotNull())
-    cat = catalog.select(*PRODUCT_KEY, F.col("max_order_quantity").alias("m"),
-                         F.col("production_price").alias("catalog_production_price")
-                         ).filter(F.col("m").isNotNull())
     m = F.col("m")
-    return orders.join(cat, PRODUCT_KEY, "inner").select(
-        *PRODUCT_KEY, "seq", F.col("quantity").alias("q"), "m", "catalog_production_price",
+    return orders.join(products.select(*PRODUCT_KEY, PID, "m"), PRODUCT_KEY, "inner").select(
+        PID, "seq", F.col("quantity").alias("q"), "m",
         F.rint(m * F.lit(policy.opening)).cast("long").alias("s0"),
         (m * F.lit(policy.threshold)).cast("double").alias("t"),
         F.rint(m * F.lit(policy.refill)).cast("long").alias("r"),
@@ -101,11 +135,11 @@ def processed_orders(order_log: DataFrame, catalog: DataFrame, policy: StockPoli
 
 def _block_stats(rows: DataFrame) -> DataFrame:
     """Per (product, block): totals, plus per-product facts via windows over block rows."""
-    per_block = rows.groupBy(*PRODUCT_KEY, "_block").agg(
+    per_block = rows.groupBy(PID, "_block").agg(
         F.sum("q").alias("_bq"), F.min("q").alias("_bmin"), F.max("q").alias("_bmax"),
         F.sum(F.least(F.col("q"), F.lit(0))).alias("_bneg"),
         F.first("s0").alias("_s0"), F.first("t").alias("_t"), F.first("r").alias("_r"))
-    by_product = Window.partitionBy(*PRODUCT_KEY)
+    by_product = Window.partitionBy(PID)
     ordered = by_product.orderBy("_block")
     q_cap = F.least(F.col("_t"), F.col("_r").cast("double"))
     eligible = ((F.col("_s0") >= F.col("_t")) & (F.min("_bmin").over(by_product) >= 0)
@@ -113,7 +147,7 @@ def _block_stats(rows: DataFrame) -> DataFrame:
     neg = -F.sum("_bneg").over(by_product)
     domain = F.greatest(F.col("_s0"), F.ceil(F.col("_t")).cast("long") + F.col("_r")) + neg + 1
     return per_block.select(
-        *PRODUCT_KEY, "_block",
+        PID, "_block",
         F.coalesce(F.sum("_bq").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
         eligible.alias("_eligible"),
@@ -122,7 +156,7 @@ def _block_stats(rows: DataFrame) -> DataFrame:
 
 
 def _closed_form(rows: DataFrame) -> DataFrame:
-    within = Window.partitionBy(*PRODUCT_KEY, "_block").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(PID, "_block").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     c_after = F.col("_offset") + F.sum("q").over(within)
     c_before = F.col("_c") - F.col("q")
     s0, t, r = F.col("s0"), F.col("t"), F.col("r").cast("double")
@@ -139,20 +173,49 @@ def _closed_form(rows: DataFrame) -> DataFrame:
             .drop("_c"))
 
 
+def _step_tables(qs: np.ndarray, domain: int, t: float, r: int) -> np.ndarray:
+    """One lookup table per order: stock after the order for each stock before it."""
+    s = np.arange(domain, dtype=np.int64)[None, :]
+    q = qs.astype(np.int64)[:, None]
+    ok = s >= q
+    after = np.where(ok, s - q, s)
+    after = np.where(ok & (after < t), after + r, after)
+    return np.clip(after, 0, domain - 1)
+
+
+def _prefix_compose(tables: np.ndarray) -> np.ndarray:
+    """Inclusive prefix compositions: row i maps the stock before row 0 to the stock after row i."""
+    out = tables.copy()
+    step = 1
+    while step < len(out):
+        out[step:] = np.take_along_axis(out[step:], out[:-step], axis=1)
+        step *= 2
+    return out
+
+
+def _chunks(n: int, domain: int):
+    size = max(1, VECTOR_BUDGET // max(domain, 1))
+    for lo in range(0, n, size):
+        yield lo, min(n, lo + size)
+
+
 def _transfer_table(pdf: pd.DataFrame) -> pd.DataFrame:
     """Stock after this block for every stock before it, over the product's domain."""
     pdf = pdf.sort_values("seq")
     domain = int(pdf["_domain"].iat[0])
     t = float(pdf["t"].iat[0])
     r = int(pdf["r"].iat[0])
-    s = np.arange(domain, dtype=np.int64)
-    for q in pdf["q"].to_numpy(dtype=np.int64):
-        ok = s >= q
-        s = np.where(ok, s - q, s)
-        s = np.where(ok & (s < t), s + r, s)
-    head = pdf.iloc[0]
-    return pd.DataFrame({**{k: [head[k]] for k in PRODUCT_KEY},
-                         "_block": [int(head["_block"])], "_end": [s]})
+    qs = pdf["q"].to_numpy(dtype=np.int64)
+    total = np.arange(domain, dtype=np.int64)
+    if domain <= VECTOR_DOMAIN:
+        for lo, hi in _chunks(len(qs), domain):
+            total = _prefix_compose(_step_tables(qs[lo:hi], domain, t, r))[-1][total]
+    else:
+        for q in qs:
+            ok = total >= q
+            total = np.where(ok, total - q, total)
+            total = np.where(ok & (total < t), total + r, total)
+    return pd.DataFrame({PID: [int(pdf[PID].iat[0])], "_block": [int(pdf["_block"].iat[0])], "_end": [total]})
 
 
 def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -163,38 +226,39 @@ def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
     for end in pdf["_end"]:
         starts.append(stock)
         stock = int(end[stock])
-    out = pdf[PRODUCT_KEY + ["_block"]].copy()
+    out = pdf[[PID, "_block"]].copy()
     out["_start"] = starts
     return out
 
 
-_CARRIED = [*PRODUCT_KEY, "seq", "q", "m", "s0", "catalog_production_price"]
-_LEDGER_SCHEMA = StructType(_KEY_FIELDS + [
-    StructField("seq", LongType(), True), StructField("q", LongType(), True),
-    StructField("m", LongType(), True), StructField("s0", LongType(), True),
-    StructField("catalog_production_price", DoubleType(), True),
-    StructField("accepted", BooleanType(), True), StructField("stock_before", LongType(), True),
-    StructField("stock_after", LongType(), True), StructField("restocked", BooleanType(), True)])
-
-
 def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     """Run the rule over one block's orders from its known starting stock."""
     pdf = pdf.sort_values("seq")
     stock = int(pdf["_start"].iat[0])
+    domain = int(pdf["_domain"].iat[0])
     t = float(pdf["t"].iat[0])
     r = int(pdf["r"].iat[0])
-    qs = pdf["q"].tolist()
+    qs = pdf["q"].to_numpy(dtype=np.int64)
     n = len(qs)
-    accepted, before, after, restocked = [False] * n, [0] * n, [0] * n, [False] * n
-    for i, q in enumerate(qs):
-        before[i] = stock
-        if stock >= q:
-            accepted[i] = True
-            stock -= q
-            if stock < t:
-                stock += r
-                restocked[i] = True
-        after[i] = stock
+    before = np.empty(n, dtype=np.int64)
+    after = np.empty(n, dtype=np.int64)
+    if domain <= VECTOR_DOMAIN and 0 <= stock < domain:
+        for lo, hi in _chunks(n, domain):
+            reach = _prefix_compose(_step_tables(qs[lo:hi], domain, t, r))[:, stock]
+            after[lo:hi] = reach
+            before[lo] = stock
+            before[lo + 1:hi] = reach[:-1]
+            stock = int(reach[-1])
+    else:
+        for i, q in enumerate(qs.tolist()):
+            before[i] = stock
+            if stock >= q:
+                stock -= q
+                if stock < t:
+                    stock += r
+            after[i] = stock
+    accepted = before >= qs
+    restocked = accepted & ((before - qs) < t)
     out = pdf[_CARRIED].reset_index(drop=True)
     out["accepted"] = accepted
     out["stock_before"] = before
@@ -207,15 +271,14 @@ def _general(rows: DataFrame, stats: DataFrame, multi_block: bool) -> DataFrame:
     with_start = rows.withColumn("_start", F.col("s0"))
     if multi_block:
         multi = rows.filter(F.col("_nblocks") > 1)
-        tables = (multi.select(*PRODUCT_KEY, "_block", "seq", "q", "t", "r", "_domain")
-                  .groupBy(*PRODUCT_KEY, "_block").applyInPandas(_transfer_table, _TRANSFER_SCHEMA))
-        opening = stats.filter(F.col("_nblocks") > 1).groupBy(*PRODUCT_KEY).agg(F.first("_s0").alias("_s0"))
-        starts = (tables.join(opening, PRODUCT_KEY)
-                  .groupBy(*PRODUCT_KEY).applyInPandas(_compose, _START_SCHEMA))
-        with_start = (rows.join(starts, PRODUCT_KEY + ["_block"], "left")
+        tables = (multi.select(PID, "_block", "seq", "q", "t", "r", "_domain")
+                  .groupBy(PID, "_block").applyInPandas(_transfer_table, _TRANSFER_SCHEMA))
+        opening = stats.filter(F.col("_nblocks") > 1).groupBy(PID).agg(F.first("_s0").alias("_s0"))
+        starts = tables.join(opening, PID).groupBy(PID).applyInPandas(_compose, _START_SCHEMA)
+        with_start = (rows.join(starts, [PID, "_block"], "left")
                       .withColumn("_start", F.coalesce(F.col("_start"), F.col("s0"))))
-    return (with_start.select(*_CARRIED, "_block", "t", "r", "_start")
-            .groupBy(*PRODUCT_KEY, "_block").applyInPandas(_replay, _LEDGER_SCHEMA))
+    return (with_start.select(*_CARRIED, "_block", "t", "r", "_domain", "_start")
+            .groupBy(PID, "_block").applyInPandas(_replay, _LEDGER_SCHEMA))
 
 
 def run_ledger(rows: DataFrame) -> DataFrame:
@@ -232,8 +295,8 @@ def run_ledger(rows: DataFrame) -> DataFrame:
         F.max(F.col("_eligible").cast("int")).alias("closed"),
         F.max((~F.col("_eligible")).cast("int")).alias("general"),
         F.max(F.when(~F.col("_eligible"), F.col("_nblocks"))).alias("general_blocks")).first()
-    blocked = rows.join(stats.select(*PRODUCT_KEY, "_block", "_offset", "_eligible", "_nblocks", "_domain"),
-                        PRODUCT_KEY + ["_block"])
+    blocked = rows.join(stats.select(PID, "_block", "_offset", "_eligible", "_nblocks", "_domain"),
+                        [PID, "_block"])
     cols = [*_CARRIED, *LEDGER_COLUMNS[1:]]
     parts = []
     if needs["closed"]:
@@ -251,6 +314,7 @@ def run_ledger(rows: DataFrame) -> DataFrame:
 
 
 def stock_ledger_rows(order_log: DataFrame, catalog: DataFrame, policy: StockPolicy = DEFAULT_POLICY,
-                      block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Ledger rows with the product key, quantity, M and opening stock attached."""
-    return run_ledger(processed_orders(order_log, catalog, policy, block_size))
+                      block_size: int = DEFAULT_BLOCK_SIZE) -> tuple[DataFrame, DataFrame]:
+    """Ledger rows keyed by product id, and the catalogue products with their ids."""
+    products = catalog_products(catalog)
+    return run_ledger(processed_orders(order_log, products, policy, block_size)), products

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from cartwise.operators.ledger import (
-    DEFAULT_BLOCK_SIZE, DEFAULT_POLICY, LEDGER_COLUMNS, STARVED_POLICY, StockPolicy,
+    DEFAULT_BLOCK_SIZE, DEFAULT_POLICY, LEDGER_COLUMNS, PID, STARVED_POLICY, StockPolicy,
     stock_ledger_rows,
 )
 from cartwise.plans.warehouse import LOW_STOCK_LIMIT
@@ -15,14 +15,20 @@ from cartwise.schemas import PRODUCT_KEY
 def stock_ledger(order_log: DataFrame, catalog: DataFrame, policy: StockPolicy = DEFAULT_POLICY,
                  block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Accept or reject each order against stock, in arrival order per product."""
-    return stock_ledger_rows(order_log, catalog, policy, block_size).select(*LEDGER_COLUMNS)
+    ledger, _ = stock_ledger_rows(order_log, catalog, policy, block_size)
+    return ledger.select(*LEDGER_COLUMNS)
+
+
+def _with_key(per_product: DataFrame, products: DataFrame) -> DataFrame:
+    """Attach the product key (and catalogue cost) to rows keyed by product id."""
+    return per_product.join(products.select(PID, *PRODUCT_KEY, "catalog_production_price"), PID)
 
 
 def restock_events(order_log: DataFrame, catalog: DataFrame, policy: StockPolicy = DEFAULT_POLICY,
                    block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """One warehouse-log row per restocking order of the ledger."""
-    ledger = stock_ledger_rows(order_log, catalog, policy, block_size)
-    return ledger.filter(F.col("restocked")).select(
+    ledger, products = stock_ledger_rows(order_log, catalog, policy, block_size)
+    return _with_key(ledger.filter(F.col("restocked")), products).select(
         "seq", *PRODUCT_KEY, F.col("catalog_production_price").alias("production_price"),
         F.col("stock_before").alias("old_warehouse_quantity"),
         F.col("stock_after").alias("new_warehouse_quantity"))
@@ -31,10 +37,10 @@ def restock_events(order_log: DataFrame, catalog: DataFrame, policy: StockPolicy
 def stock_snapshot(order_log: DataFrame, catalog: DataFrame, policy: StockPolicy = DEFAULT_POLICY,
                    block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """The catalogue with each product's live stock after all processed orders."""
-    ledger = stock_ledger_rows(order_log, catalog, policy, block_size)
-    last = ledger.groupBy(*PRODUCT_KEY).agg(F.max_by("stock_after", "seq").alias("_live"))
+    ledger, products = stock_ledger_rows(order_log, catalog, policy, block_size)
+    last = _with_key(ledger.groupBy(PID).agg(F.max_by("stock_after", "seq").alias("_live")), products)
     opening = F.rint(F.col("max_order_quantity") * F.lit(policy.opening)).cast("long")
-    return (catalog.join(last, PRODUCT_KEY, "left")
+    return (catalog.join(last.select(*PRODUCT_KEY, "_live"), PRODUCT_KEY, "left")
             .select(*PRODUCT_KEY, "max_order_quantity", "price",
                     F.when(F.col("max_order_quantity").isNotNull(), F.coalesce(F.col("_live"), opening))
                     .alias("warehouse_quantity"), "production_price"))
@@ -42,9 +48,9 @@ def stock_snapshot(order_log: DataFrame, catalog: DataFrame, policy: StockPolicy
 
 def stock_reconciliation(order_log: DataFrame, catalog: DataFrame, policy: StockPolicy = DEFAULT_POLICY,
                          block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Per product: opening, accepted units, rejections, refills and closing stock must balance."""
-    ledger = stock_ledger_rows(order_log, catalog, policy, block_size)
-    per = ledger.groupBy(*PRODUCT_KEY).agg(
+    """Per product: opening, accepted units, rejections and refills must account for the closing stock."""
+    ledger, products = stock_ledger_rows(order_log, catalog, policy, block_size)
+    per = ledger.groupBy(PID).agg(
         F.first("s0").alias("opening_stock"), F.first("m").alias("_m"),
         F.coalesce(F.sum(F.when(F.col("accepted"), F.col("q"))), F.lit(0)).cast("long").alias("accepted_units"),
         F.count_if(~F.col("accepted")).alias("rejected_orders"),
@@ -53,20 +59,23 @@ def stock_reconciliation(order_log: DataFrame, catalog: DataFrame, policy: Stock
     refill = F.rint(F.col("_m") * F.lit(policy.refill)).cast("long")
     balanced = F.col("closing_stock") == (F.col("opening_stock") - F.col("accepted_units")
                                           + refill * F.col("restocks"))
-    return per.select(*PRODUCT_KEY, "opening_stock", "accepted_units", "rejected_orders", "restocks",
-                      "closing_stock", balanced.alias("balanced"))
+    return _with_key(per, products).select(
+        *PRODUCT_KEY, "opening_stock", "accepted_units", "rejected_orders", "restocks", "closing_stock",
+        balanced.alias("balanced"))
 
 
 def rejected_orders_by_product(order_log: DataFrame, catalog: DataFrame,
                                policy: StockPolicy = STARVED_POLICY,
                                block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Per product, orders and units the rule rejects under a starved policy."""
-    ledger = stock_ledger_rows(order_log, catalog, policy, block_size)
-    return ledger.groupBy(*PRODUCT_KEY).agg(
+    ledger, products = stock_ledger_rows(order_log, catalog, policy, block_size)
+    per = ledger.groupBy(PID).agg(
         F.count(F.lit(1)).alias("processed_orders"),
         F.count_if(~F.col("accepted")).alias("rejected_orders"),
         F.coalesce(F.sum(F.when(~F.col("accepted"), F.col("q"))), F.lit(0)).cast("long").alias("rejected_units"),
         F.count_if(F.col("restocked")).alias("restocks"))
+    return _with_key(per, products).select(
+        *PRODUCT_KEY, "processed_orders", "rejected_orders", "rejected_units", "restocks")
 
 
 def low_stock_products(catalog: DataFrame, order_log: DataFrame, limit: int = LOW_STOCK_LIMIT) -> DataFrame:

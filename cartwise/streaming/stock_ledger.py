@@ -13,9 +13,12 @@ restock message per restocking order to the restock topic.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
@@ -31,6 +34,10 @@ _OUT = StructType([StructField(k, StringType(), True) for k in PRODUCT_KEY] + [
     StructField("production_price", DoubleType(), True),
     StructField("accepted", BooleanType(), True), StructField("stock_before", LongType(), True),
     StructField("stock_after", LongType(), True), StructField("restocked", BooleanType(), True)])
+# The pandas functions here run on executors; shipping them by value means
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _STATE = StructType([StructField("stock", LongType(), True), StructField("last_seq", LongType(), True)])
 
 

@@ -43,8 +43,12 @@ def _ledger_case(spark, data_dir, policy, block_size):
     return got, brute_force(data_dir, policy)
 
 
-@pytest.mark.parametrize("policy", [DEFAULT_POLICY, TIGHT_POLICY, STARVED_POLICY],
-                         ids=["default", "tight", "starved"])
+# Opening under the threshold and a wide stock domain: the general path's loop fallback.
+WIDE_POLICY = StockPolicy(opening=20.0, threshold=30.0, refill=20.0)
+
+
+@pytest.mark.parametrize("policy", [DEFAULT_POLICY, TIGHT_POLICY, STARVED_POLICY, WIDE_POLICY],
+                         ids=["default", "tight", "starved", "wide"])
 @pytest.mark.parametrize("block_size", [1 << 20, 9000])
 def test_ledger_matches_sequential_rule(spark, data_root, policy, block_size):
     got, want = _ledger_case(spark, f"{data_root}/sf0.01", policy, block_size)
