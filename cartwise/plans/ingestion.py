@@ -50,45 +50,62 @@ def arrival_seq() -> F.Column:
     return (F.col("offset_id") * F.lit(SEQ_PARTITIONS) + F.col("partition_id")).cast("long")
 
 
+def _decoded(messages: DataFrame, topic: str) -> DataFrame:
+    """Every message of ``topic`` with its reject reason and its typed fields."""
+    checked = checked_messages(messages, topic)
+    cols = decoded_fields(F.col("_v"), TOPIC_FIELDS[topic])
+    return checked.select("partition_id", "offset_id", "reason", *cols)
+
+
 def decode_orders(messages: DataFrame) -> DataFrame:
     """Accepted order messages as log rows: delivery key, twelve logged fields."""
-    checked = checked_messages(messages, ORDERS_TOPIC).filter(F.col("reason").isNull())
-    cols = decoded_fields(F.col("_v"), ORDER_MESSAGE_FIELDS)
-    out = checked.select("partition_id", "offset_id", *cols)
+    out = _decoded(messages, ORDERS_TOPIC).filter(F.col("reason").isNull()).drop("reason")
     return out.withColumnRenamed("date_of_order", "order_datetime")
 
 
 def decode_restocks(messages: DataFrame) -> DataFrame:
     """Accepted restock messages as warehouse-log rows with their delivery key."""
-    checked = checked_messages(messages, RESTOCKS_TOPIC).filter(F.col("reason").isNull())
-    return checked.select("partition_id", "offset_id", *decoded_fields(F.col("_v"), RESTOCK_MESSAGE_FIELDS))
+    return _decoded(messages, RESTOCKS_TOPIC).filter(F.col("reason").isNull()).drop("reason")
 
 
 def order_ingestion(topic_messages: DataFrame) -> DataFrame:
-    """Distinct order deliveries that decode into an order-log row."""
-    return decode_orders(distinct_deliveries(topic_messages.filter(F.col("topic") == ORDERS_TOPIC)))
+    """Distinct order deliveries that decode into an order-log row.
+
+    Copies of a delivery are identical, so messages are decoded where they
+    are read and only the decoded columns, not the JSON text, are shuffled
+    to drop the copies.
+    """
+    decoded = _decoded(topic_messages, ORDERS_TOPIC).dropDuplicates(["partition_id", "offset_id"])
+    accepted = decoded.filter(F.col("reason").isNull()).drop("reason")
+    return accepted.withColumnRenamed("date_of_order", "order_datetime")
 
 
 def restock_ingestion(topic_messages: DataFrame) -> DataFrame:
-    """Distinct restock deliveries that decode into a warehouse-log row."""
-    return decode_restocks(distinct_deliveries(topic_messages.filter(F.col("topic") == RESTOCKS_TOPIC)))
+    """Distinct restock deliveries that decode into a warehouse-log row (decoded before the copies are dropped)."""
+    decoded = _decoded(topic_messages, RESTOCKS_TOPIC).dropDuplicates(["partition_id", "offset_id"])
+    return decoded.filter(F.col("reason").isNull()).drop("reason")
 
 
 def message_rejects(topic_messages: DataFrame) -> DataFrame:
-    """Distinct deliveries of both topics that cannot become a log row, with the reason."""
-    deliveries = distinct_deliveries(topic_messages.filter(F.col("topic").isin(ORDERS_TOPIC, RESTOCKS_TOPIC)))
-    return (checked_messages(deliveries).filter(F.col("reason").isNotNull())
-            .select("topic", "partition_id", "offset_id", "reason", "field"))
+    """Distinct deliveries of both topics that cannot become a log row, with the reason.
+
+    Messages are checked where they are read; only (delivery, reason, field)
+    is shuffled to drop the copies, and the filter follows, so the checks run
+    once per message.
+    """
+    checked = checked_messages(topic_messages).select("topic", "partition_id", "offset_id", "reason", "field")
+    return checked.dropDuplicates(DELIVERY_KEY).filter(F.col("reason").isNotNull())
 
 
 def message_lateness(topic_messages: DataFrame) -> DataFrame:
     """How far order times lag behind arrival, per UTC day of arrival."""
-    orders = distinct_deliveries(topic_messages.filter(F.col("topic") == ORDERS_TOPIC))
-    checked = checked_messages(orders, ORDERS_TOPIC).filter(F.col("reason").isNull())
+    checked = checked_messages(topic_messages, ORDERS_TOPIC)
     order_time = parse_order_time(F.try_variant_get(F.col("_v"), "$.date_of_order", "string"))
     received = F.convert_timezone(None, F.lit("UTC"), F.col("received_at").cast("timestamp_ntz"))
-    timed = checked.select(received.alias("_received"), order_time.alias("_order_time")).filter(
-        F.col("_order_time").isNotNull())
+    timed = (checked.select("partition_id", "offset_id", "reason", received.alias("_received"),
+                            order_time.alias("_order_time"))
+             .dropDuplicates(["partition_id", "offset_id"])
+             .filter(F.col("reason").isNull() & F.col("_order_time").isNotNull()))
     micros = F.timestamp_diff("MICROSECOND", F.col("_order_time"), F.col("_received"))
     lateness = F.floor(micros / F.lit(1_000_000)).cast("long")
     with_lateness = timed.select(F.to_date("_received").alias("received_date"), lateness.alias("_late"))
