@@ -149,6 +149,3 @@ def dashboard_refresh(spark: SparkSession, order_log: DataFrame, warehouse_log:
     builders = {**order_report_builders(spark, base), **warehouse_report_builders(restocks)}
     return publish_dashboard(spark, builders, out_dir)
 
-
-__all__ = ["dashboard_refresh", "publish_dashboard", "order_report_builders", "warehouse_report_builders",
-           "ALL_REPORTS", "ORDER_REPORTS", "WAREHOUSE_REPORTS", "CLIENT_KEY", "PRODUCT_KEY"]

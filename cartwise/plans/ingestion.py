@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from cartwise.functions.events import (
-    ORDER_MESSAGE_FIELDS, ORDERS_TOPIC, RESTOCK_MESSAGE_FIELDS, RESTOCKS_TOPIC, TOPIC_FIELDS,
+    ORDER_MESSAGE_FIELDS, ORDERS_TOPIC, RESTOCKS_TOPIC, TOPIC_FIELDS,
     decoded_fields, encode_event, json_types, parse_payload, reject_reason,
 )
 from cartwise.functions.times import parse_order_time

@@ -36,4 +36,3 @@ def append_warehouse_log(spark: SparkSession, topic_messages: DataFrame, log_pat
     return append_new_rows(spark, decoded, log_path, WAREHOUSE_LOG)
 
 
-__all__ = ["append_new_rows", "append_order_log", "append_warehouse_log"]
