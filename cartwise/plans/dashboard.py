@@ -144,8 +144,11 @@ def materialise(df: DataFrame, path: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, order_log: DataFrame, warehouse_log: DataFrame,
                       out_dir: str) -> DataFrame:
     """Recompute all sixteen reports from the full logs and publish them under ``out_dir``."""
-    base = materialise(base_aggregates(order_facts(order_log), DASHBOARD_MEASURES), f"{out_dir}/_base/orders")
-    restocks = materialise(w.restock_measures(warehouse_log), f"{out_dir}/_base/restocks")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        base_job = pool.submit(materialise, base_aggregates(order_facts(order_log), DASHBOARD_MEASURES),
+                               f"{out_dir}/_base/orders")
+        restock_job = pool.submit(materialise, w.restock_measures(warehouse_log), f"{out_dir}/_base/restocks")
+        base, restocks = base_job.result(), restock_job.result()
     builders = {**order_report_builders(spark, base), **warehouse_report_builders(restocks)}
     return publish_dashboard(spark, builders, out_dir)
 
