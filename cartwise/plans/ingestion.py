@@ -17,11 +17,6 @@ LATE_AFTER_SECONDS = 7 * 24 * 3600
 SEQ_PARTITIONS = 1024
 
 
-def distinct_deliveries(messages: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once: a replayed delivery is an identical copy."""
-    return messages.dropDuplicates(DELIVERY_KEY)
-
-
 def checked_messages(messages: DataFrame, topic: str | None = None) -> DataFrame:
     """Messages with the parsed payload and the first reject reason of their topic.
 

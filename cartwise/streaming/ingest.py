@@ -5,8 +5,8 @@ are appended to the log, rejected ones (with reason and first failing field)
 to a rejects table. Both use the Parquet file sink, which commits each batch
 exactly once against the checkpointed offsets, so a restart neither loses nor
 repeats a delivery. A delivery seen twice (the broker re-sent it) is dropped
-by key; the key includes the broker time so that state can be evicted after
-``dedupe_window``.
+by key after decoding; the key includes the broker time so that state can be
+evicted after ``dedupe_window``.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwise.functions.events import ORDERS_TOPIC, RESTOCKS_TOPIC
-from cartwise.plans.ingestion import arrival_seq, checked_messages, decode_orders, decode_restocks
+from cartwise.functions.events import ORDERS_TOPIC, RESTOCKS_TOPIC, TOPIC_FIELDS, decoded_fields
+from cartwise.plans.ingestion import arrival_seq, checked_messages
 from cartwise.schemas import ORDER_LOG, WAREHOUSE_LOG
 from cartwise.sources.csv_files import ensure_table
 from cartwise.streaming.sources import DEFAULT_REFRESH, with_trigger
@@ -24,9 +24,17 @@ DEDUPE_WINDOW = "1 hour"
 REJECT_COLUMNS = ["topic", "partition_id", "offset_id", "received_at", "reason", "field", "payload"]
 
 
-def deliveries(message_stream: DataFrame, topic: str, dedupe_window: str = DEDUPE_WINDOW) -> DataFrame:
-    return (message_stream.filter(F.col("topic") == topic)
-            .withWatermark("received_at", dedupe_window)
+def checked_deliveries(message_stream: DataFrame, topic: str, dedupe_window: str = DEDUPE_WINDOW) -> DataFrame:
+    """Messages of ``topic`` checked and decoded, each delivery once.
+
+    Decoding happens before the copies are dropped, so the de-duplication
+    shuffle carries typed columns rather than JSON text; its state holds only
+    delivery keys and is evicted once broker time passes ``dedupe_window``.
+    """
+    checked = checked_messages(message_stream, topic)
+    decoded = checked.select("topic", "partition_id", "offset_id", "received_at", "reason", "field", "payload",
+                             *decoded_fields(F.col("_v"), TOPIC_FIELDS[topic]))
+    return (decoded.withWatermark("received_at", dedupe_window)
             .dropDuplicates(["topic", "partition_id", "offset_id", "received_at"]))
 
 
@@ -39,11 +47,14 @@ def start_topic_ingestion(spark: SparkSession, message_stream: DataFrame, topic:
                           rejects_path: str, checkpoint_root: str, refresh: str | None = DEFAULT_REFRESH,
                           available_now: bool = False, dedupe_window: str = DEDUPE_WINDOW) -> list[StreamingQuery]:
     """Start log and rejects queries for one topic; creates the empty log first if missing."""
-    schema, decode = (ORDER_LOG, decode_orders) if topic == ORDERS_TOPIC else (WAREHOUSE_LOG, decode_restocks)
+    schema = ORDER_LOG if topic == ORDERS_TOPIC else WAREHOUSE_LOG
     ensure_table(spark, log_path, schema)
-    unique = deliveries(message_stream, topic, dedupe_window)
-    accepted = decode(unique).withColumn("seq", arrival_seq()).select(*[f.name for f in schema.fields])
-    rejected = checked_messages(unique, topic).filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    unique = checked_deliveries(message_stream, topic, dedupe_window)
+    if topic == ORDERS_TOPIC:
+        unique = unique.withColumnRenamed("date_of_order", "order_datetime")
+    accepted = (unique.filter(F.col("reason").isNull()).withColumn("seq", arrival_seq())
+                .select(*[f.name for f in schema.fields]))
+    rejected = unique.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
     return [_start(accepted, log_path, f"{checkpoint_root}/log", refresh, available_now),
             _start(rejected, rejects_path, f"{checkpoint_root}/rejects", refresh, available_now)]
 
