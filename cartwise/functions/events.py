@@ -38,8 +38,8 @@ def parse_payload(payload: Column | str) -> Column:
     return F.try_parse_json(payload)
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
+def value_column(name: str) -> str:
+    return f"_value_{name}"
 
 
 def type_column(name: str) -> str:
@@ -49,15 +49,25 @@ def type_column(name: str) -> str:
 ROOT_TYPE = "_type_"
 
 
+def field_values(v: Column, names: list[str]) -> list[Column]:
+    """Each field's JSON value as a VARIANT column (null when the field is absent).
+
+    Looked up once per message; the type checks and the typed values both
+    read these columns.
+    """
+    return [F.try_variant_get(v, f"$.{name}", "variant").alias(value_column(name)) for name in names]
+
+
 def json_types(v: Column, fields: list[tuple[str, str]]) -> list[Column]:
     """The JSON type name of the payload and of each field, one column each.
 
-    A missing field gives null, a JSON null 'VOID', otherwise the Spark type
-    name of the value ('STRING', 'BIGINT', 'DECIMAL(p,s)', 'DOUBLE', ...).
-    Projected once, before the checks, so each is evaluated once per row.
+    Reads the columns of ``field_values``. A missing field gives null, a JSON
+    null 'VOID', otherwise the Spark type name of the value ('STRING',
+    'BIGINT', 'DECIMAL(p,s)', 'DOUBLE', ...). Projected once, before the
+    checks, so each is evaluated once per row.
     """
     return [F.schema_of_variant(v).alias(ROOT_TYPE)] + [
-        F.schema_of_variant(_field(v, name)).alias(type_column(name)) for name, _ in fields]
+        F.schema_of_variant(F.col(value_column(name))).alias(type_column(name)) for name, _ in fields]
 
 
 def _type_ok(schema: Column, kind: str) -> Column:
@@ -89,12 +99,13 @@ def reject_reason(fields: list[tuple[str, str]]) -> tuple[Column, Column]:
     return reason, field
 
 
-def decoded_fields(v: Column, fields: list[tuple[str, str]]) -> list[Column]:
-    """Typed columns of a checked message (JSON null becomes SQL NULL).
+def decoded_fields(fields: list[tuple[str, str]]) -> list[Column]:
+    """Typed columns of a checked message, from the ``field_values`` columns.
 
-    Prices become DECIMAL(18,2), rounding half away from zero.
+    JSON null becomes SQL NULL. Prices become DECIMAL(18,2), rounding half
+    away from zero.
     """
-    return [F.try_variant_get(v, f"$.{name}", _TARGET[kind]).alias(name) for name, kind in fields]
+    return [F.try_variant_get(F.col(value_column(name)), "$", _TARGET[kind]).alias(name) for name, kind in fields]
 
 
 def encode_event(columns: list[str]) -> Column:

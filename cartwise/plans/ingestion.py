@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from cartwise.functions.events import (
     ORDER_MESSAGE_FIELDS, ORDERS_TOPIC, RESTOCKS_TOPIC, TOPIC_FIELDS,
-    decoded_fields, encode_event, json_types, parse_payload, reject_reason,
+    decoded_fields, encode_event, field_values, json_types, parse_payload, reject_reason, value_column,
 )
 from cartwise.functions.times import parse_order_time
 
@@ -30,7 +30,8 @@ def checked_messages(messages: DataFrame, topic: str | None = None) -> DataFrame
         for name, kind in TOPIC_FIELDS[t]:
             kinds.setdefault(name, kind)
     parsed = messages.filter(F.col("topic").isin(*topics)).withColumn("_v", parse_payload("payload"))
-    typed = parsed.select("*", *json_types(F.col("_v"), list(kinds.items())))
+    valued = parsed.select("*", *field_values(F.col("_v"), list(kinds)))
+    typed = valued.select("*", *json_types(F.col("_v"), list(kinds.items())))
     reason, field = None, None
     for t in topics:
         r, f = reject_reason(TOPIC_FIELDS[t])
@@ -48,7 +49,7 @@ def arrival_seq() -> F.Column:
 def _decoded(messages: DataFrame, topic: str) -> DataFrame:
     """Every message of ``topic`` with its reject reason and its typed fields."""
     checked = checked_messages(messages, topic)
-    cols = decoded_fields(F.col("_v"), TOPIC_FIELDS[topic])
+    cols = decoded_fields(TOPIC_FIELDS[topic])
     return checked.select("partition_id", "offset_id", "reason", *cols)
 
 
@@ -95,7 +96,7 @@ def message_rejects(topic_messages: DataFrame) -> DataFrame:
 def message_lateness(topic_messages: DataFrame) -> DataFrame:
     """How far order times lag behind arrival, per UTC day of arrival."""
     checked = checked_messages(topic_messages, ORDERS_TOPIC)
-    order_time = parse_order_time(F.try_variant_get(F.col("_v"), "$.date_of_order", "string"))
+    order_time = parse_order_time(F.try_variant_get(F.col(value_column("date_of_order")), "$", "string"))
     received = F.convert_timezone(None, F.lit("UTC"), F.col("received_at").cast("timestamp_ntz"))
     timed = (checked.select("partition_id", "offset_id", "reason", received.alias("_received"),
                             order_time.alias("_order_time"))

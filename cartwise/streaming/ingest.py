@@ -33,7 +33,7 @@ def checked_deliveries(message_stream: DataFrame, topic: str, dedupe_window: str
     """
     checked = checked_messages(message_stream, topic)
     decoded = checked.select("topic", "partition_id", "offset_id", "received_at", "reason", "field", "payload",
-                             *decoded_fields(F.col("_v"), TOPIC_FIELDS[topic]))
+                             *decoded_fields(TOPIC_FIELDS[topic]))
     return (decoded.withWatermark("received_at", dedupe_window)
             .dropDuplicates(["topic", "partition_id", "offset_id", "received_at"]))
 
