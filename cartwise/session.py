@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall-clock times, adaptive execution (it
-# coalesces small shuffles, splits skewed join partitions and switches to a
+# Settings every job is written for: UTC wall-clock times, adaptive execution
+# (it coalesces small shuffles, splits skewed join partitions and switches to a
 # broadcast join when a side turns out small at run time), Arrow for the few
-# pandas steps.
+# pandas steps. Results do not depend on the session time zone.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove reliable checkpoint files once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
