@@ -34,3 +34,26 @@ def test_failed_report_is_isolated(spark, scratch):
     manifest = {r.report: (r.row_count, r.status) for r in publish_dashboard(spark, builders, scratch).collect()}
     assert manifest == {"good": (3, "ok"), "broken": (None, "failed")}
     assert spark.read.parquet(f"{scratch}/good").count() == 3
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from cartwise import jobs
+    d = f"{data_root}/odd"
+    names = ["message_lateness", "client_first_last_order", "sales_heatmap", "log_csv_round_trip"]
+
+    def run():
+        out = {}
+        for n in names:
+            df = getattr(jobs, n)(spark, d)
+            out[n] = sorted(tuple(str(v) for v in r) for r in df.collect())
+        return out
+
+    before = run()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for n in names:
+        assert before[n] == after[n], n
