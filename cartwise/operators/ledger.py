@@ -115,22 +115,33 @@ def catalog_products(catalog: DataFrame) -> DataFrame:
 
 
 def processed_orders(order_log: DataFrame, products: DataFrame, policy: StockPolicy = DEFAULT_POLICY,
-                     block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+                     block_size: int = DEFAULT_BLOCK_SIZE, carried: DataFrame | None = None) -> DataFrame:
     """Orders the rule applies to, as (product id, seq, q) with the policy amounts and block.
 
     An order is processed when its key equals a catalogue key exactly and both
     its quantity and the product's M are known. The catalogue join is left to
     the planner: adaptive execution broadcasts the catalogue when it is small
     and splits a skewed partition otherwise.
+
+    ``carried`` continues a ledger: rows (product id, stock, last_seq) give a
+    product's stock so far, which replaces its opening stock, and orders at
+    or below its last processed seq are left out.
     """
     orders = order_log.select("seq", *PRODUCT_KEY, "quantity").filter(F.col("quantity").isNotNull())
     m = F.col("m")
-    return orders.join(products.select(*PRODUCT_KEY, PID, "m"), PRODUCT_KEY, "inner").select(
+    rows = orders.join(products.select(*PRODUCT_KEY, PID, "m"), PRODUCT_KEY, "inner").select(
         PID, "seq", F.col("quantity").alias("q"), "m",
         F.rint(m * F.lit(policy.opening)).cast("long").alias("s0"),
         (m * F.lit(policy.threshold)).cast("double").alias("t"),
         F.rint(m * F.lit(policy.refill)).cast("long").alias("r"),
         F.floor(F.col("seq") / F.lit(block_size)).cast("long").alias("_block"))
+    if carried is None:
+        return rows
+    state = carried.select(PID, F.col("stock").alias("_stock"), F.col("last_seq").alias("_last_seq"))
+    return (rows.join(state, PID, "left")
+            .filter(F.col("_last_seq").isNull() | (F.col("seq") > F.col("_last_seq")))
+            .withColumn("s0", F.coalesce(F.col("_stock"), F.col("s0")))
+            .drop("_stock", "_last_seq"))
 
 
 def _block_stats(rows: DataFrame) -> DataFrame:

@@ -1,126 +1,98 @@
 """The stock rule applied to orders as they stream in.
 
-Orders are joined to the static catalogue (a stream-static join) and grouped
-by product key into ``applyInPandasWithState``. The state of a product is its
-stock and the last seq it processed, kept in the checkpointed state store, so
-stock carries across batches and restarts. Within a batch a product's rows,
-from all of their Arrow chunks, are sorted by seq; a row at or below the last
-processed seq (a replayed batch) changes nothing and yields nothing.
-
-Each batch appends its ledger rows under its batch id and publishes one
+Each micro-batch runs the batch ledger (``cartwise.operators.ledger``) over
+its orders, so a product with a large share of a batch is still split into
+blocks of seq and never held by one task. What carries from batch to batch is
+one row per product: its stock and the last seq it processed. That state is a
+table written under each batch id; a batch reads the latest version written
+before it, so a re-executed batch reads the same state and rewrites the same
+outputs. Orders at or below a product's last processed seq (a replayed batch)
+change nothing and yield no row. The stream's own checkpoint records which
+input each batch id covers, so a restart resumes after the last batch.
+
+Each batch writes its ledger rows under its batch id and publishes one
 restock message per restocking order to the restock topic.
 """
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from cartwise.functions.events import RESTOCKS_TOPIC, encode_event
-from cartwise.operators.ledger import DEFAULT_POLICY, LEDGER_COLUMNS, StockPolicy
+from cartwise.operators.ledger import (
+    DEFAULT_BLOCK_SIZE, DEFAULT_POLICY, LEDGER_COLUMNS, PID, StockPolicy, catalog_products,
+    processed_orders, run_ledger,
+)
 from cartwise.schemas import PRODUCT_KEY
 from cartwise.streaming.sources import DEFAULT_REFRESH, publish_to_topic, with_trigger, write_batch_partition
 
-_OUT = StructType([StructField(k, StringType(), True) for k in PRODUCT_KEY] + [
-    StructField("seq", LongType(), True), StructField("quantity", LongType(), True),
-    StructField("production_price", DoubleType(), True),
-    StructField("accepted", BooleanType(), True), StructField("stock_before", LongType(), True),
-    StructField("stock_after", LongType(), True), StructField("restocked", BooleanType(), True)])
-# The pandas functions here run on executors; shipping them by value means
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_STATE = StructType([StructField("stock", LongType(), True), StructField("last_seq", LongType(), True)])
-
-
-def _step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(chunks), ignore_index=True).sort_values("seq")
-    if state.exists:
-        stock, last_seq = state.get
-    else:
-        stock, last_seq = None, None
-    if last_seq is not None:
-        pdf = pdf[pdf["seq"] > last_seq]
-    if pdf.empty:
-        return
-    if stock is None:
-        stock = int(pdf["s0"].iat[0])
-    t = float(pdf["t"].iat[0])
-    r = int(pdf["r"].iat[0])
-    rows = []
-    for seq, q in zip(pdf["seq"].tolist(), pdf["quantity"].tolist()):
-        before = stock
-        accepted = stock >= q
-        restocked = False
-        if accepted:
-            stock -= q
-            if stock < t:
-                stock += r
-                restocked = True
-        rows.append((seq, q, accepted, before, stock, restocked))
-    state.update((stock, int(pdf["seq"].iat[-1])))
-    out = pd.DataFrame(rows, columns=["seq", "quantity", "accepted", "stock_before", "stock_after", "restocked"])
-    for i, k in enumerate(PRODUCT_KEY):
-        out.insert(i, k, key[i])
-    out.insert(len(PRODUCT_KEY) + 2, "production_price", float(pdf["production_price"].iat[0])
-               if pd.notna(pdf["production_price"].iat[0]) else None)
-    yield out
-
-
-def ledger_stream(order_stream: DataFrame, catalog: DataFrame, policy: StockPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Ledger rows (with key, quantity and catalogue cost) of a stream of orders."""
-    cat = catalog.select(*PRODUCT_KEY, F.col("max_order_quantity").alias("m"), "production_price").filter(
-        F.col("m").isNotNull())
-    m = F.col("m")
-    rows = (order_stream.select("seq", *PRODUCT_KEY, "quantity").filter(F.col("quantity").isNotNull())
-            .join(cat, PRODUCT_KEY)
-            .select(*PRODUCT_KEY, "seq", "quantity", "production_price",
-                    F.rint(m * F.lit(policy.opening)).cast("long").alias("s0"),
-                    (m * F.lit(policy.threshold)).cast("double").alias("t"),
-                    F.rint(m * F.lit(policy.refill)).cast("long").alias("r")))
-    return rows.groupBy(*PRODUCT_KEY).applyInPandasWithState(_step, _OUT, _STATE, "append", "NoTimeout")
-
-
-def restock_messages(ledger: DataFrame) -> DataFrame:
-    """Restock events of the ledger as (topic, key, value) JSON messages."""
-    events = ledger.filter(F.col("restocked")).select(
-        "seq", *PRODUCT_KEY, "production_price",
-        F.col("stock_before").alias("old_warehouse_quantity"),
-        F.col("stock_after").alias("new_warehouse_quantity"))
+
+def latest_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
+    """Per-product (stock, last_seq) as written by the latest batch before ``batch_id``."""
+    try:
+        versions = spark.read.parquet(state_path)
+    except AnalysisException:
+        return None
+    latest = versions.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    if latest is None:
+        return None
+    return versions.filter(F.col("batch_id") == latest).select(PID, "stock", "last_seq")
+
+
+def restock_messages(ledger: DataFrame, products: DataFrame) -> DataFrame:
+    """Restock events of ledger rows as (topic, key, value) JSON messages."""
+    events = (ledger.filter(F.col("restocked"))
+              .join(products.select(PID, *PRODUCT_KEY, F.col("catalog_production_price").alias("production_price")),
+                    PID)
+              .select("seq", *PRODUCT_KEY, "production_price",
+                      F.col("stock_before").alias("old_warehouse_quantity"),
+                      F.col("stock_after").alias("new_warehouse_quantity")))
     fields = [*PRODUCT_KEY, "production_price", "old_warehouse_quantity", "new_warehouse_quantity"]
     return events.select(F.lit(RESTOCKS_TOPIC).alias("topic"), F.col("seq").cast("string").alias("key"),
                          encode_event(fields).alias("value"))
 
 
+def ledger_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir: str,
+                 restock_target: str | dict[str, str], policy: StockPolicy = DEFAULT_POLICY,
+                 block_size: int = DEFAULT_BLOCK_SIZE) -> None:
+    """Apply the rule to one micro-batch of orders, continuing from the saved state."""
+    spark = batch.sparkSession
+    state_path = f"{out_dir}/_state"
+    previous = latest_state(spark, state_path, batch_id)
+    rows = processed_orders(batch, products, policy, block_size, carried=previous)
+    ledger = run_ledger(rows).persist()
+    try:
+        write_batch_partition(ledger.select(PID, *LEDGER_COLUMNS), f"{out_dir}/ledger", batch_id)
+        messages = restock_messages(ledger, products)
+        if isinstance(restock_target, str):
+            write_batch_partition(messages, restock_target, batch_id)
+        else:
+            publish_to_topic(messages, restock_target)
+        latest = ledger.groupBy(PID).agg(F.max_by("stock_after", "seq").alias("stock"),
+                                         F.max("seq").alias("last_seq"))
+        state = latest
+        if previous is not None:
+            state = previous.join(latest, PID, "left_anti").unionByName(latest)
+        write_batch_partition(state, state_path, batch_id)
+    finally:
+        ledger.unpersist()
+
+
 def start_stream_stock_ledger(order_stream: DataFrame, catalog: DataFrame, out_dir: str, checkpoint: str,
                               restock_target: str | dict[str, str] | None = None,
                               policy: StockPolicy = DEFAULT_POLICY, refresh: str | None = DEFAULT_REFRESH,
-                              available_now: bool = False) -> StreamingQuery:
+                              available_now: bool = False, block_size: int = DEFAULT_BLOCK_SIZE) -> StreamingQuery:
     """Start the ledger; rows go to ``out_dir/ledger``, restocks to ``restock_target``."""
     target = restock_target or f"{out_dir}/restock_topic"
+    products = catalog_products(catalog)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        ledger_batch(batch, batch_id, products, out_dir, target, policy, block_size)
 
-    def save(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch_partition(batch, f"{out_dir}/ledger", batch_id)
-            messages = restock_messages(batch)
-            if isinstance(target, str):
-                write_batch_partition(messages, target, batch_id)
-            else:
-                publish_to_topic(messages, target)
-        finally:
-            batch.unpersist()
-
-    writer = (ledger_stream(order_stream, catalog, policy).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(save))
+    orders = order_stream.select("seq", *PRODUCT_KEY, "quantity")
+    writer = orders.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return with_trigger(writer, refresh, available_now).start()
 
 

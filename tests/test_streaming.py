@@ -116,3 +116,20 @@ def test_order_ingestion_stream(spark, data_root, scratch):
     rejected = spark.read.parquet(rejects)
     want_rej = jobs.message_rejects(spark, d).filter(F.col("topic") == "shop.orders")
     assert rejected.count() == want_rej.count()
+
+
+def test_stream_ledger_starved_policy_small_blocks(spark, data_root, scratch):
+    from cartwise.operators.ledger import STARVED_POLICY
+    from cartwise.plans import inventory
+    d = f"{data_root}/odd"
+    orders = read_table(spark, d, "order_log")
+    catalog = read_table(spark, d, "product_master")
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    land(spark, orders, src, 3)
+    run_until_drained(stock_ledger.start_stream_stock_ledger(
+        stream_of(spark, src, ORDER_LOG), catalog, out, ck, policy=STARVED_POLICY, available_now=True,
+        block_size=5000))
+    got = _rows(stock_ledger.ledger_snapshot(spark, out))
+    want = _rows(inventory.stock_ledger(orders, catalog, STARVED_POLICY))
+    ok, why = rows_equal(got, want)
+    assert ok, why
