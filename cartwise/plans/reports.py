@@ -20,7 +20,9 @@ from cartwise.functions.money import cents_to_amount, percentage, round_money
 from cartwise.functions.times import weekday_name, weekday_number
 from cartwise.operators.measures import measure, order_facts
 from cartwise.operators.ordering import global_position
-from cartwise.operators.relational import drop_null_keys, fill_hour_spine, ranked_top_k, top_k
+from cartwise.operators.relational import (
+    drop_null_keys, fill_hour_spine, first_by_arrival, last_by_arrival, ranked_top_k, top_k,
+)
 from cartwise.schemas import CLIENT_KEY, PRODUCT_KEY
 
 # Measures each finishing step reads, so callers can compute only those.
@@ -261,7 +263,6 @@ def revenue_share_by_category(order_log: DataFrame) -> DataFrame:
 
 def latest_order_prices(order_log: DataFrame) -> DataFrame:
     """First and latest price charged and latest cost per product key, by arrival."""
-    from cartwise.operators.relational import first_by_arrival, last_by_arrival
     orders = drop_null_keys(order_log, PRODUCT_KEY)
     return orders.groupBy(*PRODUCT_KEY).agg(
         first_by_arrival("unit_price").alias("first_unit_price"),

@@ -57,3 +57,40 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
         spark.conf.set("spark.sql.session.timeZone", zone)
     for n in names:
         assert before[n] == after[n], n
+
+
+def test_union_share_and_time_text(spark):
+    from cartwise.functions.times import iso_time_text
+    from cartwise.operators.relational import share_of_total, union_logs
+    a = spark.createDataFrame([(1, "x"), (2, "x")], "seq long, v string")
+    assert union_logs(a, a).count() == 4
+    counts = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    assert {r.k: r.percentage for r in share_of_total(counts, "n").collect()} == {"a": 33.33, "b": 66.67}
+    ts = spark.createDataFrame([("2025-05-06T14:10:00",)], "s string").select(
+        iso_time_text(F.col("s").cast("timestamp_ntz")).alias("t"))
+    assert ts.first().t == "2025-05-06T14:10:00"
+
+
+def test_measures_merge_across_any_split(spark, data_root):
+    """Measures of two halves, merged, equal the measures of the whole (the streaming basis)."""
+    from cartwise.operators.measures import MEASURES, measure, merge, order_facts
+    from cartwise.plans import warehouse
+    from cartwise.schemas import PRODUCT_KEY
+    from cartwise.sources.tables import read_table
+    d = f"{data_root}/odd"
+    facts = order_facts(read_table(spark, d, "order_log"))
+    names = list(MEASURES)
+    whole = measure(facts, PRODUCT_KEY, names)
+    halves = measure(facts.filter("seq % 2 = 0"), PRODUCT_KEY, names).unionByName(
+        measure(facts.filter("seq % 2 = 1"), PRODUCT_KEY, names))
+    merged = merge(halves, PRODUCT_KEY, names)
+    def key(r):
+        return tuple(str(v) for v in r)
+
+    assert sorted(map(key, whole.collect())) == sorted(map(key, merged.select(*whole.columns).collect()))
+    log = read_table(spark, d, "warehouse_log")
+    parts = warehouse.restock_measures(log.filter("seq < 800")).unionByName(
+        warehouse.restock_measures(log.filter("seq >= 800")))
+    want = warehouse.restock_measures(log)
+    got = warehouse.merge_restock_measures(parts).select(*want.columns)
+    assert sorted(map(key, want.collect())) == sorted(map(key, got.collect()))

@@ -61,3 +61,15 @@ def test_log_append_is_idempotent(spark, data_root, scratch):
     stored = spark.read.parquet(log)
     assert stored.count() == first == jobs.order_ingestion(spark, f"{data_root}/odd").count()
     assert stored.select("seq").distinct().count() == first
+
+
+def test_warehouse_append_and_decoders(spark, data_root, scratch):
+    from cartwise.plans import ingestion, logs
+    messages = read_table(spark, f"{data_root}/odd", "topic_messages")
+    log = f"{scratch}/warehouse_log"
+    first = logs.append_warehouse_log(spark, messages, log)
+    assert logs.append_warehouse_log(spark, messages, log) == 0
+    assert first == jobs.restock_ingestion(spark, f"{data_root}/odd").count()
+    # Without dropping repeated deliveries, the decoders keep every accepted copy.
+    assert ingestion.decode_restocks(messages).count() >= first
+    assert ingestion.decode_orders(messages).count() >= jobs.order_ingestion(spark, f"{data_root}/odd").count()

@@ -133,3 +133,18 @@ def test_stream_ledger_starved_policy_small_blocks(spark, data_root, scratch):
     want = _rows(inventory.stock_ledger(orders, catalog, STARVED_POLICY))
     ok, why = rows_equal(got, want)
     assert ok, why
+
+
+def test_restock_ingestion_stream(spark, data_root, scratch):
+    d = f"{data_root}/odd"
+    messages = read_table(spark, d, "topic_messages").withColumn("seq", F.col("offset_id"))
+    src, ck = f"{scratch}/src", f"{scratch}/ck"
+    log, rejects = f"{scratch}/warehouse_log", f"{scratch}/rejects"
+    land(spark, messages, src, 2)
+    schema = TOPIC_MESSAGES.add("seq", "long")
+    for q in ingest.start_restock_ingestion(spark, stream_of(spark, src, schema), log, rejects, ck,
+                                            available_now=True):
+        run_until_drained(q)
+    assert spark.read.parquet(log).count() == jobs.restock_ingestion(spark, d).count()
+    want_rej = jobs.message_rejects(spark, d).filter(F.col("topic") == "shop.restocks").count()
+    assert spark.read.parquet(rejects).count() == want_rej
