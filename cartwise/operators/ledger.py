@@ -24,8 +24,11 @@ Orders are cut into blocks of ``block_size`` consecutive seq values; a
   values in a bounded domain [0, D). Each block computes, with numpy, its
   transfer table: the stock after the block for every possible stock before
   it. The tables of a product are composed in block order to find each
-  block's starting stock (one small row per block), and each block then
-  replays its orders from that stock. All three steps are grouped pandas
+  block's starting stock: runs of consecutive blocks (segments) are first
+  composed into one table each, segment tables are composed per product,
+  and each segment then walks its own blocks, so no group holds more than a
+  segment's worth of tables. Each block then replays its orders from its
+  starting stock. All three steps are grouped pandas
   functions over (product, block) or over per-block tables, never over a
   product's orders. For a small domain each row is a lookup table and both
   steps are log-depth numpy compositions of those tables; for a large one
@@ -229,11 +232,47 @@ def _transfer_table(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({PID: [int(pdf[PID].iat[0])], "_block": [int(pdf["_block"].iat[0])], "_end": [total]})
 
 
-def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Starting stock of each block of one product, composing transfer tables in order."""
+# Block tables composed per segment: the composition never holds more than
+# this many tables of one product in one group (segments, then blocks).
+SEGMENT_BLOCKS = 256
+
+_SEGMENT_SCHEMA = StructType([
+    StructField(PID, LongType(), True), StructField("_segment", LongType(), True),
+    StructField("_end", ArrayType(LongType()), True)])
+_SEGMENT_START_SCHEMA = StructType([
+    StructField(PID, LongType(), True), StructField("_segment", LongType(), True),
+    StructField("_start", LongType(), True)])
+
+
+def _compose_segment(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One table for a run of consecutive block tables: applying them in block order."""
     pdf = pdf.sort_values("_block")
+    total = None
+    for end in pdf["_end"]:
+        end = np.asarray(end, dtype=np.int64)
+        total = end if total is None else end[total]
+    return pd.DataFrame({PID: [int(pdf[PID].iat[0])], "_segment": [int(pdf["_segment"].iat[0])],
+                         "_end": [total]})
+
+
+def _segment_starts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Starting stock of each segment of one product, composing segment tables in order."""
+    pdf = pdf.sort_values("_segment")
     stock = int(pdf["_s0"].iat[0])
     starts = []
+    for end in pdf["_end"]:
+        starts.append(stock)
+        stock = int(end[stock])
+    out = pdf[[PID, "_segment"]].copy()
+    out["_start"] = starts
+    return out
+
+
+def _block_starts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Starting stock of each block of one segment, from the segment's starting stock."""
+    pdf = pdf.sort_values("_block")
+    stock = int(pdf["_segment_start"].iat[0])
+    starts = []
     for end in pdf["_end"]:
         starts.append(stock)
         stock = int(end[stock])
@@ -282,10 +321,18 @@ def _general(rows: DataFrame, stats: DataFrame, multi_block: bool) -> DataFrame:
     with_start = rows.withColumn("_start", F.col("s0"))
     if multi_block:
         multi = rows.filter(F.col("_nblocks") > 1)
+        segment = F.floor(F.col("_block") / F.lit(SEGMENT_BLOCKS)).cast("long")
+        # One row per block, read twice below: computed once and checkpointed.
         tables = (multi.select(PID, "_block", "seq", "q", "t", "r", "_domain")
-                  .groupBy(PID, "_block").applyInPandas(_transfer_table, _TRANSFER_SCHEMA))
+                  .groupBy(PID, "_block").applyInPandas(_transfer_table, _TRANSFER_SCHEMA)
+                  .withColumn("_segment", segment)).checkpoint()
+        segments = tables.groupBy(PID, "_segment").applyInPandas(_compose_segment, _SEGMENT_SCHEMA)
         opening = stats.filter(F.col("_nblocks") > 1).groupBy(PID).agg(F.first("_s0").alias("_s0"))
-        starts = tables.join(opening, PID).groupBy(PID).applyInPandas(_compose, _START_SCHEMA)
+        segment_starts = (segments.join(opening, PID).groupBy(PID)
+                          .applyInPandas(_segment_starts, _SEGMENT_START_SCHEMA)
+                          .withColumnRenamed("_start", "_segment_start"))
+        starts = (tables.join(segment_starts, [PID, "_segment"])
+                  .groupBy(PID, "_segment").applyInPandas(_block_starts, _START_SCHEMA))
         with_start = (rows.join(starts, [PID, "_block"], "left")
                       .withColumn("_start", F.coalesce(F.col("_start"), F.col("s0"))))
     return (with_start.select(*_CARRIED, "_block", "t", "r", "_domain", "_start")

@@ -67,3 +67,10 @@ def test_reconciliation_balances(spark, data_root):
     rec = inventory.stock_reconciliation(read_table(spark, d, "order_log"), read_table(spark, d, "product_master"))
     assert rec.filter("NOT balanced").count() == 0
     assert rec.count() > 0
+
+
+def test_ledger_composes_many_segments(spark, data_root, monkeypatch):
+    from cartwise.operators import ledger
+    monkeypatch.setattr(ledger, "SEGMENT_BLOCKS", 4)
+    got, want = _ledger_case(spark, f"{data_root}/sf0.01", STARVED_POLICY, 2000)
+    assert got == want
