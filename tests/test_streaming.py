@@ -1,6 +1,7 @@
 """Streams give the batch result for any batch split, across a restart and a replayed batch."""
 
 from pyspark.sql import Window, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cartwise import jobs
 from cartwise.schemas import ORDER_LOG, TOPIC_MESSAGES, WAREHOUSE_LOG
@@ -101,7 +102,7 @@ def test_order_ingestion_stream(spark, data_root, scratch):
     log, rejects = f"{scratch}/order_log", f"{scratch}/rejects"
     ranked = messages.withColumn("seq", F.col("offset_id"))
     land(spark, ranked, src, 3, 0, 1)
-    schema = TOPIC_MESSAGES.add("seq", "long")
+    schema = StructType(TOPIC_MESSAGES.fields + [StructField("seq", LongType())])
     for q in ingest.start_order_ingestion(spark, stream_of(spark, src, schema), log, rejects, ck,
                                           available_now=True):
         run_until_drained(q)
@@ -141,7 +142,7 @@ def test_restock_ingestion_stream(spark, data_root, scratch):
     src, ck = f"{scratch}/src", f"{scratch}/ck"
     log, rejects = f"{scratch}/warehouse_log", f"{scratch}/rejects"
     land(spark, messages, src, 2)
-    schema = TOPIC_MESSAGES.add("seq", "long")
+    schema = StructType(TOPIC_MESSAGES.fields + [StructField("seq", LongType())])
     for q in ingest.start_restock_ingestion(spark, stream_of(spark, src, schema), log, rejects, ck,
                                             available_now=True):
         run_until_drained(q)
