@@ -63,6 +63,8 @@ DEFAULT_BLOCK_SIZE = 1 << 20
 VECTOR_BUDGET = 4_000_000
 # Largest stock domain the vectorised general path is used for.
 VECTOR_DOMAIN = 256
+# Largest catalogue (products with a known M) joined to orders by broadcast.
+BROADCAST_PRODUCTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -105,16 +107,19 @@ def catalog_products(catalog: DataFrame) -> DataFrame:
 
     The id is a 64-bit hash of the key. Whether two keys share a hash is
     checked on the catalogue (a small aggregate); if they do, ids are
-    numbered by key order instead, so the id is always exact.
+    numbered by key order instead, so the id is always exact. The same
+    aggregate counts the catalogue, which decides whether it is broadcast.
     """
     cat = (catalog.select(*PRODUCT_KEY, F.col("max_order_quantity").alias("m"),
                           F.col("production_price").alias("catalog_production_price"))
            .filter(F.col("m").isNotNull()).dropDuplicates(PRODUCT_KEY))
     hashed = cat.withColumn(PID, F.xxhash64(*PRODUCT_KEY))
     counts = hashed.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(PID).alias("ids")).first()
-    if counts["n"] == counts["ids"]:
-        return hashed
-    return cat.withColumn(PID, F.row_number().over(Window.orderBy(*PRODUCT_KEY)).cast("long"))
+    products = hashed if counts["n"] == counts["ids"] else cat.withColumn(
+        PID, F.row_number().over(Window.orderBy(*PRODUCT_KEY)).cast("long"))
+    # The count is a proven bound: a catalogue up to BROADCAST_PRODUCTS rows is
+    # broadcast to the order rows; a larger one is left to a shuffle join.
+    return F.broadcast(products) if counts["n"] <= BROADCAST_PRODUCTS else products
 
 
 def processed_orders(order_log: DataFrame, products: DataFrame, policy: StockPolicy = DEFAULT_POLICY,
@@ -122,9 +127,9 @@ def processed_orders(order_log: DataFrame, products: DataFrame, policy: StockPol
     """Orders the rule applies to, as (product id, seq, q) with the policy amounts and block.
 
     An order is processed when its key equals a catalogue key exactly and both
-    its quantity and the product's M are known. The catalogue join is left to
-    the planner: adaptive execution broadcasts the catalogue when it is small
-    and splits a skewed partition otherwise.
+    its quantity and the product's M are known. ``products`` comes from
+    ``catalog_products``, broadcast when its counted size allows; otherwise the
+    join shuffles and adaptive execution splits a skewed partition.
 
     ``carried`` continues a ledger: rows (product id, stock, last_seq) give a
     product's stock so far, which replaces its opening stock, and orders at
