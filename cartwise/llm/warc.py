@@ -38,6 +38,11 @@ _MEMBER = "<4sIBBHccHI"
 _MEMBER_BYTES = struct.calcsize(_MEMBER)
 
 
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it."""
+    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
+
+
 def payload_digest(payload: bytes) -> str:
     """The digest WARC headers state: SHA-1 in upper-case base 32."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -106,7 +111,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Committed:
-        store, folder = fs.FileSystem.from_uri(self.path)
+        store, folder = open_store(self.path)
         store.create_dir(folder, recursive=True)
         name, out = f"records-{uuid.uuid4().hex}.warc.gz", None
         for batch in iterator:
@@ -119,7 +124,7 @@ class WarcWriter(DataSourceArrowWriter):
         return Committed(name if out else None)
 
     def commit(self, messages: list[Committed | None]) -> None:
-        store, folder = fs.FileSystem.from_uri(self.path)
+        store, folder = open_store(self.path)
         store.create_dir(folder, recursive=True)
         with store.open_output_stream(f"{folder}/_files-{uuid.uuid4().hex}") as out:
             out.write("\n".join(m.name for m in messages if m and m.name).encode())
@@ -151,7 +156,7 @@ class WarcReader(DataSourceReader):
         return all(row[c] is not None and checks[kind](row[c], value) for c, kind, value in self.tests)
 
     def partitions(self) -> list[ArchiveFile]:
-        store, path = fs.FileSystem.from_uri(self.path)
+        store, path = open_store(self.path)
         if store.get_file_info(path).type == fs.FileType.File:
             return [ArchiveFile(path)]
         names = {f.base_name for f in store.get_file_info(fs.FileSelector(path))}
@@ -163,7 +168,7 @@ class WarcReader(DataSourceReader):
     def read(self, partition: ArchiveFile | None) -> Iterator[pa.RecordBatch]:
         if partition is None:  # an empty folder
             return
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = open_store(self.path)
         fields = ["record_id", "record_type", "target_uri", "refers_to", "payload_digest", "payload_bytes", "payload"]
         schema = pa.schema([(f, pa.int64() if f == "payload_bytes" else pa.binary() if f == "payload" else pa.string()) for f in fields])
         rows, size = [], 0
