@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from cartwise.llm.places import PLACES, RollingCodes, byte_codes, place_rows, repeated, row_code, text_bytes
+from cartwise.llm.places import PLACES, RollingCodes, byte_codes, place_rows, repeated, row_key, text_bytes
 
 WINDOW = 35
 
@@ -58,7 +58,8 @@ def _marked(docs: DataFrame, window: int) -> DataFrame:
     period, cover = cover_for(window)
     anchor = window - period + 1
     on_cover = np.isin(np.arange(period), cover)
-    rows = docs.select(row_code(docs).alias("doc"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    key = row_key(docs).alias("doc")
+    rows = docs.select(key, F.struct(*[docs[c] for c in docs.columns]).alias("row"))
 
     text_at, rolling, checking = docs.columns.index("text"), RollingCodes(), RollingCodes(0xD1342543DE82EF95)
 
@@ -85,7 +86,7 @@ def _marked(docs: DataFrame, window: int) -> DataFrame:
         doc = batch.column(0).to_numpy()[of[at]]
         code = rolling(codes, at, at + length)
         check = np.zeros(len(at), np.uint64) if anchors else checking(codes, at, at + length)
-        return place_rows(code, (check >> np.uint64(33)).astype(np.int32), doc, place[at])
+        return place_rows(code, (check >> np.uint64(47)).astype(np.int32), doc, place[at])
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from filter(None, (strings(b, anchor, True) for b in batches if b.num_rows))
@@ -93,7 +94,7 @@ def _marked(docs: DataFrame, window: int) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from filter(None, (strings(b, window, False) for b in batches if b.num_rows))
 
-    shared = repeated(docs.select(row_code(docs).alias("doc"), "text").mapInArrow(anchors, PLACES))
+    shared = repeated(docs.select(key, "text").mapInArrow(anchors, PLACES))
     # Both joins take the same columns of the documents, so Spark shuffles these once.
     near = rows.join(shared, "doc").select("doc", "row", "places")
     return rows.join(repeated(near.mapInArrow(windows, PLACES)), "doc", "left")

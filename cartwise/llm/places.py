@@ -63,9 +63,9 @@ def place_rows(code: np.ndarray, check: np.ndarray, doc: np.ndarray, place: np.n
     first = np.zeros(len(code), bool)
     first[np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1))] = True
     alone = known & ~first
-    code = np.where(alone, mixed(doc.astype(np.uint64) + place.astype(np.uint64)), code)
+    code = np.where(alone, doc.view(np.uint64), code)
     return pa.RecordBatch.from_arrays(
-        [pa.array(code.view(np.int64)), pa.array(np.where(alone, 0, check.astype(np.int32) | 1)), pa.array(doc),
+        [pa.array(code.view(np.int64)), pa.array(np.where(alone, 0, check.astype(np.int32) | 1).astype(np.int32)), pa.array(doc),
          pa.array(place.astype(np.int32)), pa.array(known)], ["code", "check", "doc", "place", "known"])
 
 
@@ -76,6 +76,11 @@ def repeated(places: DataFrame) -> DataFrame:
             .groupBy("doc").agg(F.sort_array(F.collect_list("place")).alias("places")))
 
 
-def row_code(docs: DataFrame) -> Column:
-    """A 64-bit code of a row's id and text, by which its places find back to it."""
-    return F.xxhash64(docs["doc_id"], docs["text"], F.lit(1))
+def row_key(docs: DataFrame) -> Column:
+    """A key by which the places of a row find back to it: its id, or a code of id and text if ids are not unique.
+
+    Short ids make the many rows of places smaller than codes would.
+    """
+    if docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        return F.col("doc_id").cast("long")
+    return F.xxhash64("doc_id", "text", F.lit(1))

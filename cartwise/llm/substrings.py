@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from cartwise.llm.places import PLACES, RollingCodes, byte_codes, place_rows, repeated, row_code, text_bytes
+from cartwise.llm.places import PLACES, RollingCodes, byte_codes, place_rows, repeated, row_key, text_bytes
 from cartwise.llm.suffixes import SuffixSorter
 
 LENGTH = 200
@@ -167,7 +167,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, shard_bytes: int
                 doc, code, place = (np.concatenate(x) for x in zip(*found))
                 yield place_rows(code, np.zeros(len(code), np.int32), doc, place)
 
-    rows = docs.select(row_code(docs).alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = docs.select(row_key(docs).alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     shared = repeated(rows.select("doc", "text").mapInArrow(codes, PLACES))
     near = rows.join(shared, "doc").select("doc", "text", "places")
     strings, places = _segment_strings(near, length, segmenter)
