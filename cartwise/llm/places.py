@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-PLACES = "code long, check int, doc long, place int, known boolean"
+PLACES = "code long, check int, doc long, place int"
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 _BYTE_CODES = np.random.default_rng(7).integers(0, 2 ** 64, 256, np.uint64)
 
@@ -57,6 +57,7 @@ def place_rows(code: np.ndarray, check: np.ndarray, doc: np.ndarray, place: np.n
     Strings that repeat within the batch are known to repeat: the first of them
     still goes to meet those of other batches, the others only report their
     place. So a very common string sends one row per batch to its meeting point.
+    The place p of a string known to repeat is written as -1 - p.
     """
     which, _ = pd.factorize(code)
     known = np.bincount(which)[which] > 1 if len(which) else np.zeros(0, bool)
@@ -66,14 +67,14 @@ def place_rows(code: np.ndarray, check: np.ndarray, doc: np.ndarray, place: np.n
     code = np.where(alone, doc.view(np.uint64), code)
     return pa.RecordBatch.from_arrays(
         [pa.array(code.view(np.int64)), pa.array(np.where(alone, 0, check.astype(np.int32) | 1).astype(np.int32)), pa.array(doc),
-         pa.array(place.astype(np.int32)), pa.array(known)], ["code", "check", "doc", "place", "known"])
+         pa.array(np.where(known, -1 - place, place).astype(np.int32))], ["code", "check", "doc", "place"])
 
 
 def repeated(places: DataFrame) -> DataFrame:
     """Per ``doc`` the sorted array ``places`` of those strings that occur at least twice."""
     same = Window.partitionBy("code", "check")
-    return (places.withColumn("n", F.count(F.lit(1)).over(same)).filter("known or n > 1")
-            .groupBy("doc").agg(F.sort_array(F.collect_list("place")).alias("places")))
+    return (places.withColumn("n", F.count(F.lit(1)).over(same)).filter("place < 0 or n > 1")
+            .groupBy("doc").agg(F.sort_array(F.collect_list(F.expr("if(place < 0, -1 - place, place)"))).alias("places")))
 
 
 def row_key(docs: DataFrame) -> Column:
@@ -82,5 +83,6 @@ def row_key(docs: DataFrame) -> Column:
     Short ids make the many rows of places smaller than codes would.
     """
     if docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
-        return F.col("doc_id").cast("long")
+        # Never null, so that no join filters it and all joins share one shuffle of the rows.
+        return F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
     return F.xxhash64("doc_id", "text", F.lit(1))
