@@ -6,6 +6,10 @@ prefix). Texts with equal sets are one class. Classes with the same prefix and
 set size form a group; only groups that share enough prefix shingles are paired,
 and the pairs are expanded to their members and verified in full.
 
+A cluster of many alike texts would make a pair of every two. So each group is
+first compared with the first group of its shingles alone; what these links
+connect needs no more links, and only pairs across components are looked at.
+
 Any order gives the same links. Here the most frequent shingles come last, so
 that a passage found in many texts rarely makes candidates, and the rest
 follow by code.
@@ -27,6 +31,7 @@ from cartwise.llm.tables import components, written
 SIZE = 5
 PERCENT = 80
 FREQUENT = 200_000      # shingles placed last; bounds what every task is sent, not the result
+BROADCAST_IDS = 500_000
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 SETS = "doc_id long, n long, set_code long, prefix_code long, prefix array<long>"
 
@@ -105,44 +110,73 @@ def near_duplicate_texts(docs: DataFrame, size: int = SIZE, percent: int = PERCE
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     rows = written(texts.mapInArrow(sets, SETS), "shingle-sets")
     classes = written(rows.filter("n > 0").groupBy("n", "set_code", "prefix_code").agg(F.min("doc_id").alias("id")), "shingle-classes")
-    group = ["n", "prefix_code"]
-    pairs = written(_group_pairs(rows, percent), "shingle-group-pairs")
-    members = classes.filter("id is not null").select(*group, "id")
-    side = lambda s: members.select(*[F.col(c).alias(f"{c}_{s}") for c in members.columns])
-    across = pairs.join(side("a"), ["n_a", "prefix_code_a"]).join(side("b"), ["n_b", "prefix_code_b"]).select("id_a", "id_b")
-    within = (members.withColumnsRenamed({"id": "id_a"}).join(members.withColumnsRenamed({"id": "id_b"}), group)
-              .filter("id_a < id_b").select("id_a", "id_b"))
-    candidates = written(across.unionByName(within).filter("id_a != id_b").distinct(), "shingle-candidates")
-    links = _verified(texts, classes, candidates, size, percent)
-
-    connected = classes.join(components(links, "id_a", "id_b"), "id", "left").select(
-        "n", "set_code", F.coalesce("component", "id").alias("component_id"))
-    return rows.join(connected, ["n", "set_code"], "left").select(
+    shared = written(_shared_shingles(rows, classes), "shared-shingles")
+    links = _verified(texts, written(_star_pairs(shared, classes), "shingle-stars"), size, percent)
+    connected = components(links, "id_a", "id_b")
+    rest = _verified(texts, written(_pairs_across(shared, classes, connected, percent), "shingle-candidates"), size, percent)
+    if not rest.isEmpty():
+        connected = components(links.unionByName(rest), "id_a", "id_b")
+
+    labels = classes.join(connected, "id", "left").select("n", "set_code", F.coalesce("component", "id").alias("component_id"))
+    return rows.join(labels, ["n", "set_code"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _group_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs of groups that could hold similar sets, by the prefix shingles they share.
+def _shared_shingles(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """``token, n, prefix_code, p``: the prefix shingles of each group that at least two classes have."""
+    groups = rows.filter("n > 0").groupBy("n", "prefix_code").agg(F.first("prefix").alias("prefix"))
+    groups = groups.join(classes.groupBy("n", "prefix_code").agg(F.count(F.lit(1)).alias("members")), ["n", "prefix_code"])
+    tokens = groups.select("n", "prefix_code", "members", F.size("prefix").alias("p"), F.explode("prefix").alias("token"))
+    return (tokens.withColumn("all", F.sum("members").over(Window.partitionBy("token"))).filter("all > 1")
+            .select("token", "n", "prefix_code", "p"))
+
+
+def _star_pairs(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each class with the first of its group, and each group's first with that of the group that leads most of its shingles.
+
+    These pairs only save work later: none has to be here.
+    """
+    own = F.struct("n", "prefix_code")
+    first = classes.filter("id is not null").groupBy("n", "prefix_code").agg(F.min("id").alias("id_a"))
+    within = classes.join(first, ["n", "prefix_code"]).filter("id != id_a").select("id_a", F.col("id").alias("id_b"))
+    leaders = shared.groupBy("token").agg(F.min(own).alias("lead"))
+    led = (shared.join(leaders, "token").filter(own != F.col("lead")).groupBy("n", "prefix_code", "p", "lead").count()
+           .filter("2 * count >= p").select("n", "prefix_code", "lead"))
+    across = (led.join(first.withColumnRenamed("id_a", "id_b"), ["n", "prefix_code"]).select("id_b", "lead.n", "lead.prefix_code")
+              .join(first, ["n", "prefix_code"]).select("id_a", "id_b"))
+    return within.unionByName(across)
+
+
+def _pairs_across(shared: DataFrame, classes: DataFrame, connected: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes in different components that could be similar, by the prefix shingles they share.
 
     Beyond the shorter known stretch of both orders no more shingles can be
     shared than are left of either set, which bounds the overlap from above.
     """
-    groups = rows.filter("n > 0").groupBy("n", "prefix_code").agg(F.first("prefix").alias("prefix"))
-    tokens = groups.select("n", "prefix_code", F.size("prefix").alias("p"), F.explode("prefix").alias("token"))
-    shared = tokens.withColumn("groups", F.count(F.lit(1)).over(Window.partitionBy("token"))).filter("groups > 1").drop("groups")
-    side = lambda s: shared.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("n", "prefix_code", "p")])
-    met = side("a").join(side("b"), "token").filter(
-        f"(n_a < n_b or (n_a = n_b and prefix_code_a < prefix_code_b)) and 100 * n_a >= {percent} * n_b")
-    overlap = F.count(F.lit(1)) + F.greatest(F.col("n_a") - F.col("p_a"), F.col("n_b") - F.col("p_b"))
-    return (met.groupBy("n_a", "prefix_code_a", "p_a", "n_b", "prefix_code_b", "p_b").agg(overlap.alias("most"))
-            .filter(f"(100 + {percent}) * most >= {percent} * (n_a + n_b)")
-            .select("n_a", "prefix_code_a", "n_b", "prefix_code_b"))
-
-
-def _verified(texts: DataFrame, classes: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
+    members = classes.join(connected, "id", "left").filter("id is not null").select(
+        "n", "prefix_code", "id", F.coalesce("component", "id").alias("component"))
+    held = shared.join(members, ["n", "prefix_code"]).select("token", "id", "n", "p", "component")
+    # In each shingle's largest component nobody looks for partners: all pairs across have a member outside it.
+    main = (held.groupBy("token", "component").count().groupBy("token")
+            .agg(F.max(F.struct("count", "component")).alias("most"), F.count(F.lit(1)).alias("components"))
+            .filter("components > 1").select("token", F.col("most.component").alias("main")))
+    held = held.join(main, "token").withColumn("outside", F.col("component") != F.col("main")).drop("main")
+    side = lambda df, s: df.select("token", *[F.col(c).alias(f"{c}_{s}") for c in df.columns if c != "token"])
+    met = side(held.filter("outside"), "a").join(side(held, "b"), "token").filter(
+        f"component_a != component_b and (not outside_b or id_a < id_b) "
+        f"and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+    low = F.col("id_a") < F.col("id_b")
+    overlap = F.count(F.lit(1)) + F.max(F.greatest(F.col("n_a") - F.col("p_a"), F.col("n_b") - F.col("p_b")))
+    return (met.groupBy(F.when(low, F.col("id_a")).otherwise(F.col("id_b")).alias("x"), F.when(low, F.col("id_b")).otherwise(F.col("id_a")).alias("y"))
+            .agg(overlap.alias("most"), F.max(F.col("n_a") + F.col("n_b")).alias("total"))
+            .filter(f"(100 + {percent}) * most >= {percent} * total").select(F.col("x").alias("id_a"), F.col("y").alias("id_b")))
+
+
+def _verified(texts: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
     """The candidates whose whole sets are similar enough."""
-    involved = candidates.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
-    involved = written(classes.join(involved, "id").select("id", "set_code"), "shingle-involved")
+    involved = written(candidates.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct(), "shingle-involved")
+    if involved.count() <= BROADCAST_IDS:
+        involved = F.broadcast(involved)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingCodes()
@@ -153,13 +187,13 @@ def _verified(texts: DataFrame, classes: DataFrame, candidates: DataFrame, size:
                 pa.array(begins, pa.int32()), pa.array(keys.view(np.int64)))], ["id", "sum", "keys"])
 
     # Rows that repeat an id hold one set per distinct text; each is compared.
-    sets = written(texts.withColumnRenamed("doc_id", "id").join(involved.select("id"), "id", "left_semi").select("id", "text")
+    sets = written(texts.withColumnRenamed("doc_id", "id").join(involved, "id", "left_semi").select("id", "text")
                    .mapInArrow(whole, "id long, sum long, keys array<long>").dropDuplicates(["id", "sum"]).drop("sum"), "shingle-verify")
     side = lambda s: sets.select(*[F.col(c).alias(f"{c}_{s}") for c in sets.columns])
     both = candidates.join(side("a"), "id_a").join(side("b"), "id_b")
     common = F.size(F.array_intersect("keys_a", "keys_b"))
     union = F.size("keys_a") + F.size("keys_b") - common
-    return both.filter(100 * common >= percent * union).select("id_a", "id_b")
+    return written(both.filter(100 * common >= percent * union).select("id_a", "id_b"), "shingle-links")
 
 
 def keep_one_per_component(docs: DataFrame) -> DataFrame:
