@@ -106,11 +106,12 @@ def _repeated_runs(strings: DataFrame, length: int, shard_bytes: int) -> DataFra
     """For each segment ``name``, the runs ``(start, stop)`` of bytes that repeated strings cover."""
     def settle(groups: list[pd.DataFrame]) -> pa.RecordBatch:
         rows = pd.concat(groups).groupby("name", sort=False).agg({"code": "first", "copies": "sum", "bytes": "first"}).reset_index()
-        alone = rows.groupby("code")["name"].transform("size").to_numpy() == 1
+        # Nothing is left to find where a code has one segment, or where all its segments repeat as a whole.
+        by_code = rows.groupby("code")["copies"]
+        alone = (by_code.transform("size").to_numpy() == 1) | (by_code.transform("min").to_numpy() > 1)
         out = []
-        for name, copies, text in rows.loc[alone | (rows["copies"] > 1), ["name", "copies", "bytes"]].itertuples(index=False):
-            if copies > 1:
-                out.append((name, 0, len(text)))
+        for name, text in rows.loc[rows["copies"] > 1, ["name", "bytes"]].itertuples(index=False):
+            out.append((name, 0, len(text)))
         rest = rows[~alone]
         if len(rest):
             sorter = SuffixSorter(list(rest["bytes"]), length)
