@@ -33,9 +33,16 @@ _TARGET = {"text": "string", "count": "bigint", "price": "decimal(18,2)"}
 
 
 def parse_payload(payload: Column | str) -> Column:
-    """UTF-8 JSON text to VARIANT; null when the text is not valid JSON."""
+    """UTF-8 JSON text to VARIANT; null when the text is not exactly one JSON value.
+
+    The parser stops after the first value, so the text is parsed as the first
+    of two array elements; the second, a code of the text, shows that nothing
+    else stood between.
+    """
     payload = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_parse_json(payload)
+    code = F.xxhash64(payload)
+    both = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), code.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == code, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def value_column(name: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, functions as F
 
 # The only accepted shape of an order time: YYYY-MM-DDTHH:MM:SS, no zone, no
 # fraction, no surrounding spaces.
-ORDER_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ORDER_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -10,11 +10,15 @@ session's ``spark.checkpoint.dir`` unless given one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cartwise.functions.events import ORDERS_TOPIC, RESTOCKS_TOPIC
 from cartwise.plans import approx, catalog, dashboard, files, ingestion, inventory, lookups, reports, warehouse
+from cartwise.schemas import TOPIC_MESSAGES
 from cartwise.session import fresh_work_dir
-from cartwise.sources.tables import read_table
+from cartwise.sources.tables import read_table, table_path
+from cartwise.streaming import ingest
+from cartwise.streaming.sources import file_stream, publish_to_topic, run_until_drained
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,6 +238,27 @@ def order_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.order_ingestion(_messages(spark, data_dir))
 
 
+def _ingested(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    """Drain a topic's messages into an empty log; the log's rows with the delivery each came from."""
+    work = fresh_work_dir(spark, "ingestion")
+    messages = file_stream(spark, table_path(data_dir, "topic_messages"), TOPIC_MESSAGES)
+    run_until_drained(ingest.start_topic_ingestion(spark, messages, topic, f"{work}/log", f"{work}/rejects",
+                                                   f"{work}/checkpoint", available_now=True))
+    log = spark.read.parquet(f"{work}/log")
+    return log.select(F.pmod("seq", F.lit(ingestion.SEQ_PARTITIONS)).cast("int").alias("partition_id"),
+                      F.expr(f"seq div {ingestion.SEQ_PARTITIONS}").alias("offset_id"), *[c for c in log.columns if c != "seq"])
+
+
+def drain_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the order ingestion stream over all messages and return what it logged."""
+    return _ingested(spark, data_dir, ORDERS_TOPIC)
+
+
+def drain_restocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the restock ingestion stream over all messages and return what it logged."""
+    return _ingested(spark, data_dir, RESTOCKS_TOPIC)
+
+
 def restock_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.restock_ingestion(_messages(spark, data_dir))
 
@@ -247,12 +272,16 @@ def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingestion.publish_order_events(_orders(spark, data_dir))
+    """Publish each logged order to the orders topic (here a folder) and return the messages published."""
+    topic = f"{fresh_work_dir(spark, 'order_events')}/topics"
+    events = ingestion.publish_order_events(_orders(spark, data_dir))
+    publish_to_topic(events.select("topic", F.col("seq").cast("string").alias("key"), "value"), topic)
+    return spark.read.parquet(topic).select(F.col("key").cast("long").alias("seq"), "topic", "value")
 
 
 def catalog_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared catalogue (the job writing it with both tariffs is
-    ``cartwise.plans.catalog.write_catalog_files``)."""
+    """Write the prepared catalogue and both tariffs as CSV; returns the catalogue."""
+    catalog.write_catalog_files(spark, _sales(spark, data_dir), fresh_work_dir(spark, "catalog"))
     return catalog.prepare_catalog(_sales(spark, data_dir))
 
 

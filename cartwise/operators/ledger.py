@@ -181,7 +181,8 @@ def _closed_form(rows: DataFrame) -> DataFrame:
     s0, t, r = F.col("s0"), F.col("t"), F.col("r").cast("double")
 
     def restocks(c):
-        return F.greatest(F.lit(0), F.ceil((c.cast("double") + t - s0) / r)).cast("long")
+        # A refill of nothing is no restock.
+        return F.when(r > 0, F.greatest(F.lit(0), F.ceil((c.cast("double") + t - s0) / r)).cast("long")).otherwise(F.lit(0))
 
     k_after, k_before = restocks(F.col("_c")), restocks(c_before)
     return (rows.withColumn("_c", c_after)

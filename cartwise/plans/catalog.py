@@ -70,13 +70,12 @@ def ship_mode_tariff(sales_rows: DataFrame, prices: Sequence[int] = tuple(SHIP_M
     price_table = spark.createDataFrame([(i + 1, int(p)) for i, p in enumerate(prices)],
                                         "position INT, price BIGINT")
     n_modes = firsts.agg(F.count(F.lit(1))).scalar()
-    checked = numbered.withColumn(
+    checked = price_table.join(numbered, "position", "full").withColumn(
         "_check", F.when(n_modes != F.lit(len(prices)),
                          F.raise_error(F.concat(F.lit("ship modes and prices differ in number: "),
                                                 n_modes.cast("string"),
                                                 F.lit(f" modes, {len(prices)} prices")))))
-    return (checked.join(F.broadcast(price_table), "position", "left")
-            .filter(F.col("_check").isNull())
+    return (checked.filter(F.col("_check").isNull())
             .orderBy("position").select("ship_mode", F.col("price").cast("long")))
 
 

@@ -14,6 +14,8 @@ row, replacing its previous snapshot whole. A failing report is recorded as
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -102,14 +104,15 @@ def order_by_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 def publish_report(df: DataFrame, out_dir: str, name: str) -> int:
     """Replace report ``name`` under ``out_dir`` (Parquet and CSV); returns its row count.
 
-    The row count is observed while the Parquet copy is written, and the CSV
-    copy is written from the published Parquet, so both hold the same rows.
+    The report is first computed into a folder of its own, so a failure leaves
+    the previous snapshot as it was. Both published copies are written from
+    there and hold the same rows.
     """
     spark = df.sparkSession
-    path = f"{out_dir}/{name}"
-    df = order_by_keys(df, KEY_ORDER.get(name, []))
+    path, staged = f"{out_dir}/{name}", f"{out_dir}/_staged/{name}-{uuid.uuid4().hex}"
     written = Observation(f"publish_{name}")
-    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(staged)
+    order_by_keys(spark.read.schema(df.schema).parquet(staged), KEY_ORDER.get(name, [])).write.mode("overwrite").parquet(path)
     write_snapshot_csv(spark.read.parquet(path), f"{out_dir}/csv/{name}")
     return int(written.get["rows"])
 
@@ -126,6 +129,7 @@ def publish_dashboard(spark: SparkSession, builders: dict[str, Callable[[], Data
         try:
             return name, publish_report(build(), out_dir, name), "ok"
         except Exception:
+            logging.getLogger(__name__).exception("report %s was not published", name)
             return name, None, "failed"
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

@@ -43,7 +43,11 @@ def checked_messages(messages: DataFrame, topic: str | None = None) -> DataFrame
 
 
 def arrival_seq() -> F.Column:
-    return (F.col("offset_id") * F.lit(SEQ_PARTITIONS) + F.col("partition_id")).cast("long")
+    """A unique number per delivery; fails on a partition number that would repeat another's."""
+    within = F.col("partition_id").between(0, SEQ_PARTITIONS - 1)
+    return F.when(~within, F.raise_error(F.concat(
+        F.lit(f"partition numbers must be under {SEQ_PARTITIONS}: "), F.col("partition_id").cast("string"))).cast("long")
+    ).otherwise(F.col("offset_id") * F.lit(SEQ_PARTITIONS) + F.col("partition_id"))
 
 
 def _decoded(messages: DataFrame, topic: str) -> DataFrame:
@@ -97,7 +101,7 @@ def message_lateness(topic_messages: DataFrame) -> DataFrame:
     """How far order times lag behind arrival, per UTC day of arrival."""
     checked = checked_messages(topic_messages, ORDERS_TOPIC)
     order_time = parse_order_time(F.try_variant_get(F.col(value_column("date_of_order")), "$", "string"))
-    received = F.convert_timezone(None, F.lit("UTC"), F.col("received_at").cast("timestamp_ntz"))
+    received = F.timestamp_add("MICROSECOND", F.unix_micros("received_at"), F.lit("1970-01-01").cast("timestamp_ntz"))
     timed = (checked.select("partition_id", "offset_id", "reason", received.alias("_received"),
                             order_time.alias("_order_time"))
              .dropDuplicates(["partition_id", "offset_id"])

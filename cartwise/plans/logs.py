@@ -17,7 +17,10 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, log_path: str, schema)
     it that is read, and the anti-join shuffles seq values only.
     """
     ensure_table(spark, log_path, schema)
-    existing = spark.read.schema(schema).parquet(log_path).select("seq")
+    span = rows.agg(F.min("seq"), F.max("seq")).first()
+    if span[0] is None:
+        return 0
+    existing = spark.read.schema(schema).parquet(log_path).select("seq").filter(F.col("seq").between(*span))
     new = rows.join(existing, "seq", "left_anti").select(*[f.name for f in schema.fields])
     appended = Observation("appended")
     new.observe(appended, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(log_path)

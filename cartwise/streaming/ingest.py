@@ -1,71 +1,63 @@
 """Draining the two topics into the order and warehouse logs.
 
-Each topic feeds two queries with their own checkpoints: accepted messages
-are appended to the log, rejected ones (with reason and first failing field)
-to a rejects table. Both use the Parquet file sink, which commits each batch
-exactly once against the checkpointed offsets, so a restart neither loses nor
-repeats a delivery. A delivery seen twice (the broker re-sent it) is dropped
-by key after decoding; the key includes the broker time so that state can be
-evicted after ``dedupe_window``.
+Each micro-batch is checked and decoded; good messages are appended to the log,
+bad ones (with reason and first failing field) to a rejects table. A delivery is
+known by its partition and offset: copies within the batch are dropped, and
+deliveries that the log or the rejects table already holds are left out. So late
+partitions lose nothing, and a restart or a batch that Spark runs again repeats
+nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cartwise.functions.events import ORDERS_TOPIC, RESTOCKS_TOPIC, TOPIC_FIELDS, decoded_fields
 from cartwise.plans.ingestion import arrival_seq, checked_messages
-from cartwise.schemas import ORDER_LOG, WAREHOUSE_LOG
+from cartwise.plans.logs import append_new_rows
+from cartwise.schemas import ORDER_LOG, TOPIC_MESSAGES, WAREHOUSE_LOG
 from cartwise.sources.csv_files import ensure_table
 from cartwise.streaming.sources import DEFAULT_REFRESH, with_trigger
 
-DEDUPE_WINDOW = "1 hour"
-REJECT_COLUMNS = ["topic", "partition_id", "offset_id", "received_at", "reason", "field", "payload"]
+REJECTS = StructType([StructField("seq", LongType()), *TOPIC_MESSAGES.fields[:4], StructField("reason", StringType()),
+                      StructField("field", StringType()), TOPIC_MESSAGES["payload"]])
 
 
-def checked_deliveries(message_stream: DataFrame, topic: str, dedupe_window: str = DEDUPE_WINDOW) -> DataFrame:
-    """Messages of ``topic`` checked and decoded, each delivery once.
-
-    Decoding happens before the copies are dropped, so the de-duplication
-    shuffle carries typed columns rather than JSON text; its state holds only
-    delivery keys and is evicted once broker time passes ``dedupe_window``.
-    """
-    checked = checked_messages(message_stream, topic)
-    decoded = checked.select("topic", "partition_id", "offset_id", "received_at", "reason", "field", "payload",
-                             *decoded_fields(TOPIC_FIELDS[topic]))
-    return (decoded.withWatermark("received_at", dedupe_window)
-            .dropDuplicates(["topic", "partition_id", "offset_id", "received_at"]))
-
-
-def _start(df: DataFrame, path: str, checkpoint: str, refresh, available_now) -> StreamingQuery:
-    writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return with_trigger(writer, refresh, available_now).start(path)
+def ingest_batch(messages: DataFrame, topic: str, log_path: str, rejects_path: str) -> None:
+    """Append the new deliveries of ``topic`` among ``messages`` to the log or the rejects table."""
+    spark = messages.sparkSession
+    decoded = (checked_messages(messages, topic)
+               .select("topic", "partition_id", "offset_id", "received_at", "reason", "field", "payload",
+                       *decoded_fields(TOPIC_FIELDS[topic]))
+               .dropDuplicates(["partition_id", "offset_id"]).withColumn("seq", arrival_seq()).persist())
+    accepted = decoded.filter(F.col("reason").isNull())
+    if topic == ORDERS_TOPIC:
+        accepted = accepted.withColumnRenamed("date_of_order", "order_datetime")
+    append_new_rows(spark, accepted, log_path, ORDER_LOG if topic == ORDERS_TOPIC else WAREHOUSE_LOG)
+    append_new_rows(spark, decoded.filter(F.col("reason").isNotNull()), rejects_path, REJECTS)
+    decoded.unpersist()
 
 
 def start_topic_ingestion(spark: SparkSession, message_stream: DataFrame, topic: str, log_path: str,
                           rejects_path: str, checkpoint_root: str, refresh: str | None = DEFAULT_REFRESH,
-                          available_now: bool = False, dedupe_window: str = DEDUPE_WINDOW) -> list[StreamingQuery]:
-    """Start log and rejects queries for one topic; creates the empty log first if missing."""
-    schema = ORDER_LOG if topic == ORDERS_TOPIC else WAREHOUSE_LOG
-    ensure_table(spark, log_path, schema)
-    unique = checked_deliveries(message_stream, topic, dedupe_window)
-    if topic == ORDERS_TOPIC:
-        unique = unique.withColumnRenamed("date_of_order", "order_datetime")
-    accepted = (unique.filter(F.col("reason").isNull()).withColumn("seq", arrival_seq())
-                .select(*[f.name for f in schema.fields]))
-    rejected = unique.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-    return [_start(accepted, log_path, f"{checkpoint_root}/log", refresh, available_now),
-            _start(rejected, rejects_path, f"{checkpoint_root}/rejects", refresh, available_now)]
+                          available_now: bool = False) -> StreamingQuery:
+    """Start the ingestion of one topic; creates the empty log and rejects table first if missing."""
+    ensure_table(spark, log_path, ORDER_LOG if topic == ORDERS_TOPIC else WAREHOUSE_LOG)
+    ensure_table(spark, rejects_path, REJECTS)
+    writer = (message_stream.writeStream.option("checkpointLocation", checkpoint_root)
+              .foreachBatch(lambda batch, _: ingest_batch(batch, topic, log_path, rejects_path)))
+    return with_trigger(writer, refresh, available_now).start()
 
 
 def start_order_ingestion(spark: SparkSession, message_stream: DataFrame, log_path: str, rejects_path: str,
-                          checkpoint_root: str, **kwargs) -> list[StreamingQuery]:
+                          checkpoint_root: str, **kwargs) -> StreamingQuery:
     return start_topic_ingestion(spark, message_stream, ORDERS_TOPIC, log_path, rejects_path,
                                  checkpoint_root, **kwargs)
 
 
 def start_restock_ingestion(spark: SparkSession, message_stream: DataFrame, log_path: str, rejects_path: str,
-                            checkpoint_root: str, **kwargs) -> list[StreamingQuery]:
+                            checkpoint_root: str, **kwargs) -> StreamingQuery:
     return start_topic_ingestion(spark, message_stream, RESTOCKS_TOPIC, log_path, rejects_path,
                                  checkpoint_root, **kwargs)

@@ -16,7 +16,6 @@ restock message per restocking order to the restock topic.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,10 +30,10 @@ from cartwise.streaming.sources import DEFAULT_REFRESH, publish_to_topic, with_t
 
 def latest_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
     """Per-product (stock, last_seq) as written by the latest batch before ``batch_id``."""
-    try:
-        versions = spark.read.parquet(state_path)
-    except AnalysisException:
+    path = spark._jvm.org.apache.hadoop.fs.Path(state_path)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return None
+    versions = spark.read.parquet(state_path)
     latest = versions.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
     if latest is None:
         return None
@@ -61,7 +60,7 @@ def ledger_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir:
     spark = batch.sparkSession
     state_path = f"{out_dir}/_state"
     previous = latest_state(spark, state_path, batch_id)
-    rows = processed_orders(batch, products, policy, block_size, carried=previous)
+    rows = processed_orders(batch.dropDuplicates(["seq"]), products, policy, block_size, carried=previous)
     ledger = run_ledger(rows).persist()
     try:
         write_batch_partition(ledger.select(PID, *LEDGER_COLUMNS), f"{out_dir}/ledger", batch_id)

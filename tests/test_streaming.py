@@ -103,13 +103,11 @@ def test_order_ingestion_stream(spark, data_root, scratch):
     ranked = messages.withColumn("seq", F.col("offset_id"))
     land(spark, ranked, src, 3, 0, 1)
     schema = StructType(TOPIC_MESSAGES.fields + [StructField("seq", LongType())])
-    for q in ingest.start_order_ingestion(spark, stream_of(spark, src, schema), log, rejects, ck,
-                                          available_now=True):
-        run_until_drained(q)
+    run_until_drained(ingest.start_order_ingestion(spark, stream_of(spark, src, schema), log, rejects, ck,
+                                                   available_now=True))
     land(spark, ranked, src, 3, 1, 3)
-    for q in ingest.start_order_ingestion(spark, stream_of(spark, src, schema), log, rejects, ck,
-                                          available_now=True):
-        run_until_drained(q)
+    run_until_drained(ingest.start_order_ingestion(spark, stream_of(spark, src, schema), log, rejects, ck,
+                                                   available_now=True))
     got = spark.read.parquet(log)
     want = jobs.order_ingestion(spark, d)
     assert got.count() == want.count()
@@ -143,9 +141,8 @@ def test_restock_ingestion_stream(spark, data_root, scratch):
     log, rejects = f"{scratch}/warehouse_log", f"{scratch}/rejects"
     land(spark, messages, src, 2)
     schema = StructType(TOPIC_MESSAGES.fields + [StructField("seq", LongType())])
-    for q in ingest.start_restock_ingestion(spark, stream_of(spark, src, schema), log, rejects, ck,
-                                            available_now=True):
-        run_until_drained(q)
+    run_until_drained(ingest.start_restock_ingestion(spark, stream_of(spark, src, schema), log, rejects, ck,
+                                                     available_now=True))
     assert spark.read.parquet(log).count() == jobs.restock_ingestion(spark, d).count()
     want_rej = jobs.message_rejects(spark, d).filter(F.col("topic") == "shop.restocks").count()
     assert spark.read.parquet(rejects).count() == want_rej
