@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartwise.functions.events import ORDERS_TOPIC, RESTOCKS_TOPIC
 from cartwise.plans import approx, catalog, dashboard, files, ingestion, inventory, lookups, reports, warehouse
-from cartwise.schemas import TOPIC_MESSAGES
 from cartwise.session import fresh_work_dir
-from cartwise.sources.tables import read_table, table_path
+from cartwise.sources.tables import read_table
 from cartwise.streaming import ingest
-from cartwise.streaming.sources import file_stream, publish_to_topic, run_until_drained
+from cartwise.streaming.sources import publish_to_topic, run_until_drained, table_stream
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +240,7 @@ def order_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingested(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """Drain a topic's messages into an empty log; the log's rows with the delivery each came from."""
     work = fresh_work_dir(spark, "ingestion")
-    messages = file_stream(spark, table_path(data_dir, "topic_messages"), TOPIC_MESSAGES)
+    messages = table_stream(spark, data_dir, "topic_messages")
     run_until_drained(ingest.start_topic_ingestion(spark, messages, topic, f"{work}/log", f"{work}/rejects",
                                                    f"{work}/checkpoint", available_now=True))
     log = spark.read.parquet(f"{work}/log")

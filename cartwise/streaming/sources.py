@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cartwise.schemas import TABLES
+from cartwise.sources.tables import table_path
+
 DEFAULT_REFRESH = "30 seconds"
 
 
@@ -18,6 +21,15 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     return reader.load(path)
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` of a data folder as a stream, whether it is one file or a folder of files.
+
+    A stream's path must be a folder unless it is a pattern, so it is given as
+    a pattern that only the table matches.
+    """
+    return file_stream(spark, table_path(data_dir, name)[:-1] + "[t]", TABLES[name], max_files_per_trigger=1)
+
+
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
                        max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to topics from the earliest offset, as topic-message rows.
