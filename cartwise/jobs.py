@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartwise.functions.events import ORDERS_TOPIC, RESTOCKS_TOPIC
-from cartwise.plans import approx, catalog, dashboard, files, ingestion, inventory, lookups, reports, warehouse
+from cartwise.functions.events import ORDERS_TOPIC, RESTOCKS_TOPIC, encode_event
+from cartwise.plans import approx, catalog, dashboard, files, ingestion, inventory, lookups, reports, trends, warehouse
+from cartwise.schemas import WAREHOUSE_LOG
 from cartwise.session import fresh_work_dir
 from cartwise.sources.tables import read_table
-from cartwise.streaming import ingest
+from cartwise.streaming import consumer, ingest
 from cartwise.streaming.sources import publish_to_topic, run_until_drained, table_stream
 
 
@@ -146,6 +147,18 @@ def daily_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_active_clients(_orders(spark, data_dir))
 
 
+def weekly_product_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.weekly_product_trend(_orders(spark, data_dir))
+
+
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.client_retention(_orders(spark, data_dir))
+
+
+def client_name_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.client_name_merge(_orders(spark, data_dir))
+
+
 # --- warehouse reports ---------------------------------------------------------------
 
 def _warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,6 +240,26 @@ def rejected_orders_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.rejected_orders_by_product(_orders(spark, data_dir), _catalog(spark, data_dir))
 
 
+def tight_policy_warehouse_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the restocks of a tight stock policy as a warehouse log and return that log."""
+    path = f"{fresh_work_dir(spark, 'tight_policy')}/warehouse_log.parquet"
+    events = inventory.restock_events(_orders(spark, data_dir), _catalog(spark, data_dir), inventory.TIGHT_POLICY)
+    inventory.warehouse_log_of(events).write.parquet(path)
+    return spark.read.schema(WAREHOUSE_LOG).parquet(path)
+
+
+def producer_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the full message of each accepted order to the orders topic (here a folder) and return the messages."""
+    work = fresh_work_dir(spark, "order_messages")
+    messages = dashboard.materialise(inventory.priced_order_messages(
+        _orders(spark, data_dir), read_table(spark, data_dir, "order_contacts"), _catalog(spark, data_dir),
+        read_table(spark, data_dir, "ship_tariffs")), f"{work}/messages")
+    fields = [name for name, _ in inventory.PRICED_ORDER_FIELDS]
+    publish_to_topic(messages.select(F.lit(ORDERS_TOPIC).alias("topic"), F.col("seq").cast("string").alias("key"),
+                                     encode_event(fields).alias("value")), f"{work}/topics")
+    return messages
+
+
 # --- topic messages ------------------------------------------------------------------
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,8 +277,7 @@ def _ingested(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     run_until_drained(ingest.start_topic_ingestion(spark, messages, topic, f"{work}/log", f"{work}/rejects",
                                                    f"{work}/checkpoint", available_now=True))
     log = spark.read.parquet(f"{work}/log")
-    return log.select(F.pmod("seq", F.lit(ingestion.SEQ_PARTITIONS)).cast("int").alias("partition_id"),
-                      F.expr(f"seq div {ingestion.SEQ_PARTITIONS}").alias("offset_id"), *[c for c in log.columns if c != "seq"])
+    return log.select(*ingestion.delivery_of_seq(), *[c for c in log.columns if c != "seq"])
 
 
 def drain_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,6 +290,14 @@ def drain_restocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir, RESTOCKS_TOPIC)
 
 
+def topics_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain both topics into empty logs and publish the dashboard from them; the state of each report."""
+    work = fresh_work_dir(spark, "consumer")
+    messages = table_stream(spark, data_dir, "topic_messages", max_files_per_trigger=None)
+    run_until_drained(consumer.start_consumer(messages, f"{work}/out", f"{work}/checkpoint", available_now=True))
+    return spark.read.parquet(f"{work}/out/status")
+
+
 def restock_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.restock_ingestion(_messages(spark, data_dir))
 

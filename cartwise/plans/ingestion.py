@@ -50,6 +50,12 @@ def arrival_seq() -> F.Column:
     ).otherwise(F.col("offset_id") * F.lit(SEQ_PARTITIONS) + F.col("partition_id"))
 
 
+def delivery_of_seq() -> list[F.Column]:
+    """The partition and offset that ``arrival_seq`` was made from."""
+    return [F.pmod("seq", F.lit(SEQ_PARTITIONS)).cast("int").alias("partition_id"),
+            F.expr(f"seq div {SEQ_PARTITIONS}").alias("offset_id")]
+
+
 def _decoded(messages: DataFrame, topic: str) -> DataFrame:
     """Every message of ``topic`` with its reject reason and its typed fields."""
     checked = checked_messages(messages, topic)

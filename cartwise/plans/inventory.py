@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from cartwise.operators.ledger import (
-    DEFAULT_BLOCK_SIZE, DEFAULT_POLICY, LEDGER_COLUMNS, PID, STARVED_POLICY, StockPolicy,
+    DEFAULT_BLOCK_SIZE, DEFAULT_POLICY, LEDGER_COLUMNS, PID, STARVED_POLICY, TIGHT_POLICY, StockPolicy,
     stock_ledger_rows,
 )
 from cartwise.plans.warehouse import LOW_STOCK_LIMIT
-from cartwise.schemas import PRODUCT_KEY
+from cartwise.plans.lookups import tariff
+from cartwise.schemas import PRODUCT_KEY, WAREHOUSE_LOG
+
+# Fields of a published order message, in message order; its time is the order log's order_datetime.
+PRICED_ORDER_FIELDS = [
+    ("first_name", "string"), ("last_name", "string"), ("address", "string"), ("phone_number", "string"),
+    ("email", "string"), ("product", "string"), ("quantity", "bigint"), ("unit_price", "double"),
+    ("production_price", "double"), ("category", "string"), ("sub_category", "string"),
+    ("warehouse_quantity", "bigint"), ("ship_mode", "string"), ("ship_mode_price", "double"),
+    ("ship_type", "string"), ("ship_type_price", "double"), ("method_of_payment", "string"),
+    ("date_of_order", "string"),
+]
 
 
 def stock_ledger(order_log: DataFrame, catalog: DataFrame, policy: StockPolicy = DEFAULT_POLICY,
@@ -34,6 +45,30 @@ def restock_events(order_log: DataFrame, catalog: DataFrame, policy: StockPolicy
         F.col("stock_after").alias("new_warehouse_quantity"))
 
 
+def warehouse_log_of(events: DataFrame) -> DataFrame:
+    """Restock events with the columns and types of the warehouse log (prices to the cent)."""
+    return events.select(*[F.col(f.name).cast(f.dataType) for f in WAREHOUSE_LOG.fields])
+
+
+def priced_order_messages(order_log: DataFrame, contacts: DataFrame, catalog: DataFrame, ship_tariffs: DataFrame,
+                          policy: StockPolicy = DEFAULT_POLICY, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """The full message of every order that stock allows: catalogue prices, stock left, contact and delivery fees.
+
+    Orders, ledger and contacts meet on ``seq``. An order without a contact or
+    without a matching fee keeps nulls there.
+    """
+    ledger, _ = stock_ledger_rows(order_log, catalog, policy, block_size)
+    accepted = ledger.filter("accepted").select("seq", F.col("stock_after").alias("warehouse_quantity"))
+    prices = catalog.dropDuplicates(PRODUCT_KEY).select(*PRODUCT_KEY, F.col("price").alias("unit_price"), "production_price")
+    fees = ship_tariffs.dropDuplicates(["kind", "name"])
+    orders = order_log.drop("unit_price", "production_price").withColumnRenamed("order_datetime", "date_of_order")
+    return (orders.join(accepted, "seq").join(contacts, "seq", "left")
+            .join(prices, PRODUCT_KEY)
+            .join(tariff(fees, "ship_mode", "ship_mode", "ship_mode_price"), "ship_mode", "left")
+            .join(tariff(fees, "ship_type", "ship_type", "ship_type_price"), "ship_type", "left")
+            .select("seq", *[F.col(name).cast(kind).alias(name) for name, kind in PRICED_ORDER_FIELDS]))
+
+
 def stock_snapshot(order_log: DataFrame, catalog: DataFrame, policy: StockPolicy = DEFAULT_POLICY,
                    block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """The catalogue with each product's live stock after all processed orders."""

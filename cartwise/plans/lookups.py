@@ -17,9 +17,9 @@ def tariff(ship_tariffs: DataFrame, kind: str, name_col: str, price_col: str) ->
 def enrich_orders(order_log: DataFrame, catalog: DataFrame, ship_tariffs: DataFrame) -> DataFrame:
     """Catalogue prices, order limit and both delivery fees for each matching order.
 
-    Three inner equi-joins. The tariff table has a fixed handful of rows, so it
-    is broadcast; the catalogue join is left to the planner (broadcast when
-    small at run time, otherwise a shuffle join with skew splitting).
+    Three inner equi-joins, each left to the planner: the catalogue and the
+    tariffs are broadcast when their measured size is within the session's
+    threshold, otherwise shuffled with skew splitting.
     """
     cat = catalog.select(*PRODUCT_KEY, F.col("price").alias("catalogue_price"),
                          F.col("production_price").alias("catalogue_production_price"),
@@ -28,8 +28,8 @@ def enrich_orders(order_log: DataFrame, catalog: DataFrame, ship_tariffs: DataFr
     types = tariff(ship_tariffs, "ship_type", "ship_type", "ship_type_price")
     orders = order_log.select("seq", *PRODUCT_KEY, "ship_mode", "ship_type")
     return (orders.join(cat, PRODUCT_KEY)
-            .join(F.broadcast(modes), "ship_mode")
-            .join(F.broadcast(types), "ship_type")
+            .join(modes, "ship_mode")
+            .join(types, "ship_type")
             .select("seq", "catalogue_price", "catalogue_production_price", "max_order_quantity",
                     "ship_mode_price", "ship_type_price"))
 

@@ -69,6 +69,9 @@ SHIP_TARIFFS = _struct(("kind", StringType()), ("name", StringType()), ("price",
 
 ORDER_LOG_WITH_TIME = StructType(ORDER_LOG.fields + [StructField("order_time", TimestampNTZType(), True)])
 
+ORDER_CONTACTS = _struct(("seq", LongType()), ("address", StringType()), ("phone_number", StringType()),
+                         ("email", StringType()))
+
 LEDGER = _struct(
     ("seq", LongType()), ("accepted", BooleanType()), ("stock_before", LongType()),
     ("stock_after", LongType()), ("restocked", BooleanType()),
@@ -81,4 +84,5 @@ TABLES = {
     "sales_rows": SALES_ROWS,
     "product_master": PRODUCT_MASTER,
     "ship_tariffs": SHIP_TARIFFS,
+    "order_contacts": ORDER_CONTACTS,
 }

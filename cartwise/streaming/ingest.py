@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cartwise.functions.events import ORDERS_TOPIC, RESTOCKS_TOPIC, TOPIC_FIELDS, decoded_fields
-from cartwise.plans.ingestion import arrival_seq, checked_messages
+from cartwise.plans.ingestion import arrival_seq, checked_messages, delivery_of_seq
 from cartwise.plans.logs import append_new_rows
 from cartwise.schemas import ORDER_LOG, TOPIC_MESSAGES, WAREHOUSE_LOG
 from cartwise.sources.csv_files import ensure_table
@@ -28,6 +28,8 @@ REJECTS = StructType([StructField("seq", LongType()), *TOPIC_MESSAGES.fields[:4]
 def ingest_batch(messages: DataFrame, topic: str, log_path: str, rejects_path: str) -> None:
     """Append the new deliveries of ``topic`` among ``messages`` to the log or the rejects table."""
     spark = messages.sparkSession
+    # Of a field name repeated within one object, the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     decoded = (checked_messages(messages, topic)
                .select("topic", "partition_id", "offset_id", "received_at", "reason", "field", "payload",
                        *decoded_fields(TOPIC_FIELDS[topic]))
@@ -40,6 +42,16 @@ def ingest_batch(messages: DataFrame, topic: str, log_path: str, rejects_path: s
     decoded.unpersist()
 
 
+def stored_orders(spark: SparkSession, log_path: str, rejects_path: str) -> DataFrame:
+    """Every stored order delivery: logged ones with their fields, rejected ones with reason and field."""
+    log, rejects = spark.read.schema(ORDER_LOG).parquet(log_path), spark.read.schema(REJECTS).parquet(rejects_path)
+    logged = log.select(*delivery_of_seq(), F.lit("logged").alias("status"), *[c for c in log.columns if c != "seq"])
+    rejected = rejects.select("partition_id", "offset_id", F.lit("rejected").alias("status"), "reason", "field")
+    stored = logged.unionByName(rejected, allowMissingColumns=True)
+    first = ["partition_id", "offset_id", "status", "reason", "field"]
+    return stored.select(*first, *[c for c in stored.columns if c not in first])
+
+
 def start_topic_ingestion(spark: SparkSession, message_stream: DataFrame, topic: str, log_path: str,
                           rejects_path: str, checkpoint_root: str, refresh: str | None = DEFAULT_REFRESH,
                           available_now: bool = False) -> StreamingQuery:

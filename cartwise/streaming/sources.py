@@ -21,13 +21,14 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     return reader.load(path)
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """The Parquet table ``name`` of a data folder as a stream, whether it is one file or a folder of files.
 
     A stream's path must be a folder unless it is a pattern, so it is given as
     a pattern that only the table matches.
     """
-    return file_stream(spark, table_path(data_dir, name)[:-1] + "[t]", TABLES[name], max_files_per_trigger=1)
+    return file_stream(spark, table_path(data_dir, name)[:-1] + "[t]", TABLES[name],
+                       max_files_per_trigger=max_files_per_trigger)
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],

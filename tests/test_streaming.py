@@ -6,7 +6,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from cartwise import jobs
 from cartwise.schemas import ORDER_LOG, TOPIC_MESSAGES, WAREHOUSE_LOG
 from cartwise.sources.tables import read_table
-from cartwise.streaming import current_stock, dashboard, ingest, late_orders, stock_ledger
+from cartwise.streaming import consumer, current_stock, dashboard, ingest, late_orders, stock_ledger
 from cartwise.streaming.sources import file_stream, run_until_drained
 from tests.oracle import rows_equal
 
@@ -146,3 +146,45 @@ def test_restock_ingestion_stream(spark, data_root, scratch):
     assert spark.read.parquet(log).count() == jobs.restock_ingestion(spark, d).count()
     want_rej = jobs.message_rejects(spark, d).filter(F.col("topic") == "shop.restocks").count()
     assert spark.read.parquet(rejects).count() == want_rej
+
+
+def test_stored_orders_after_restart_and_repeated_deliveries(spark, data_root, scratch):
+    """Half of the messages, then all of them again: every delivery is stored once, as the batch jobs decide."""
+    messages = read_table(spark, f"{data_root}/odd", "topic_messages")
+    log, rejects = f"{scratch}/log", f"{scratch}/rejects"
+    for arriving in (messages.filter("offset_id % 2 = 0"), messages):
+        arriving.write.mode("append").parquet(f"{scratch}/topic")
+        run_until_drained(ingest.start_order_ingestion(spark, stream_of(spark, f"{scratch}/topic", TOPIC_MESSAGES), log,
+                                                       rejects, f"{scratch}/ck", available_now=True))
+    stored = ingest.stored_orders(spark, log, rejects)
+    logged = jobs.order_ingestion(spark, f"{data_root}/odd")
+    refused = jobs.message_rejects(spark, f"{data_root}/odd").filter("topic = 'shop.orders'").drop("topic")
+    for status, want in (("logged", logged), ("rejected", refused)):
+        ok, why = rows_equal(_rows(stored.filter(F.col("status") == status).select(*want.columns)), _rows(want))
+        assert ok, why
+
+
+def test_last_value_of_a_repeated_field_counts(spark, scratch):
+    # A made-up restock message that names one field twice.
+    payload = ('{"category":"Toys","category":"Games","sub_category":"Board","product":"Chess","production_price":1.5,'
+               '"old_warehouse_quantity":1,"new_warehouse_quantity":9}')
+    row = [("shop.restocks", 0, 7, None, payload)]
+    spark.createDataFrame(row, TOPIC_MESSAGES).write.parquet(f"{scratch}/topic")
+    run_until_drained(ingest.start_restock_ingestion(spark, stream_of(spark, f"{scratch}/topic", TOPIC_MESSAGES),
+                                                     f"{scratch}/log", f"{scratch}/rejects", f"{scratch}/ck", available_now=True))
+    assert [r.category for r in spark.read.parquet(f"{scratch}/log").collect()] == ["Games"]
+
+
+def test_consumer_publishes_what_the_topics_held(spark, data_root, scratch):
+    messages = read_table(spark, f"{data_root}/odd", "topic_messages")
+    messages.write.parquet(f"{scratch}/topic")
+    out = f"{scratch}/out"
+    run_until_drained(consumer.start_consumer(file_stream(spark, f"{scratch}/topic", TOPIC_MESSAGES), out, f"{scratch}/ck",
+                                              available_now=True))
+    orders = jobs.ingestion.order_ingestion(messages).withColumn("seq", jobs.ingestion.arrival_seq())
+    status = {r.report: r for r in spark.read.parquet(f"{out}/status").collect()}
+    assert len(status) == 16 and {r.status for r in status.values()} == {"ok"}
+    assert status["client_stats"].source_rows == orders.count()
+    assert status["current_stock"].source_rows == jobs.ingestion.restock_ingestion(messages).count()
+    ok, why = rows_equal(_rows(spark.read.parquet(f"{out}/dashboard/client_stats")), _rows(jobs.reports.client_stats(orders)))
+    assert ok, why
