@@ -123,48 +123,69 @@ def near_duplicate_texts(docs: DataFrame, size: int = SIZE, percent: int = PERCE
 
 
 def _shared_shingles(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """``token, n, prefix_code, p``: the prefix shingles of each group that at least two classes have."""
+    """The prefix shingles of each group (``n, prefix_code``, with prefix length ``p``) that at least two classes have.
+
+    ``all`` is how many classes have the ``token``, ``after`` how many shingles of
+    the set follow it in the global order, and ``before`` how many shared ones
+    precede it.
+    """
     groups = rows.filter("n > 0").groupBy("n", "prefix_code").agg(F.first("prefix").alias("prefix"))
     groups = groups.join(classes.groupBy("n", "prefix_code").agg(F.count(F.lit(1)).alias("members")), ["n", "prefix_code"])
-    tokens = groups.select("n", "prefix_code", "members", F.size("prefix").alias("p"), F.explode("prefix").alias("token"))
-    return (tokens.withColumn("all", F.sum("members").over(Window.partitionBy("token"))).filter("all > 1")
-            .select("token", "n", "prefix_code", "p"))
+    tokens = groups.select("n", "prefix_code", "members", F.size("prefix").alias("p"), F.posexplode("prefix").alias("at", "token"))
+    shared = tokens.withColumn("all", F.sum("members").over(Window.partitionBy("token"))).filter("all > 1")
+    before = F.row_number().over(Window.partitionBy("n", "prefix_code").orderBy("at")) - 1
+    return shared.select("token", "n", "prefix_code", "p", "all", before.alias("before"), (F.col("n") - F.col("at") - 1).alias("after"))
 
 
 def _star_pairs(shared: DataFrame, classes: DataFrame) -> DataFrame:
     """Each class with the first of its group, and each group's first with that of the group that leads most of its shingles.
 
-    These pairs only save work later: none has to be here.
+    A shingle is led by the group whose prefix is shared most. Among copies with
+    various edits that is one with few edits, which links with more of them than
+    any other. These pairs only save work later: none has to be here.
     """
     own = F.struct("n", "prefix_code")
     first = classes.filter("id is not null").groupBy("n", "prefix_code").agg(F.min("id").alias("id_a"))
     within = classes.join(first, ["n", "prefix_code"]).filter("id != id_a").select("id_a", F.col("id").alias("id_b"))
-    leaders = shared.groupBy("token").agg(F.min(own).alias("lead"))
+    by_group = Window.partitionBy("n", "prefix_code")
+    leaders = (shared.withColumn("standing", F.sum("all").over(by_group) / F.col("p"))
+               .groupBy("token").agg(F.max(F.struct("standing", own.alias("group"))).alias("most")).select("token", F.col("most.group").alias("lead")))
     led = (shared.join(leaders, "token").filter(own != F.col("lead")).groupBy("n", "prefix_code", "p", "lead").count()
-           .filter("2 * count >= p").select("n", "prefix_code", "lead"))
+           .filter("4 * count >= p").select("n", "prefix_code", "lead"))
     across = (led.join(first.withColumnRenamed("id_a", "id_b"), ["n", "prefix_code"]).select("id_b", "lead.n", "lead.prefix_code")
               .join(first, ["n", "prefix_code"]).select("id_a", "id_b"))
     return within.unionByName(across)
 
 
-def _pairs_across(shared: DataFrame, classes: DataFrame, connected: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes in different components that could be similar, by the prefix shingles they share.
+def _meetings(shared: DataFrame, classes: DataFrame, connected: DataFrame, percent: int) -> DataFrame:
+    """Two classes of different components for each prefix shingle they share, if its place allows enough overlap.
 
-    Beyond the shorter known stretch of both orders no more shingles can be
-    shared than are left of either set, which bounds the overlap from above.
+    Before the shingle no more can be shared than either set has shared ones
+    there, and after it no more than follow in either set. So a text with many
+    shingles of its own does not meet a cluster it cannot belong to.
     """
     members = classes.join(connected, "id", "left").filter("id is not null").select(
         "n", "prefix_code", "id", F.coalesce("component", "id").alias("component"))
-    held = shared.join(members, ["n", "prefix_code"]).select("token", "id", "n", "p", "component")
+    held = shared.join(members, ["n", "prefix_code"]).select("token", "id", "n", "p", "before", "after", "component")
     # In each shingle's largest component nobody looks for partners: all pairs across have a member outside it.
     main = (held.groupBy("token", "component").count().groupBy("token")
             .agg(F.max(F.struct("count", "component")).alias("most"), F.count(F.lit(1)).alias("components"))
             .filter("components > 1").select("token", F.col("most.component").alias("main")))
     held = held.join(main, "token").withColumn("outside", F.col("component") != F.col("main")).drop("main")
     side = lambda df, s: df.select("token", *[F.col(c).alias(f"{c}_{s}") for c in df.columns if c != "token"])
-    met = side(held.filter("outside"), "a").join(side(held, "b"), "token").filter(
+    return side(held.filter("outside"), "a").join(side(held, "b"), "token").filter(
         f"component_a != component_b and (not outside_b or id_a < id_b) "
-        f"and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+        f"and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) "
+        f"and (100 + {percent}) * (least(before_a, before_b) + 1 + least(after_a, after_b)) >= {percent} * (n_a + n_b)")
+
+
+def _pairs_across(shared: DataFrame, classes: DataFrame, connected: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes in different components that could be similar, by the prefix shingles they share.
+
+    Beyond the shorter known stretch of both orders no more shingles can be
+    shared than are left of either set, which bounds the overlap from above.
+    """
+    met = _meetings(shared, classes, connected, percent)
     low = F.col("id_a") < F.col("id_b")
     overlap = F.count(F.lit(1)) + F.max(F.greatest(F.col("n_a") - F.col("p_a"), F.col("n_b") - F.col("p_b")))
     return (met.groupBy(F.when(low, F.col("id_a")).otherwise(F.col("id_b")).alias("x"), F.when(low, F.col("id_b")).otherwise(F.col("id_a")).alias("y"))
