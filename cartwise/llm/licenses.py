@@ -8,15 +8,20 @@ words from that place in the order on (positional filter); only blocks that
 pass all three are compared in full. Templates are few, so they travel to the
 texts, and one pass over the corpus counts their words.
 
-Two kinds of template: *notices* are compared with single lines; *phrases* are
+Two kinds of template: *notices* are compared with stretches of consecutive
+words about as long as the template, wherever lines break; *phrases* are
 compared with the whole text, must be there in full, and their places are
 then counted word by word.
+
+Some notices differ in a word or two, such as those of CC BY and CC BY-NC, so
+that one text matches both. Of their stretches that overlap, the one with most
+pairs of neighbouring words in common with its template counts.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -36,10 +41,16 @@ NOTICES = {
     "released under the mit license": "mit-notice",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit-permission",
     "licensed under cc by 4 0": "cc-by-4.0-notice",
+    "licensed under cc by sa 4 0": "cc-by-sa-4.0-notice",
+    "licensed under cc by nd 4 0": "cc-by-nd-4.0-notice",
+    "licensed under cc by nc 4 0": "cc-by-nc-4.0-notice",
+    "licensed under cc by nc sa 4 0": "cc-by-nc-sa-4.0-notice",
+    "licensed under cc by nc nd 4 0": "cc-by-nc-nd-4.0-notice",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd-notice",
 }
 
 CONTAINMENT = 0.8
+STRETCH = 1.5   # words of a stretch for each word of the template: room for words put in between
 RESULT = ("doc_id long, n_words long, n_phrases long, first_word long, last_word long, "
           "phrase_labels string, labels string, score double")
 
@@ -55,8 +66,10 @@ class Template:
     """The distinct words of a template, rarest first, and what a matching block needs."""
 
     def __init__(self, text: str, label: str, share: float, rank: Mapping[bytes, int]):
-        self.label, self.phrase = label, b" " + b" ".join(words_of(text)) + b" "
-        self.words = sorted(set(words_of(text)), key=lambda w: (rank.get(w, 0), w))
+        in_order = words_of(text)
+        self.label, self.phrase = label, b" " + b" ".join(in_order) + b" "
+        self.pairs, self.reach = set(zip(in_order, in_order[1:])), int(STRETCH * len(in_order))
+        self.words = sorted(set(in_order), key=lambda w: (rank.get(w, 0), w))
         self.needed = math.ceil(share * len(self.words) - 1e-9)
         self.prefix = self.words[:len(self.words) - self.needed + 1]
 
@@ -70,6 +83,52 @@ class Template:
         found = sum(w in block for w in self.words[at:])
         return found / len(self.words) if found >= self.needed else 0.0
 
+    def stretches(self, words: list[bytes]) -> Iterator[tuple[int, int, float]]:
+        """Begin, end and containment of the shortest stretches of ``words`` that match, one for each last word."""
+        own, inside, first = set(self.words), {}, 0
+        at = [k for k, w in enumerate(words) if w in own]
+        for last in at:
+            inside[words[last]] = inside.get(words[last], 0) + 1
+            while last - at[first] >= self.reach or inside[words[at[first]]] > 1:
+                w = words[at[first]]
+                inside[w] -= 1
+                if not inside[w]:
+                    del inside[w]
+                first += 1
+            if len(inside) >= self.needed:
+                yield at[first], last + 1, len(inside) / len(own)
+
+    def alike(self, other: Template) -> bool:
+        """Whether one of the two can match a notice worded like the other."""
+        common = len(set(self.words).intersection(other.words))
+        return common >= self.needed or common >= other.needed
+
+
+def alike_templates(templates: Iterable[Template]) -> list[list[Template]]:
+    """The templates, those together that are connected by being alike."""
+    groups: list[list[Template]] = []
+    for t in templates:
+        joined = [g for g in groups if any(t.alike(u) for u in g)]
+        groups = [g for g in groups if g not in joined] + [[u for g in joined for u in g] + [t]]
+    return groups
+
+
+def notices_in(words: list[bytes], templates: list[Template]) -> dict[str, float]:
+    """Labels of those of some alike ``templates`` that ``words`` match, with the greatest containment of each."""
+    found = []
+    for t in templates:
+        for begin, end, share in t.stretches(words):
+            pairs = sum(p in t.pairs for p in zip(words[begin:end], words[begin + 1:end]))
+            found.append((-pairs, -share, begin, end, t.label))
+    labels, taken = {}, {}
+    for _, share, begin, end, label in sorted(found):
+        holders = {taken[k] for k in range(begin, end) if k in taken}
+        if holders <= {label}:
+            labels[label] = max(labels.get(label, 0.0), -share)
+            if not holders:
+                taken.update(dict.fromkeys(range(begin, end), label))
+    return labels
+
 
 def template_word_counts(docs: DataFrame, templates: Mapping[str, str]) -> dict[bytes, int]:
     """How many rows of ``docs(text)`` hold each word of the templates. The result is as small as the templates."""
@@ -110,8 +169,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
     """
     rank = template_word_counts(docs, {**phrases, **notices})
     whole = [Template(text, label, 1.0, rank) for text, label in phrases.items()]
-    lines = [Template(text, label, containment, rank) for text, label in notices.items()]
-    line_words = frozenset(w for t in lines for w in t.prefix)
+    groups = alike_templates(Template(text, label, containment, rank) for text, label in notices.items())
 
     def scan_text(text: str | None) -> tuple:
         words = words_of(text or "")
@@ -124,14 +182,11 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
                     places += own
                     labels.add(t.label)
                     score = 1.0
-        if not line_words.isdisjoint(distinct):
-            for line in text.split("\n"):
-                block = set(words_of(line))
-                if not line_words.isdisjoint(block):
-                    for t in lines:
-                        if share := t.containment(block):
-                            notices_found.add(t.label)
-                            score = max(score, share)
+        for group in groups:
+            if near := [t for t in group if t.containment(distinct)]:
+                for label, share in notices_in(words, near).items():
+                    notices_found.add(label)
+                    score = max(score, share)
         return (len(words), len(places), min(places, default=None), max(places, default=None),
                 ",".join(sorted(labels)), ",".join(sorted(labels | notices_found)), score)
 

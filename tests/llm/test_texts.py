@@ -147,10 +147,28 @@ def test_license_scan(spark, none):
     assert got[1] == (5, 1, 3, 3, "mit", "mit,mit-notice")
     assert got[2][1:] == (0, None, None, "", "")
     assert got[3] == (0, 0, None, None, "", "")
-    assert got[4][4:] == ("cc-by", "cc-by,cc-by-4.0-notice")
+    assert got[4][4:] == ("cc-by", "cc-by,cc-by-nc-4.0-notice")
     assert licenses.scan_licenses(none).count() == 0
 
 
+@pytest.mark.parametrize("text,labels", [
+    ("""# This program is free software: you can redistribute it and/or modify
+        # it under the terms of the GNU General Public License as published by
+        # the Free Software Foundation.""", "gpl,gpl-notice"),
+    (""" * Redistribution and use in source and binary forms, with or without
+         * modification, are permitted provided that the following conditions""", "bsd-notice"),
+    ("Licensed under CC BY 4.0.\nLicensed under CC BY-NC 4.0.", "cc-by,cc-by-4.0-notice,cc-by-nc-4.0-notice"),
+    ("Licensed under CC BY-NC 4.0.\n" * 3, "cc-by,cc-by-nc-4.0-notice"),
+    ("Licensed under CC BY-NC 4.0.\nLicensed under CC BY-SA 4.0.", "cc-by,cc-by-nc-4.0-notice,cc-by-sa-4.0-notice"),
+    ("Licensed under the Apache License, Version 2.0, or\nreleased under the MIT license", "apache,apache-2.0-notice,mit,mit-notice"),
+    ("Released in May. " + "One more word. " * 9 + "Under the bridge, a license.", ""),
+])
+def test_notices_over_several_lines(spark, text, labels):
+    # Invented files with notices in their usual layout.
+    frame = spark.createDataFrame([(1, text, "x", 1)], DOCS)
+    assert licenses.scan_licenses(frame).first().labels == labels
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = language.fit_languages(docs.filter("doc_id % 5 != 0"))
