@@ -8,6 +8,12 @@ others are brought together by code, and each such shard is sorted by its
 suffixes (see :mod:`cartwise.llm.suffixes`): strings that repeat are neighbours
 there. Equal segments are collapsed before they are sent, and their places stay
 behind, so a hot passage costs one segment per task.
+
+A short passage that stands in many different surroundings gives as many distinct
+segments with one code. A group of them too large for a shard is not sorted: its
+segments are cut again by the smallest code of longer strings, which reach beyond
+the passage and so tell its surroundings apart. In the end these strings have the
+full length, and a group holds copies of one string.
 """
 
 from __future__ import annotations
@@ -21,17 +27,18 @@ from pyspark.sql import DataFrame, functions as F
 
 from cartwise.llm.places import PLACES, RollingCodes, byte_codes, place_rows, repeated, row_key, text_bytes
 from cartwise.llm.suffixes import SuffixSorter
+from cartwise.llm.tables import written
 
 LENGTH = 200
-SHARD_BYTES = 4 << 20   # whole groups of segments are sorted together up to about this size
+SHARD_BYTES = 4 << 20   # whole groups of segments are sorted together up to about this size, and groups over twice of it are cut again
 _SLICE_BYTES = 1 << 20
 
 
 class Segmenter:
-    """Cuts the texts of an Arrow column into segments that share their smallest short code."""
+    """Cuts the texts of an Arrow column into segments that share their smallest code of ``short`` bytes."""
 
-    def __init__(self, length: int):
-        self.length, self.short = length, max(1, length // 5)
+    def __init__(self, length: int, short: int):
+        self.length, self.short = length, short
         self.rolling = RollingCodes()
 
     def slices(self, texts: pa.StringArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -65,8 +72,17 @@ class Segmenter:
 
 
 def _segment_strings(docs: DataFrame, length: int, segmenter: Segmenter) -> tuple[DataFrame, DataFrame]:
-    """Distinct segments with their bytes, and the places of all segments, for ``docs(doc, text, places)``."""
+    """Distinct segments with their bytes, and the places of all segments, for ``docs(doc, text, places)``.
+
+    Without the column ``places`` every segment is taken, not only those that begin there.
+    """
     def chosen(batch: pa.RecordBatch) -> Iterator[tuple]:
+        if batch.num_columns == 2:
+            for at, data, begins in segmenter.slices(batch.column(1)):
+                of, code, first, size = segmenter.segments(data, begins)
+                if len(of):
+                    yield named(at, data, begins, of, code, first, size)
+            return
         lists = batch.column(2)
         flat = lists.flatten().to_numpy()
         offsets = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))
@@ -77,8 +93,11 @@ def _segment_strings(docs: DataFrame, length: int, segmenter: Segmenter) -> tupl
             pick = np.isin(first, wanted)
             of, code, first, size = of[pick], code[pick], first[pick], size[pick]
             if len(of):
-                name = segmenter.rolling(byte_codes(data), first, first + size + length - 1) ^ size.astype(np.uint64)
-                yield at + of, code, first - begins[of], name, data, first, size
+                yield named(at, data, begins, of, code, first, size)
+
+    def named(at: int, data: np.ndarray, begins: np.ndarray, of: np.ndarray, code: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple:
+        name = segmenter.rolling(byte_codes(data), first, first + size + length - 1) ^ size.astype(np.uint64)
+        return at + of, code, first - begins[of], name, data, first, size
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,48 +121,95 @@ def _segment_strings(docs: DataFrame, length: int, segmenter: Segmenter) -> tupl
             docs.mapInArrow(places, "name long, doc long, place int"))
 
 
-def _repeated_runs(strings: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _one_each(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.groupby("name", sort=False).agg({"code": "first", "copies": "sum", "bytes": "first"}).reset_index()
+
+
+def _run_rows(names: list, starts: list, stops: list, rest: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(starts, pa.int32()), pa.array(stops, pa.int32()), pa.array(rest, pa.binary())],
+                                      ["name", "start", "stop", "rest"])
+
+
+def _settled(rows: pd.DataFrame, length: int) -> pa.RecordBatch:
+    """The repeated runs of whole groups of segments."""
+    rows = _one_each(rows)
+    # Nothing is left to find where a code has one segment, or where all its segments repeat as a whole.
+    by_code = rows.groupby("code")["copies"]
+    alone = (by_code.transform("size").to_numpy() == 1) | (by_code.transform("min").to_numpy() > 1)
+    out = []
+    for name, text in rows.loc[rows["copies"] > 1, ["name", "bytes"]].itertuples(index=False):
+        out.append((name, 0, len(text)))
+    rest = rows[~alone]
+    if len(rest):
+        sorter = SuffixSorter(list(rest["bytes"]), length)
+        starts = sorter.repeated_starts()
+        edges = np.diff(np.append(starts, False).astype(np.int8), prepend=0)
+        first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        of = np.searchsorted(sorter.begins, first, "right") - 1
+        out += zip(rest["name"].to_numpy()[of].tolist(), (first - sorter.begins[of]).tolist(), (last - sorter.begins[of] + length - 1).tolist())
+    return _run_rows(*(list(zip(*out)) or [[], [], []]), [None] * len(out))
+
+
+def _left_over(rows: pd.DataFrame) -> pa.RecordBatch:
+    """Segments to be cut again, with their bytes. Those known to repeat as a whole are also reported as such."""
+    rows = _one_each(rows)
+    known = rows[rows["copies"] > 1]
+    return _run_rows([*rows["name"], *known["name"]], [0] * (len(rows) + len(known)), [*rows["bytes"].str.len(), *known["bytes"].str.len()],
+                     [*rows["bytes"], *[None] * len(known)])
+
+
+def sort_groups(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int, divisible: bool) -> Iterator[pa.RecordBatch]:
+    """Runs ``(name, start, stop)`` that repeat within groups of segments; ``batches`` are sorted by code.
+
+    Groups over twice ``shard_bytes`` are passed on unsorted if they are
+    ``divisible``: their rows have the segment's bytes in ``rest``. So no more
+    than a few times ``shard_bytes`` are ever held.
+    """
+    groups, size, too_large = [], 0, None
+    for batch in batches:
+        for part in np.array_split(np.arange(batch.num_rows), max(1, batch.nbytes // shard_bytes)):
+            if not len(part):
+                continue
+            rows = batch.slice(part[0], len(part)).to_pandas()
+            if too_large is not None:
+                own = (rows["code"] == too_large).to_numpy()
+                if own.any():
+                    yield _left_over(rows[own])
+                    rows = rows[~own]
+                if not len(rows):
+                    continue
+                too_large = None
+            groups.append(rows)
+            size += int(rows["bytes"].str.len().sum())
+            if size > shard_bytes:
+                # The last code may go on, so its rows wait for the others.
+                ready, last = pd.concat(groups), rows["code"].iloc[-1]
+                going_on = (ready["code"] == last).to_numpy()
+                if not going_on.all():
+                    yield _settled(ready[~going_on], length)
+                groups = [_one_each(ready[going_on])]
+                size = int(groups[0]["bytes"].str.len().sum())
+                if divisible and size > 2 * shard_bytes:
+                    yield _left_over(groups[0])
+                    groups, size, too_large = [], 0, last
+    if groups:
+        yield _settled(pd.concat(groups), length)
+
+
+def _repeated_runs(strings: DataFrame, segmenter: Segmenter, shard_bytes: int) -> DataFrame:
     """For each segment ``name``, the runs ``(start, stop)`` of bytes that repeated strings cover."""
-    def settle(groups: list[pd.DataFrame]) -> pa.RecordBatch:
-        rows = pd.concat(groups).groupby("name", sort=False).agg({"code": "first", "copies": "sum", "bytes": "first"}).reset_index()
-        # Nothing is left to find where a code has one segment, or where all its segments repeat as a whole.
-        by_code = rows.groupby("code")["copies"]
-        alone = (by_code.transform("size").to_numpy() == 1) | (by_code.transform("min").to_numpy() > 1)
-        out = []
-        for name, text in rows.loc[rows["copies"] > 1, ["name", "bytes"]].itertuples(index=False):
-            out.append((name, 0, len(text)))
-        rest = rows[~alone]
-        if len(rest):
-            sorter = SuffixSorter(list(rest["bytes"]), length)
-            starts = sorter.repeated_starts()
-            edges = np.diff(np.append(starts, False).astype(np.int8), prepend=0)
-            first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-            of = np.searchsorted(sorter.begins, first, "right") - 1
-            out += zip(rest["name"].to_numpy()[of].tolist(), (first - sorter.begins[of]).tolist(), (last - sorter.begins[of] + length - 1).tolist())
-        columns = list(zip(*out)) or [[], [], []]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], ["name", "start", "stop"])
-
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups, size = [], 0
-        for batch in batches:
-            for part in np.array_split(np.arange(batch.num_rows), max(1, batch.nbytes // shard_bytes)):
-                if len(part):
-                    rows = batch.slice(part[0], len(part)).to_pandas()
-                    if size > shard_bytes:
-                        # The last code may go on, so its rows wait for the others.
-                        ready, last = pd.concat(groups), groups[-1]["code"].iloc[-1]
-                        going_on = (ready["code"] == last).to_numpy()
-                        if not going_on.all():
-                            yield settle([ready[~going_on]])
-                            groups = [ready[going_on]]
-                            size = int(groups[0]["bytes"].str.len().sum())
-                    groups.append(rows)
-                    size += int(rows["bytes"].str.len().sum())
-        if groups:
-            yield settle(groups)
-
-    return (strings.repartition("code").sortWithinPartitions("code")
-            .mapInArrow(sort, "name long, start int, stop int"))
+    length, short = segmenter.length, segmenter.short
+    found = written(strings.repartition("code").sortWithinPartitions("code").mapInArrow(
+        lambda batches: sort_groups(batches, length, shard_bytes, short < length), "name long, start int, stop int, rest binary"), "repeated-runs")
+    runs, rest = found.filter("rest is null").drop("rest"), found.filter("rest is not null")
+    if short == length or rest.isEmpty():
+        return runs
+    # Half the way to the full length, so that few strings remain whose code can lie in the same passage.
+    longer = Segmenter(length, (short + length + 1) // 2)
+    pieces, places = _segment_strings(rest.select(F.col("name").alias("doc"), F.col("rest").alias("text")), length, longer)
+    within = places.join(_repeated_runs(pieces, longer, shard_bytes), "name").select(
+        F.col("doc").alias("name"), (F.col("place") + F.col("start")).alias("start"), (F.col("place") + F.col("stop")).alias("stop"))
+    return runs.unionByName(within).distinct()
 
 
 def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -157,7 +223,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, shard_bytes: int
     text is empty. Rows are separate documents even if they repeat each other;
     other columns are ignored.
     """
-    segmenter = Segmenter(length)
+    segmenter = Segmenter(length, max(1, length // 5))
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,7 +238,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, shard_bytes: int
     shared = repeated(rows.select("doc", "text").mapInArrow(codes, PLACES))
     near = rows.join(shared, "doc").select("doc", "text", "places")
     strings, places = _segment_strings(near, length, segmenter)
-    runs = places.join(_repeated_runs(strings, length, shard_bytes), "name").groupBy("doc").agg(
+    runs = places.join(_repeated_runs(strings, segmenter, shard_bytes), "name").groupBy("doc").agg(
         F.collect_set(F.struct((F.col("place") + F.col("start")).alias("a"), (F.col("place") + F.col("stop")).alias("b"))).alias("runs"))
     marked = rows.join(runs, "doc", "left").select("doc_id", "text", "runs.a", "runs.b")
 

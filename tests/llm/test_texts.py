@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -81,6 +82,36 @@ def test_repeated_bytes(docs, rows, none, length, shard_bytes):
     assert substrings.drop_repeated_bytes(none).count() == 0
 
 
+def test_repeated_bytes_around_a_common_passage(spark):
+    rng = random.Random(6)
+    some = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    short, whole = some(14), some(30)
+    texts = [some(25) + (short if k % 2 else whole) + some(25) for k in range(80)]
+    texts += [texts[3][5:50] + some(9), some(9) + texts[8][20:70], texts[5]]
+    frame = spark.createDataFrame([(k, t, "x", 1) for k, t in enumerate(texts)], DOCS)
+    got = sorted(substrings.drop_repeated_bytes(frame, 20, 300).collect())
+    expected = without_repeats([t.encode() for t in texts], 20)
+    assert [bytes(r.kept).decode() for r in got] == ["".join(c for c, g in zip(t, gone) if not g) for t, gone in zip(texts, expected)]
+
+
+def test_large_groups_of_segments_are_not_sorted_at_once(monkeypatch):
+    sorted_bytes = []
+
+    class Recorder(substrings.SuffixSorter):
+        def __init__(self, strings, depth):
+            sorted_bytes.append(sum(map(len, strings)))
+            super().__init__(strings, depth)
+
+    monkeypatch.setattr(substrings, "SuffixSorter", Recorder)
+    rng = random.Random(1)
+    # Code 2 has far more segments than fit, the others have a few each.
+    segments = [(code, k, 1, rng.randbytes(30)) for k, code in enumerate([1] * 5 + [2] * 500 + [3] * 5)]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(["code", "name", "copies", "bytes"], s)) for s in segments[k:k + 50]]) for k in range(0, 510, 50)]
+    out = [r for b in substrings.sort_groups(iter(batches), 20, 1000, True) for r in b.to_pylist()]
+    assert sorted(r["name"] for r in out if r["rest"]) == list(range(5, 505))
+    assert sorted_bytes and max(sorted_bytes) <= 4000
+
+
 def test_near_duplicates(spark, none):
     rng = random.Random(2)
     rows = []
