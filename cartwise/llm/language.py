@@ -172,12 +172,20 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language; null texts and texts without a letter go."""
+    """The rows of ``docs`` whose text is in some language; null texts and texts without a letter go.
+
+    A model that knows no language, as after fitting to documents without any
+    ``lang``, rejects no other text either.
+    """
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 part = batch.slice(start, _TEXTS_AT_ONCE)
-                langs, _ = classify(model, part.column(part.schema.get_field_index("text")).to_pylist())
-                yield part.filter(pa.array([lang != UNDETERMINED for lang in langs], pa.bool_()))
+                texts = part.column(part.schema.get_field_index("text")).to_pylist()
+                if model.languages:
+                    kept = [lang != UNDETERMINED for lang in classify(model, texts)[0]]
+                else:
+                    kept = [bool(t and LETTER.search(t)) for t in texts]
+                yield part.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -208,3 +208,10 @@ def test_languages_on_held_out_documents(spark, data_root):
     assert language.classify(model, [None, "", "12 .", "a"])[0][:3] == ["und"] * 3
     untrained = language.fit_languages(docs.filter("lang = 'none'"))
     assert language.classify(untrained, ["text"]) == (["und"], [0.0])
+
+
+def test_documents_without_any_language_label_stay(spark):
+    texts = ["Some words.", None, "", "12 .", "é"]
+    docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = language.drop_undetermined(docs, language.fit_languages(docs))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 4]
