@@ -220,7 +220,15 @@ def _verified(texts: DataFrame, candidates: DataFrame, size: int, percent: int)
 def keep_one_per_component(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` left when one text of each group of near duplicates stays: that of the smallest ``doc_id``.
 
-    Rows without ``doc_id`` stay.
+    Rows without ``doc_id`` stay. Rows that repeat an id are told apart by their texts.
     """
+    if not docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").isEmpty():
+        key = F.xxhash64("doc_id", "text")
+        rows = docs.filter("doc_id is not null").select(key.alias("key"), "doc_id", "text").dropDuplicates(["key"])
+        found = near_duplicate_texts(rows.select(F.col("key").alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+        found = written(rows.select("key", "doc_id").join(found, "key"), "near-duplicate-rows")
+        stay = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select(F.col("first.key").alias("key"))
+        gone = found.join(stay, "key", "left_anti").select(F.col("key").alias("gone_key"))
+        return docs.join(gone, F.col("doc_id").isNotNull() & (key == F.col("gone_key")), "left_anti")
     gone = near_duplicate_texts(docs).filter("component_id != doc_id").select(F.col("doc_id").alias("gone_id"))
     return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")

@@ -130,6 +130,13 @@ def test_near_duplicates(spark, none):
     assert shingles.near_duplicate_texts(none).count() == 0
 
 
+def test_near_duplicates_with_repeated_ids(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, text), (5, text + " end"), (5, "a text of its own that nothing else is like"), (7, text + " stop"), (None, text)]
+    kept = shingles.keep_one_per_component(spark.createDataFrame([(*r, "other", 1) for r in rows], DOCS))
+    assert by_id([(r.doc_id, r.text) for r in kept.collect()]) == by_id([rows[0], rows[2], rows[4]])
+
+
 def test_packing_places_every_token_once(docs, rows, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, vocabulary = Tokenizer.from_file(path), tokens.read_vocabulary(path)
