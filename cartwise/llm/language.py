@@ -9,7 +9,6 @@ hashed letter pairs and triples over the whole text.
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -19,7 +18,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 N_FEATURES = 4096
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 RESULT = "doc_id long, lang_pred string, score double"
 
 # Lower-case letters and the bytes of non-ASCII characters stay; everything else is a space.
@@ -45,6 +43,10 @@ class LanguageModel:
     within: list[list[Machine]] = field(default_factory=list)
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def text_features(texts: list[bytes]) -> np.ndarray:
     """Square roots of the relative frequencies of letter pairs and triples, a row per text."""
     # Three spaces apart, no counted pair or triple reaches into the next text.
@@ -62,28 +64,27 @@ def text_features(texts: list[bytes]) -> np.ndarray:
     return np.sqrt(out / np.maximum(out.sum(axis=1, keepdims=True), 1)).astype(np.float32)
 
 
-def fit_languages(docs: DataFrame, per_language: int = 400, max_languages: int = 200) -> LanguageModel:
+def fit_languages(docs: DataFrame, per_language: int = 400) -> LanguageModel:
     """Fit a model to ``docs(doc_id, text, lang)``.
 
-    At most ``per_language`` rows of each of the ``max_languages`` most frequent
-    languages are used, chosen by a hash of ``doc_id``; their features, not
-    their texts, reach the driver. Rows without text, letters or language are
-    left out. Without any usable row the model knows no language.
+    At most ``per_language`` rows of each language are used, chosen by a hash of
+    ``doc_id``; their features, not their texts, reach the driver. Rows without
+    text, letters or language are left out. Without any usable row the model
+    knows no language.
     """
     usable = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    frequent = [r["lang"] for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()]
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.filter(F.col("lang").isin(frequent)).select("doc_id", "lang")
+    chosen = (usable.select("doc_id", "lang")
               .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).drop("n"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(lang, text) for lang, text in zip(*(c.to_pylist() for c in batch.columns)) if LETTER.search(text)]
+            rows = [(lang, text) for lang, text in zip(*(c.to_pylist() for c in batch.columns)) if has_letter(text)]
             for lang, text in rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang]), pa.array([text_features([text.encode()]).tobytes()], pa.binary())], ["lang", "x"])
 
-    # The chosen ids are few by construction (per_language * max_languages at most).
+    # The chosen ids are few by construction: per_language for each language.
     rows = (usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
             .select("lang", "text").mapInArrow(features, "lang string, x binary").collect())
     languages = sorted({r["lang"] for r in rows})
@@ -142,7 +143,7 @@ def _winner(machines: list[Machine], of: list[int], x: np.ndarray) -> tuple[np.n
 def classify(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], list[float]]:
     """Language and score of each text; ``und`` and 0 for null, for texts without a letter, or without a model."""
     langs, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-    usable = [i for i, t in enumerate(texts) if t and model.languages and LETTER.search(t)]
+    usable = [i for i, t in enumerate(texts) if t and model.languages and has_letter(t)]
     if usable:
         x = text_features([texts[i].encode() for i in usable])
         family, sure = _winner(model.between, list(range(len(model.families))), x)
@@ -185,7 +186,7 @@ def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 if model.languages:
                     kept = [lang != UNDETERMINED for lang in classify(model, texts)[0]]
                 else:
-                    kept = [bool(t and LETTER.search(t)) for t in texts]
+                    kept = [bool(t and has_letter(t)) for t in texts]
                 yield part.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

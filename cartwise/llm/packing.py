@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from cartwise.llm.tokens import TokenEncoder
+from cartwise.llm.tokens import TokenEncoder, Vocabulary
 
 LENGTH = 1024
 END_ID = 0
@@ -97,7 +97,7 @@ def window_ends(stream: Stream, ends_sentence: np.ndarray, length: int) -> np.nd
     return np.array(best_cuts(places, penalty[places], length), np.int64)
 
 
-def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int], length: int = LENGTH, with_ids: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, length: int = LENGTH, with_ids: bool = True) -> DataFrame:
     """Pack ``docs(doc_id, text)`` into sequences of at most ``length`` tokens, in the order of the rows.
 
     A document is the token ids of its whole text followed by ``END_ID``; a
@@ -109,8 +109,8 @@ def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int], length: int =
     shuffle, and ends with one sequence that may be short. Repeated rows are
     packed as often as they occur; other columns are ignored.
     """
-    ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
-    ends_sentence[[n for token, n in vocabulary.items() if token.rstrip(b"\"')]")[-1:] in (b".", b"!", b"?", b"\n")]] = True
+    ends_sentence = np.zeros(vocabulary.size, bool)
+    ends_sentence[[n for token, n in vocabulary.tokens.items() if token.rstrip(b"\"')]")[-1:] in (b".", b"!", b"?", b"\n")]] = True
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, rest, sequence = TokenEncoder(vocabulary), None, TaskContext.get().partitionId() << 33

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
+from cartwise.llm.places import text_slices
 from cartwise.llm.words import WordEncoder
 
 MARKER = "▁"
@@ -193,7 +194,7 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(vocabulary, trie)
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             texts = batch.column(1).fill_null("")
             texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
             ids, begins = encoder.encode(texts)
@@ -203,13 +204,24 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
+def _piece_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with about as many ids at once as make a few megabytes of text."""
+    for batch in batches:
+        counts = batch.column(1).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        ends, at = np.cumsum(counts, dtype=np.int64), 0
+        while at < batch.num_rows:
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] - counts[at] + _AT_ONCE // 2, "right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def decode_pieces(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     """Add ``decoded``, the text that ``ids`` stand for, to ``encoded(doc_id, ids)``. Null ids give an empty text."""
     length = np.array([len(p) for p in vocabulary.pieces], np.int64)
     flat, begin = np.frombuffer(b"".join(vocabulary.pieces), np.uint8), np.cumsum(length) - length
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _piece_slices(batches):
             ids = batch.column(1).flatten().to_numpy(zero_copy_only=False)
             counts = batch.column(1).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             ends = np.cumsum(length[ids])

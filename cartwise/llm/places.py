@@ -6,6 +6,8 @@ Executors turn texts into rows ``(code, check, doc, place)``, one per string.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -47,6 +49,22 @@ def text_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return data, ends - ends[0]
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], column: int, n_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, in batches of about ``n_bytes`` of whole texts in ``column``.
+
+    What a step holds at once then follows this size and the longest text, not
+    how many rows Spark puts into a batch.
+    """
+    for batch in batches:
+        texts = batch.column(column)
+        ends = np.frombuffer(texts.buffers()[1] or bytes(4), np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        at = 0
+        while at < batch.num_rows:
+            to = max(at + 1, int(np.searchsorted(ends, int(ends[at]) + n_bytes, "right")) - 1)
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def byte_codes(data: np.ndarray) -> np.ndarray:
     return _BYTE_CODES[data]
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from cartwise.llm.passages import _word_codes, word_bounds
-from cartwise.llm.places import RollingCodes, mixed, text_bytes
+from cartwise.llm.places import RollingCodes, mixed, text_bytes, text_slices
 from cartwise.llm.tables import components, written
 
 SIZE = 5
@@ -69,7 +69,8 @@ def frequent_shingles(docs: DataFrame, size: int = SIZE, at_most: int = FREQUENT
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingCodes()
         for batch in batches:
-            which, codes = pd.factorize(shingle_codes(batch.column(0), size, rolling)[1] >> np.uint64(1))
+            parts = [shingle_codes(part.column(0), size, rolling)[1] >> np.uint64(1) for part in text_slices(iter([batch]), 0)]
+            which, codes = pd.factorize(np.concatenate(parts) if parts else np.empty(0, np.uint64))
             n = np.bincount(which, minlength=len(codes))
             often = n > 3
             yield pa.RecordBatch.from_arrays([pa.array(codes[often].view(np.int64)), pa.array(n[often], pa.int64())], ["key", "n"])
@@ -94,7 +95,7 @@ def near_duplicate_texts(docs: DataFrame, size: int = SIZE, percent: int = PERCE
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingCodes()
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             keys, begins = shingle_sets(batch.column(1), size, rolling, last)
             n = np.diff(begins)
             length = np.where(n > 0, n - needed(n) + 1, 0)
@@ -201,7 +202,7 @@ def _verified(texts: DataFrame, candidates: DataFrame, size: int, percent: int)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingCodes()
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             keys, begins = shingle_sets(batch.column(1), size, rolling, np.empty(0, np.uint64))
             sums = np.append(np.uint64(0), np.cumsum(keys, dtype=np.uint64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((sums[begins[1:]] - sums[begins[:-1]]).view(np.int64)), pa.ListArray.from_arrays(

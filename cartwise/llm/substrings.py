@@ -236,7 +236,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, shard_bytes: int
 
     rows = docs.select(row_key(docs).alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     shared = repeated(rows.select("doc", "text").mapInArrow(codes, PLACES))
-    near = rows.join(shared, "doc").select("doc", "text", "places")
+    # Read by both steps below, so it is found once.
+    near = rows.join(written(shared, "shared-segments"), "doc").select("doc", "text", "places")
     strings, places = _segment_strings(near, length, segmenter)
     runs = places.join(_repeated_runs(strings, segmenter, shard_bytes), "name").groupBy("doc").agg(
         F.collect_set(F.struct((F.col("place") + F.col("start")).alias("a"), (F.col("place") + F.col("stop")).alias("b"))).alias("runs"))

@@ -245,15 +245,19 @@ def _headers(head: bytes) -> tuple[dict, int]:
 
 
 def _with_block(row: dict, block: bytes, length: int, with_payload: bool) -> dict:
-    """Add the payload and its full length, which a revisit states in its HTTP headers."""
+    """Add the payload and its full length, which a revisit states in its HTTP headers.
+
+    Of a payload that is read, length and digest are its own and not what the headers say.
+    """
     http, payload = b"", block
     if block.startswith(b"HTTP/"):
         http, _, payload = block.partition(b"\r\n\r\n")
         length -= len(http) + 4
     stated = re.search(rb"(?i)\ncontent-length:\s*(\d+)", http)
     revisit = row["record_type"] == "revisit"
-    return row | {"payload_bytes": int(stated[1]) if revisit and stated else length,
-                  "payload": payload if with_payload and not revisit else None}
+    if with_payload and not revisit:
+        return row | {"payload_bytes": len(payload), "payload_digest": payload_digest(payload), "payload": payload}
+    return row | {"payload_bytes": int(stated[1]) if revisit and stated else length, "payload": None}
 
 
 # --- as DataFrames -------------------------------------------------------------------

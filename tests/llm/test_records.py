@@ -21,6 +21,16 @@ def test_archive_round_trip(spark, scratch):
     assert sorted(r.payload_bytes for r in chosen.collect()) == [0, 9000]
 
 
+def test_damaged_payload_shows(spark, scratch):
+    # An invented archive whose payload was changed after its headers were written.
+    row = {"record_id": "urn:page:1", "record_type": "response", "target_uri": "http://a", "refers_to": None, "payload": b"<p>good</p>"}
+    with open(f"{scratch}/x.warc", "wb") as out:
+        out.write(warc.record_bytes(row, "2026-01-01T00:00:00Z").replace(b"good", b"evil"))
+    stated, own = warc.payload_digest(b"<p>good</p>"), warc.payload_digest(b"<p>evil</p>")
+    assert warc.read_warc(spark, scratch, with_payload=False).first().payload_digest == stated
+    assert warc.read_warc(spark, scratch).first().payload_digest == own
+
+
 @pytest.mark.parametrize("kind", ["own", "plain", "one member"])
 def test_foreign_archives(scratch, kind):
     rows = [{"record_id": f"urn:page:{k}", "record_type": "response", "target_uri": "http://a", "refers_to": None, "payload": b"p\r\n\r\n" * k * 900}

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cartwise.llm import exact, language, licenses, packing, passages, pieces, shingles, substrings, tokens
+from cartwise.llm import exact, language, licenses, packing, passages, pieces, places, shingles, substrings, tokens
 from tests.llm.brute import DOCS, by_id, shingle_components, without_repeats
 
 
@@ -176,6 +176,57 @@ def test_pieces_round_trip(docs, rows, none):
     assert pieces.encode_pieces(none, vocabulary).count() == 0
 
 
+def best_score(text, vocabulary, unknown):
+    """The greatest sum of piece scores over all ways to split ``text``, by trying every piece at every place."""
+    data = (" " + text).encode() if text else b""
+    scores = {p: vocabulary.scores[n] for n, p in enumerate(vocabulary.pieces) if vocabulary.usable[n]}
+    best = [0.0] + [-np.inf] * len(data)
+    for at in range(len(data)):
+        if data[at] & 0xC0 == 0x80:
+            continue
+        width = len(data[at:].decode("utf-8")[0].encode())
+        for end in range(at + 1, min(len(data), at + 64) + 1):
+            piece = data[at:end]
+            # No piece reaches over the start of a word.
+            if piece in scores and b" " not in piece.lstrip(b" "):
+                best[end] = max(best[end], best[at] + scores[piece])
+        if data[at:at + width] not in scores:
+            best[at + width] = max(best[at + width], best[at] + unknown)
+    return best[-1]
+
+
+def test_pieces_have_the_best_score():
+    vocabulary = pieces.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoder = pieces.PieceEncoder(vocabulary, pieces.build_trie({p: n for n, p in enumerate(vocabulary.pieces) if vocabulary.usable[n] and p}))
+    texts = ["the unbelievable story", "internationalization  of   things", "é x", "aaaaaaaaaa", "Zürich 12345", "日本 語 ☃", ""]
+    ids, begins = encoder.encode(pa.array([" " + t if t else "" for t in texts]))
+    for k, text in enumerate(texts):
+        own = ids[begins[k]:begins[k + 1]]
+        single = ~vocabulary.usable[own]
+        # Bytes that stand for one character cost what an unknown character costs, once.
+        raw = np.array([vocabulary.pieces[i][0] for i in own[single]], np.uint8)
+        total = vocabulary.scores[own[~single]].sum() + encoder.unknown * ((raw & 0xC0) != 0x80).sum()
+        assert np.isclose(total, best_score(text, vocabulary, encoder.unknown)), text
+
+
+def test_markers_are_one_token():
+    # Invented texts with an end marker, whole and broken off.
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), tokens.TokenEncoder(tokens.read_vocabulary(path))
+    texts = ["a <|endoftext|> b", None, "plain words", "<|endoftext|><|endoftext|> x  ", "", " <|endoftext|", "é <|endoftext|>\n\n z"]
+    ids, begins = encoder.encode(pa.array(texts))
+    for k, text in enumerate(texts):
+        assert ids[begins[k]:begins[k + 1]].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def test_slices_hold_whole_texts_of_bounded_size():
+    texts = ["x" * n for n in [10, 20, 500, 0, 30, 30, 30, 30]] + [None] * 3
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts, pa.string())], ["doc_id", "text"])
+    parts = list(places.text_slices(iter([batch.slice(1), batch.slice(0, 0)]), 1, 70))
+    assert [t for p in parts for t in p.column(1).to_pylist()] == texts[1:]
+    assert all(p.num_rows == 1 or sum(len(t or "") for t in p.column(1).to_pylist()) <= 70 for p in parts)
+
+
 def test_license_scan(spark, none):
     # Invented notices.
     texts = ["Under the MIT License.\nCC BY CC-BY", "Released under the MIT  License!", "license mit", None, "Licensed under CC BY-NC 4.0."]
@@ -212,7 +263,7 @@ def test_languages_on_held_out_documents(spark, data_root):
     model = language.fit_languages(docs.filter("doc_id % 5 != 0"))
     got = language.predict_languages(docs.filter("doc_id % 5 = 0"), model).join(docs.select("doc_id", "lang"), "doc_id").collect()
     assert sum(r.lang == r.lang_pred for r in got) >= 0.97 * len(got)
-    assert language.classify(model, [None, "", "12 .", "a"])[0][:3] == ["und"] * 3
+    assert language.classify(model, [None, "", "12 .", "½ ²", "a"])[0][:4] == ["und"] * 4
     untrained = language.fit_languages(docs.filter("lang = 'none'"))
     assert language.classify(untrained, ["text"]) == (["und"], [0.0])
 
