@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartwise.llm import exact, language, licenses, packing, passages, pieces, shingles, substrings, tokens, vectors, warc
+from cartwise.llm import divergence, exact, language, licenses, packing, passages, pieces, shingles, substrings, tokens, topk, vectors, warc
 from cartwise.session import fresh_work_dir
 from cartwise.sources.tables import table_path
 
@@ -89,3 +89,13 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are equal but for white space, and which of them stay."""
     return exact.exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def most_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the greatest inner product for every fiftieth embedding."""
+    return topk.greatest_products(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
