@@ -20,19 +20,15 @@ Orders are cut into blocks of ``block_size`` consecutive seq values; a
   aggregate), their running sum over the block rows of each product, then a
   running sum inside each block. Everything stays in Spark SQL.
 
-* General path, for products where a rejection is possible. Stock only takes
-  values in a bounded domain [0, D). Each block computes, with numpy, its
-  transfer table: the stock after the block for every possible stock before
-  it. The tables of a product are composed in block order to find each
-  block's starting stock: runs of consecutive blocks (segments) are first
-  composed into one table each, segment tables are composed per product,
-  and each segment then walks its own blocks, so no group holds more than a
-  segment's worth of tables. Each block then replays its orders from its
-  starting stock. All three steps are grouped pandas
-  functions over (product, block) or over per-block tables, never over a
-  product's orders. For a small domain each row is a lookup table and both
-  steps are log-depth numpy compositions of those tables; for a large one
-  the replay is a plain loop over the block.
+* General path, for products where a rejection is possible. Each block computes
+  with numpy what it does to any stock before it. However many levels there are,
+  this takes few ranges, each with the amount it adds: orders that can neither be
+  rejected nor leave the stock under the threshold shift all levels alike, so only
+  the others split a range. The ranges of a product are chained in block order to
+  find each block's starting stock: runs of consecutive blocks (segments) are
+  first chained into one, then the segments of a product, and each segment then
+  walks its own blocks, so no group holds more than a segment's blocks or a
+  product's segments. Then each block replays its own orders.
 
 Products travel as a 64-bit id (a hash of the key, checked for collisions on
 the catalogue) rather than as three strings, which keeps shuffles and sorts
@@ -87,9 +83,9 @@ STARVED_POLICY = StockPolicy(opening=1.0, threshold=0.25, refill=1.0)
 LEDGER_COLUMNS = ["seq", "accepted", "stock_before", "stock_after", "restocked"]
 PID = "_pid"
 
+_RANGES = [StructField("_from", ArrayType(LongType()), True), StructField("_add", ArrayType(LongType()), True)]
 _TRANSFER_SCHEMA = StructType([
-    StructField(PID, LongType(), True), StructField("_block", LongType(), True),
-    StructField("_end", ArrayType(LongType()), True)])
+    StructField(PID, LongType(), True), StructField("_block", LongType(), True), *_RANGES])
 _START_SCHEMA = StructType([
     StructField(PID, LongType(), True), StructField("_block", LongType(), True),
     StructField("_start", LongType(), True)])
@@ -219,72 +215,108 @@ def _chunks(n: int, domain: int):
         yield lo, min(n, lo + size)
 
 
-def _transfer_table(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Stock after this block for every stock before it, over the product's domain."""
+# What orders do to the stock: (starts, amounts); a stock from starts[i] up to the
+# next start becomes larger by amounts[i]. The first start is 0.
+Ranges = tuple[np.ndarray, np.ndarray]
+
+
+def _joined(starts: np.ndarray, amounts: np.ndarray) -> Ranges:
+    new = np.append(True, amounts[1:] != amounts[:-1])
+    return starts[new], amounts[new]
+
+
+def _chain(first: Ranges, then: Ranges) -> Ranges:
+    """The effect of ``first`` followed by ``then``."""
+    starts, amounts = first
+    # Which ranges of ``then`` each range of ``first`` ends up in; the last range has no end.
+    low = np.searchsorted(then[0], starts + amounts, "right") - 1
+    high = np.append(np.searchsorted(then[0], starts[1:] - 1 + amounts[:-1], "right") - 1, len(then[0]) - 1)
+    counts = high - low + 1
+    of = np.repeat(np.arange(len(starts)), counts)
+    into = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts) + low[of]
+    return _joined(np.maximum(starts[of], then[0][into] - amounts[of]), amounts[of] + then[1][into])
+
+
+def _one_order(q: int, t: int, r: int) -> Ranges:
+    """An order of ``q`` units: rejected under ``q``, refilled if less than ``t`` is left."""
+    starts, amounts = np.array([0, max(q, 0), max(q + t, 0)]), np.array([0, r - q, -q])
+    last = np.append(starts[1:] > starts[:-1], True)  # of equal starts the last counts
+    return _joined(starts[last], amounts[last])
+
+
+def _safe_orders(total: int, t: int, r: int, most: int) -> Ranges:
+    """Orders of ``total`` units of which none can be rejected, for a stock from ``t`` to ``most``."""
+    refills = np.arange(-(-total // r), max(0, -((most - t - total) // r)) - 1, -1)
+    return np.append(0, t + total - refills[1:] * r), refills * r - total
+
+
+def _transfer_ranges(pdf: pd.DataFrame) -> pd.DataFrame:
+    """What this block does to any stock before it."""
     pdf = pdf.sort_values("seq")
-    domain = int(pdf["_domain"].iat[0])
-    t = float(pdf["t"].iat[0])
-    r = int(pdf["r"].iat[0])
+    domain, r = int(pdf["_domain"].iat[0]), int(pdf["r"].iat[0])
+    t, opening = max(0, int(np.ceil(pdf["t"].iat[0]))), int(pdf["s0"].iat[0])
     qs = pdf["q"].to_numpy(dtype=np.int64)
-    total = np.arange(domain, dtype=np.int64)
     if domain <= VECTOR_DOMAIN:
+        total = np.arange(domain, dtype=np.int64)
         for lo, hi in _chunks(len(qs), domain):
             total = _prefix_compose(_step_tables(qs[lo:hi], domain, t, r))[-1][total]
+        total = _joined(np.arange(domain), total - np.arange(domain))
     else:
-        for q in qs:
-            ok = total >= q
-            total = np.where(ok, total - q, total)
-            total = np.where(ok & (total < t), total + r, total)
-    return pd.DataFrame({PID: [int(pdf[PID].iat[0])], "_block": [int(pdf["_block"].iat[0])], "_end": [total]})
-
-
-# Block tables composed per segment: the composition never holds more than
-# this many tables of one product in one group (segments, then blocks).
+        # A refill that reaches the threshold by itself keeps the stock at or over it from the opening on.
+        safe = (qs >= 0) & (qs <= t) if 0 < t <= min(r, opening) else np.zeros(len(qs), bool)
+        total, done, sums = (np.array([0]), np.array([0])), 0, np.append(0, np.cumsum(np.where(safe, qs, 0)))
+        for k in np.append(np.flatnonzero(~safe), len(qs)).tolist():
+            if sums[k] > sums[done]:
+                total = _chain(total, _safe_orders(int(sums[k] - sums[done]), t, r, domain))
+            if k < len(qs):
+                total = _chain(total, _one_order(int(qs[k]), t, r))
+            done = k
+    return pd.DataFrame({PID: [int(pdf[PID].iat[0])], "_block": [int(pdf["_block"].iat[0])], "_from": [total[0]], "_add": [total[1]]})
+
+
+# Blocks chained per segment: no group holds the ranges of more than this many
+# blocks of one product.
 SEGMENT_BLOCKS = 256
 
 _SEGMENT_SCHEMA = StructType([
-    StructField(PID, LongType(), True), StructField("_segment", LongType(), True),
-    StructField("_end", ArrayType(LongType()), True)])
+    StructField(PID, LongType(), True), StructField("_segment", LongType(), True), *_RANGES])
 _SEGMENT_START_SCHEMA = StructType([
     StructField(PID, LongType(), True), StructField("_segment", LongType(), True),
     StructField("_start", LongType(), True)])
 
 
-def _compose_segment(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One table for a run of consecutive block tables: applying them in block order."""
-    pdf = pdf.sort_values("_block")
+def _ranges_of(pdf: pd.DataFrame) -> list[Ranges]:
+    return [(np.asarray(a, np.int64), np.asarray(b, np.int64)) for a, b in zip(pdf["_from"], pdf["_add"])]
+
+
+def _chain_segment(pdf: pd.DataFrame) -> pd.DataFrame:
+    """What a run of consecutive blocks does to any stock before it."""
     total = None
-    for end in pdf["_end"]:
-        end = np.asarray(end, dtype=np.int64)
-        total = end if total is None else end[total]
+    for ranges in _ranges_of(pdf.sort_values("_block")):
+        total = ranges if total is None else _chain(total, ranges)
     return pd.DataFrame({PID: [int(pdf[PID].iat[0])], "_segment": [int(pdf["_segment"].iat[0])],
-                         "_end": [total]})
+                         "_from": [total[0]], "_add": [total[1]]})
+
+
+def _starts(stock: int, parts: list[Ranges]) -> list[int]:
+    """The stock before each part when they follow each other."""
+    out = []
+    for starts, amounts in parts:
+        out.append(stock)
+        stock += int(amounts[np.searchsorted(starts, stock, "right") - 1])
+    return out
 
 
 def _segment_starts(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Starting stock of each segment of one product, composing segment tables in order."""
+    """Starting stock of each segment of one product."""
     pdf = pdf.sort_values("_segment")
-    stock = int(pdf["_s0"].iat[0])
-    starts = []
-    for end in pdf["_end"]:
-        starts.append(stock)
-        stock = int(end[stock])
-    out = pdf[[PID, "_segment"]].copy()
-    out["_start"] = starts
-    return out
+    return pdf[[PID, "_segment"]].assign(_start=_starts(int(pdf["_s0"].iat[0]), _ranges_of(pdf)))
 
 
 def _block_starts(pdf: pd.DataFrame) -> pd.DataFrame:
     """Starting stock of each block of one segment, from the segment's starting stock."""
     pdf = pdf.sort_values("_block")
-    stock = int(pdf["_segment_start"].iat[0])
-    starts = []
-    for end in pdf["_end"]:
-        starts.append(stock)
-        stock = int(end[stock])
-    out = pdf[[PID, "_block"]].copy()
-    out["_start"] = starts
-    return out
+    return pdf[[PID, "_block"]].assign(_start=_starts(int(pdf["_segment_start"].iat[0]), _ranges_of(pdf)))
 
 
 def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -329,15 +361,15 @@ def _general(rows: DataFrame, stats: DataFrame, multi_block: bool) -> DataFrame:
         multi = rows.filter(F.col("_nblocks") > 1)
         segment = F.floor(F.col("_block") / F.lit(SEGMENT_BLOCKS)).cast("long")
         # One row per block, read twice below: computed once and checkpointed.
-        tables = (multi.select(PID, "_block", "seq", "q", "t", "r", "_domain")
-                  .groupBy(PID, "_block").applyInPandas(_transfer_table, _TRANSFER_SCHEMA)
+        ranges = (multi.select(PID, "_block", "seq", "q", "s0", "t", "r", "_domain")
+                  .groupBy(PID, "_block").applyInPandas(_transfer_ranges, _TRANSFER_SCHEMA)
                   .withColumn("_segment", segment)).checkpoint()
-        segments = tables.groupBy(PID, "_segment").applyInPandas(_compose_segment, _SEGMENT_SCHEMA)
+        segments = ranges.groupBy(PID, "_segment").applyInPandas(_chain_segment, _SEGMENT_SCHEMA)
         opening = stats.filter(F.col("_nblocks") > 1).groupBy(PID).agg(F.first("_s0").alias("_s0"))
         segment_starts = (segments.join(opening, PID).groupBy(PID)
                           .applyInPandas(_segment_starts, _SEGMENT_START_SCHEMA)
                           .withColumnRenamed("_start", "_segment_start"))
-        starts = (tables.join(segment_starts, [PID, "_segment"])
+        starts = (ranges.join(segment_starts, [PID, "_segment"])
                   .groupBy(PID, "_segment").applyInPandas(_block_starts, _START_SCHEMA))
         with_start = (rows.join(starts, [PID, "_block"], "left")
                       .withColumn("_start", F.coalesce(F.col("_start"), F.col("s0"))))

@@ -1,10 +1,15 @@
 """The stock ledger equals a plain sequential run of the rule, whatever the block size."""
 
+import random
+
 import duckdb
+import pandas as pd
 import pytest
 
+from cartwise.operators import ledger
 from cartwise.operators.ledger import DEFAULT_POLICY, STARVED_POLICY, TIGHT_POLICY, StockPolicy
 from cartwise.plans import inventory
+from cartwise.schemas import PRODUCT_MASTER
 from cartwise.sources.tables import read_table
 
 
@@ -70,7 +75,39 @@ def test_reconciliation_balances(spark, data_root):
 
 
 def test_ledger_composes_many_segments(spark, data_root, monkeypatch):
-    from cartwise.operators import ledger
     monkeypatch.setattr(ledger, "SEGMENT_BLOCKS", 4)
     got, want = _ledger_case(spark, f"{data_root}/sf0.01", STARVED_POLICY, 2000)
     assert got == want
+
+
+def sequential(orders, m, policy):
+    stock, out = round(m * policy.opening), []
+    for q in orders:
+        before, accepted = stock, stock >= q
+        if accepted:
+            stock -= q
+        restocked = accepted and stock < m * policy.threshold
+        stock += round(m * policy.refill) if restocked else 0
+        out.append((accepted, before, stock, restocked))
+    return out
+
+
+@pytest.mark.parametrize("policy", [DEFAULT_POLICY, TIGHT_POLICY, WIDE_POLICY, StockPolicy(opening=1, threshold=2.5, refill=3)],
+                         ids=["default", "tight", "wide", "low opening"])
+@pytest.mark.parametrize("m", [3, 300])
+def test_oversized_orders_and_returns(spark, policy, m):
+    # Made-up orders of one product, with some far over the stock and large returns.
+    rng = random.Random(m)
+    orders = [rng.randint(0, m) for _ in range(600)]
+    for k in range(7, 600, 41):
+        orders[k] = rng.choice([101 * m, 1100 * m, 5000 * m, -70 * m, -300_000, 2 * m])
+    log = spark.createDataFrame([(k, "c", "s", "p", q) for k, q in enumerate(orders)], "seq long, category string, sub_category string, product string, quantity long")
+    catalog = spark.createDataFrame([("c", "s", "p", m, 1.0, 0, 1.0)], PRODUCT_MASTER)
+    got = inventory.stock_ledger(log, catalog, policy, block_size=50).orderBy("seq").collect()
+    assert [tuple(r)[1:] for r in got] == sequential(orders, m, policy)
+
+
+def test_ranges_do_not_grow_with_the_stock():
+    rows = pd.DataFrame({ledger.PID: 1, "_block": 0, "seq": range(4000), "q": 5, "s0": 10 ** 8, "t": 1e8, "r": 10 ** 9, "_domain": 3 * 10 ** 9})
+    rows.loc[1000, "q"] = 2 * 10 ** 8
+    assert len(ledger._transfer_ranges(rows)["_from"][0]) < 10
