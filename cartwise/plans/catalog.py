@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -49,12 +50,21 @@ def prepare_catalog(sales_rows: DataFrame, stock_factor: int = STOCK_FACTOR,
     """One catalogue row per product key with all parts present.
 
     price is the unweighted mean of per-row unit prices, not total sales over
-    total quantity. One grouped aggregate with a partial step.
+    total quantity.
+    """
+    return catalog_pricing(mean_prices(sales_rows), stock_factor, cost_ratio)
+
+
+def mean_prices(sales_rows: DataFrame) -> DataFrame:
+    """Largest quantity and mean unit price per product: one grouped aggregate with a partial step.
+
+    Unit prices are summed as decimals, so the mean is the same however the rows
+    are spread and in whatever order they come.
     """
     sales = derive_unit_price(drop_null_keys(select_sales_columns(sales_rows), PRODUCT_KEY))
-    products = sales.groupBy(*PRODUCT_KEY).agg(
-        F.max("quantity").alias("max_order_quantity"), F.avg("unit_price").alias("mean_price"))
-    return catalog_pricing(products, stock_factor, cost_ratio)
+    exact = F.col("unit_price").try_cast("decimal(28, 12)")
+    return sales.groupBy(*PRODUCT_KEY).agg(
+        F.max("quantity").alias("max_order_quantity"), (F.sum(exact).cast("double") / F.nullif(F.count(exact), F.lit(0))).alias("mean_price"))
 
 
 def ship_mode_tariff(sales_rows: DataFrame, prices: Sequence[int] = tuple(SHIP_MODE_PRICES)) -> DataFrame:
@@ -120,15 +130,19 @@ def sales_rows_rejects(sales_rows: DataFrame) -> DataFrame:
 
 
 def write_catalog_files(spark: SparkSession, sales_rows: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the catalogue and both tariffs as CSV with a header row; returns their paths."""
-    paths = {
-        "catalog": f"{out_dir}/catalog",
-        "ship_modes": f"{out_dir}/ship_modes",
-        "ship_types": f"{out_dir}/ship_types",
-    }
+    """Write the catalogue and both tariffs as CSV with a header row; returns the paths of what was written.
+
+    A ship-mode tariff that fails, as when modes and prices differ in number, is
+    logged and left out; the catalogue does not depend on it.
+    """
+    paths = {name: f"{out_dir}/{name}" for name in ("catalog", "ship_types", "ship_modes")}
     write_snapshot_csv(prepare_catalog(sales_rows), paths["catalog"])
-    write_snapshot_csv(ship_mode_tariff(sales_rows), paths["ship_modes"])
     write_snapshot_csv(ship_type_tariff(spark), paths["ship_types"])
+    try:
+        write_snapshot_csv(ship_mode_tariff(sales_rows), paths["ship_modes"])
+    except Exception:
+        logging.getLogger(__name__).exception("the ship-mode tariff was not written")
+        del paths["ship_modes"]
     return paths
 
 
