@@ -294,8 +294,9 @@ def topics_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain both topics into empty logs and publish the dashboard from them; the state of each report."""
     work = fresh_work_dir(spark, "consumer")
     messages = table_stream(spark, data_dir, "topic_messages", max_files_per_trigger=None)
-    run_until_drained(consumer.start_consumer(messages, f"{work}/out", f"{work}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{work}/out/status")
+    run_until_drained(consumer.start_ingestion(messages, f"{work}/out", f"{work}/checkpoint", available_now=True))
+    consumer.refresh_from_logs(spark, f"{work}/out")
+    return consumer.refresh_status(spark, f"{work}/out")
 
 
 def restock_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,17 @@ materialised inputs instead of rescanning the logs sixteen times, and a lost
 executor only costs recomputing a small table.
 
 Each report is written under its own name, as Parquet and as CSV with a header
-row, replacing its previous snapshot whole. A failing report is recorded as
-'failed' in the manifest and does not stop the others.
+row. Every refresh writes a new version; a marker makes it the current one when
+all of its files are there, so a failure at any point leaves the previous snapshot
+readable. A failing report is recorded as 'failed' and does not stop the others.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
@@ -26,6 +27,7 @@ from cartwise.plans import reports as r
 from cartwise.plans import warehouse as w
 from cartwise.schemas import CLIENT_KEY, PRODUCT_KEY
 from cartwise.sources.csv_files import write_snapshot_csv
+from cartwise.sources.versions import Versions
 
 ORDER_REPORTS = [
     "sales_by_product", "orders_over_time", "orders_by_hour", "sales_heatmap", "revenue_by_day",
@@ -36,7 +38,7 @@ ORDER_REPORTS = [
 WAREHOUSE_REPORTS = ["warehouse_summary", "current_stock"]
 ALL_REPORTS = ORDER_REPORTS + WAREHOUSE_REPORTS
 
-MANIFEST_SCHEMA = "report STRING, row_count BIGINT, status STRING"
+REFRESHES_SCHEMA = "refreshed_at TIMESTAMP, report STRING, row_count BIGINT, status STRING"
 
 
 # Measures the fourteen order reports read; the base aggregate computes only these.
@@ -93,28 +95,61 @@ KEY_ORDER = {
 
 
 def order_by_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Key order inside each output file: a local sort, no shuffle.
+    """Rows in key order over all output files: those of a large report, read in name order, are sorted too.
 
-    Small reports come out of adaptive execution as one partition, so their
-    single file is in full key order.
+    Rows are dealt into ranges of keys, so no task holds a whole report.
     """
-    return df.sortWithinPartitions(*keys) if keys else df
+    return df.orderBy(*keys) if keys else df
 
 
 def publish_report(df: DataFrame, out_dir: str, name: str) -> int:
-    """Replace report ``name`` under ``out_dir`` (Parquet and CSV); returns its row count.
+    """Publish a new version of report ``name`` under ``out_dir`` (Parquet and CSV); returns its row count.
 
-    The report is first computed into a folder of its own, so a failure leaves
-    the previous snapshot as it was. Both published copies are written from
-    there and hold the same rows.
+    Both copies hold the same rows. The version counts once both are written;
+    until then, and after a failure, :func:`published_report` gives the one before.
     """
-    spark = df.sparkSession
-    path, staged = f"{out_dir}/{name}", f"{out_dir}/_staged/{name}-{uuid.uuid4().hex}"
-    written = Observation(f"publish_{name}")
-    df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(staged)
-    order_by_keys(spark.read.schema(df.schema).parquet(staged), KEY_ORDER.get(name, [])).write.mode("overwrite").parquet(path)
-    write_snapshot_csv(spark.read.parquet(path), f"{out_dir}/csv/{name}")
-    return int(written.get["rows"])
+    versions = Versions(df.sparkSession, f"{out_dir}/{name}")
+    previous = versions.latest()
+    version = (previous or 0) + 1
+    folder, written = versions.folder(version), Observation(f"publish_{name}")
+    ordered = order_by_keys(df, KEY_ORDER.get(name, []))
+    ordered.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{folder}/parquet")
+    write_snapshot_csv(df.sparkSession.read.schema(df.schema).parquet(f"{folder}/parquet"), f"{folder}/csv")
+    rows = int(written.get["rows"])
+    versions.commit(version, {"rows": rows, "schema": df.schema.jsonValue()})
+    # The version before stays for those who are still reading it.
+    versions.remove_unused({version, previous})
+    return rows
+
+
+def published_path(spark: SparkSession, out_dir: str, name: str, kind: str = "parquet") -> str:
+    """The folder that holds the current snapshot of a report as ``parquet`` or ``csv``."""
+    version = Versions(spark, f"{out_dir}/{name}").latest()
+    if version is None:
+        raise FileNotFoundError(f"report {name} was never published under {out_dir}")
+    return f"{out_dir}/{name}/version={version}/{kind}"
+
+
+def published_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The current snapshot of a report."""
+    return spark.read.parquet(published_path(spark, out_dir, name))
+
+
+def record_refresh(spark: SparkSession, results: list[tuple[str, int | None, str]], out_dir: str) -> None:
+    """Add the outcome ``(report, row_count, status)`` of one refresh to the list of refreshes."""
+    now = datetime.now(timezone.utc)
+    spark.createDataFrame([(now, *r) for r in results], REFRESHES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out_dir}/_refreshes")
+
+
+def refreshes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Time, report, row count and status of every refresh so far."""
+    return spark.read.schema(REFRESHES_SCHEMA).parquet(f"{out_dir}/_refreshes")
+
+
+def manifest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Row count and status of each report's latest refresh."""
+    latest = F.max_by(F.struct("row_count", "status"), "refreshed_at")
+    return refreshes(spark, out_dir).groupBy("report").agg(latest.alias("latest")).select("report", "latest.*")
 
 
 def publish_dashboard(spark: SparkSession, builders: dict[str, Callable[[], DataFrame]], out_dir: str,
@@ -133,10 +168,8 @@ def publish_dashboard(spark: SparkSession, builders: dict[str, Callable[[], Data
             return name, None, "failed"
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, builders.items()))
-    manifest = spark.createDataFrame(results, MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/_manifest")
-    return spark.read.parquet(f"{out_dir}/_manifest")
+        record_refresh(spark, list(pool.map(run, builders.items())), out_dir)
+    return manifest(spark, out_dir)
 
 
 def materialise(df: DataFrame, path: str) -> DataFrame:
@@ -145,14 +178,21 @@ def materialise(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def dashboard_refresh(spark: SparkSession, order_log: DataFrame, warehouse_log: DataFrame,
-                      out_dir: str) -> DataFrame:
-    """Recompute all sixteen reports from the full logs and publish them under ``out_dir``."""
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        base_job = pool.submit(materialise, base_aggregates(order_facts(order_log), DASHBOARD_MEASURES),
-                               f"{out_dir}/_base/orders")
-        restock_job = pool.submit(materialise, w.restock_measures(warehouse_log), f"{out_dir}/_base/restocks")
-        base, restocks = base_job.result(), restock_job.result()
-    builders = {**order_report_builders(spark, base), **warehouse_report_builders(restocks)}
-    return publish_dashboard(spark, builders, out_dir)
+def dashboard_refresh(spark: SparkSession, order_log: DataFrame, warehouse_log: DataFrame, out_dir: str,
+                      change: Callable[[dict], dict] = lambda builders: builders) -> DataFrame:
+    """Recompute all sixteen reports from the full logs and publish them under ``out_dir``.
 
+    ``change`` may replace or add reports before they are built. If the logs
+    cannot be aggregated, all reports are recorded as failed and the error is raised.
+    """
+    try:
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            base_job = pool.submit(materialise, base_aggregates(order_facts(order_log), DASHBOARD_MEASURES),
+                                   f"{out_dir}/_base/orders")
+            restock_job = pool.submit(materialise, w.restock_measures(warehouse_log), f"{out_dir}/_base/restocks")
+            base, restocks = base_job.result(), restock_job.result()
+    except Exception:
+        record_refresh(spark, [(report, None, "failed") for report in ALL_REPORTS], out_dir)
+        raise
+    builders = {**order_report_builders(spark, base), **warehouse_report_builders(restocks)}
+    return publish_dashboard(spark, change(builders), out_dir)

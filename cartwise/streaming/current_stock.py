@@ -1,8 +1,8 @@
 """Restock total, latest price, current level and low-stock flag per product, from the restock stream.
 
-One streaming aggregate (complete mode) holds the restock measures; each
-refresh publishes both warehouse reports from that same state, replacing the
-previous snapshots.
+The restock measures of every product are kept in one state; each refresh
+publishes both warehouse reports and a combined one from it, replacing the
+previous snapshots. Restocks that are delivered again count once.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwise.plans import warehouse as w
-from cartwise.plans.dashboard import materialise, publish_dashboard, warehouse_report_builders
-from cartwise.schemas import PRODUCT_KEY
+from cartwise.plans.dashboard import publish_dashboard, published_report, warehouse_report_builders
+from cartwise.schemas import PRODUCT_KEY, WAREHOUSE_LOG
 from cartwise.streaming.sources import DEFAULT_REFRESH, with_trigger
+from cartwise.streaming.state import StreamedMeasures
 
 
 def stock_status(measures: DataFrame, limit: int = w.LOW_STOCK_LIMIT) -> DataFrame:
@@ -26,19 +27,22 @@ def stock_status(measures: DataFrame, limit: int = w.LOW_STOCK_LIMIT) -> DataFra
 def start_current_stock(restock_stream: DataFrame, out_dir: str, checkpoint: str,
                         refresh: str | None = DEFAULT_REFRESH, available_now: bool = False,
                         limit: int = w.LOW_STOCK_LIMIT) -> StreamingQuery:
-    """Start the query; each batch republishes warehouse_summary, current_stock and stock_status."""
-    def publish(measures: DataFrame, batch_id: int) -> None:
-        spark = measures.sparkSession
-        state = materialise(measures, f"{out_dir}/_base/restocks")
-        builders = warehouse_report_builders(state)
-        builders["stock_status"] = lambda: stock_status(state, limit)
+    """Start the query; each batch that brings new restocks republishes warehouse_summary, current_stock and stock_status."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        state = StreamedMeasures(spark, f"{out_dir}/_state", PRODUCT_KEY, w.restock_measures, w.merge_restock_measures)
+        if not state.add(batch, batch_id) and batch_id:
+            return
+        measures = state.groups.current()
+        if measures is None:
+            measures = w.restock_measures(spark.createDataFrame([], WAREHOUSE_LOG))
+        builders = warehouse_report_builders(measures)
+        builders["stock_status"] = lambda: stock_status(measures, limit)
         publish_dashboard(spark, builders, out_dir)
 
-    writer = (w.restock_measures(restock_stream).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(publish))
+    writer = restock_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     return with_trigger(writer, refresh, available_now).start()
 
 
 def current_stock_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/stock_status")
-
+    return published_report(spark, out_dir, "stock_status")

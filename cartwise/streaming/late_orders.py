@@ -1,9 +1,8 @@
 """Order count and revenue per event date and hour, revised as late orders arrive.
 
-There is no watermark: a bucket never closes, so an order counts however late
-it is. The aggregate runs in update mode; each micro-batch's revised buckets
-are appended to a change table under the batch id, and the current value of a
-bucket is its latest revision.
+There is no watermark: a bucket never closes, so an order counts however late it
+is. Orders that are delivered again count once. Each micro-batch's revised buckets
+are also appended to a change table under the batch id.
 """
 
 from __future__ import annotations
@@ -14,32 +13,39 @@ from pyspark.sql.streaming import StreamingQuery
 from cartwise.functions.money import cents_to_amount
 from cartwise.operators.measures import order_facts
 from cartwise.streaming.sources import DEFAULT_REFRESH, with_trigger, write_batch_partition
+from cartwise.streaming.state import StreamedMeasures
 
 BUCKET = ["date", "hour"]
 
 
-def late_order_buckets(order_stream: DataFrame) -> DataFrame:
-    facts = order_facts(order_stream).filter(F.col("date").isNotNull())
+def late_order_buckets(orders: DataFrame) -> DataFrame:
+    facts = order_facts(orders).filter(F.col("date").isNotNull())
     return facts.groupBy("date", F.col("hour").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("order_count"),
         F.coalesce(F.sum("revenue_cents"), F.lit(0)).alias("revenue_cents"))
 
 
+def _state(spark: SparkSession, out_dir: str) -> StreamedMeasures:
+    return StreamedMeasures(spark, f"{out_dir}/_state", BUCKET, late_order_buckets,
+                            lambda rows: rows.groupBy(*BUCKET).agg(*[F.sum(c).alias(c) for c in ("order_count", "revenue_cents")]))
+
+
 def start_late_orders(order_stream: DataFrame, out_dir: str, checkpoint: str,
                       refresh: str | None = DEFAULT_REFRESH, available_now: bool = False) -> StreamingQuery:
     """Start the bucket query; revisions go to ``out_dir/changes``."""
     def save(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, f"{out_dir}/changes", batch_id)
+        state = _state(batch.sparkSession, out_dir)
+        if state.add(batch, batch_id):
+            revised = late_order_buckets(batch).select(*BUCKET)
+            write_batch_partition(state.groups.current().join(revised, BUCKET, "left_semi"), f"{out_dir}/changes", batch_id)
 
-    writer = (late_order_buckets(order_stream).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(save))
+    writer = order_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(save)
     return with_trigger(writer, refresh, available_now).start()
 
 
 def late_orders_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current value of every bucket: its latest revision."""
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    latest = changes.groupBy(*BUCKET).agg(
-        F.max_by("order_count", "batch_id").alias("order_count"),
-        F.max_by("revenue_cents", "batch_id").alias("revenue_cents"))
-    return latest.select("date", "hour", "order_count", cents_to_amount("revenue_cents").alias("revenue"))
+    """Current value of every bucket."""
+    current = _state(spark, out_dir).groups.current()
+    if current is None:
+        current = spark.createDataFrame([], "date DATE, hour INT, order_count BIGINT, revenue_cents BIGINT")
+    return current.select("date", "hour", "order_count", cents_to_amount("revenue_cents").alias("revenue"))

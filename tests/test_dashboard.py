@@ -1,7 +1,7 @@
 """The dashboard publishes exactly the rows of each report's own query."""
 
 from cartwise import jobs
-from cartwise.plans.dashboard import ALL_REPORTS
+from cartwise.plans.dashboard import ALL_REPORTS, published_path, published_report
 from tests.oracle import rows_equal
 
 
@@ -12,7 +12,7 @@ def test_dashboard_publishes_every_report(spark, data_root, scratch):
     assert sorted(manifest) == sorted(ALL_REPORTS)
     for name in ALL_REPORTS:
         assert manifest[name].status == "ok", name
-        published = [tuple(r) for r in spark.read.parquet(f"{out}/{name}").collect()]
+        published = [tuple(r) for r in published_report(spark, out, name).collect()]
         direct = [tuple(r) for r in getattr(jobs, name)(spark, d).collect()]
         ok, why = rows_equal(published, direct)
         assert ok, (name, why)
@@ -24,5 +24,5 @@ def test_refresh_replaces_snapshots_whole(spark, data_root, scratch):
     jobs.dashboard_refresh(spark, f"{data_root}/sf0.01", out)
     manifest = {r.report: r.row_count for r in jobs.dashboard_refresh(spark, f"{data_root}/sf0.001", out).collect()}
     for name, n in manifest.items():
-        assert spark.read.parquet(f"{out}/{name}").count() == n
-        assert spark.read.option("header", "true").csv(f"{out}/csv/{name}").count() == n
+        assert published_report(spark, out, name).count() == n
+        assert spark.read.option("header", "true").csv(published_path(spark, out, name, "csv")).count() == n

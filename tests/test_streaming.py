@@ -4,6 +4,7 @@ from pyspark.sql import Window, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cartwise import jobs
+from cartwise.plans.dashboard import published_report
 from cartwise.schemas import ORDER_LOG, TOPIC_MESSAGES, WAREHOUSE_LOG
 from cartwise.sources.tables import read_table
 from cartwise.streaming import consumer, current_stock, dashboard, ingest, late_orders, stock_ledger
@@ -33,6 +34,7 @@ def test_late_orders_across_restart(spark, data_root, scratch):
     land(spark, orders, src, 4, 0, 2)
     run_until_drained(late_orders.start_late_orders(stream_of(spark, src, ORDER_LOG), out, ck, available_now=True))
     land(spark, orders, src, 4, 2, 4)
+    land(spark, orders, src, 4, 1, 3)  # stored orders again, in new files
     run_until_drained(late_orders.start_late_orders(stream_of(spark, src, ORDER_LOG), out, ck, available_now=True))
     got = _rows(late_orders.late_orders_snapshot(spark, out))
     m = jobs.reports.measured(orders, "sales_heatmap")
@@ -47,10 +49,11 @@ def test_current_stock_stream(spark, data_root, scratch):
     log = read_table(spark, d, "warehouse_log")
     src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
     land(spark, log, src, 3)
+    land(spark, log, src, 3, 0, 2)  # stored restocks again, in new files
     run_until_drained(current_stock.start_current_stock(stream_of(spark, src, WAREHOUSE_LOG), out, ck,
                                                         available_now=True))
     for name in ["warehouse_summary", "current_stock"]:
-        ok, why = rows_equal(_rows(spark.read.parquet(f"{out}/{name}")), _rows(getattr(jobs, name)(spark, d)))
+        ok, why = rows_equal(_rows(published_report(spark, out, name)), _rows(getattr(jobs, name)(spark, d)))
         assert ok, (name, why)
     assert current_stock.current_stock_snapshot(spark, out).count() == jobs.current_stock(spark, d).count()
 
@@ -62,14 +65,14 @@ def test_stream_dashboard_equals_batch(spark, data_root, scratch):
     land(spark, orders, src, 3, 0, 1)
     run_until_drained(dashboard.start_stream_dashboard(stream_of(spark, src, ORDER_LOG), out, ck,
                                                        available_now=True))
-    land(spark, orders, src, 3, 1, 3)
+    land(spark, orders, src, 3, 0, 3)  # with the first part again, in a new file
     run_until_drained(dashboard.start_stream_dashboard(stream_of(spark, src, ORDER_LOG), out, ck,
                                                        available_now=True))
     manifest = {r.report: r for r in dashboard.manifest(spark, out).collect()}
     assert len(manifest) == 14
     for name, row in manifest.items():
         assert row.status == "ok"
-        ok, why = rows_equal(_rows(spark.read.parquet(f"{out}/{name}")), _rows(getattr(jobs, name)(spark, d)))
+        ok, why = rows_equal(_rows(published_report(spark, out, name)), _rows(getattr(jobs, name)(spark, d)))
         assert ok, (name, why)
     again = {r.report: r.row_count for r in dashboard.refresh_dashboard(spark, out).collect()}
     assert again == {k: v.row_count for k, v in manifest.items()}
@@ -179,12 +182,13 @@ def test_consumer_publishes_what_the_topics_held(spark, data_root, scratch):
     messages = read_table(spark, f"{data_root}/odd", "topic_messages")
     messages.write.parquet(f"{scratch}/topic")
     out = f"{scratch}/out"
-    run_until_drained(consumer.start_consumer(file_stream(spark, f"{scratch}/topic", TOPIC_MESSAGES), out, f"{scratch}/ck",
-                                              available_now=True))
+    run_until_drained(consumer.start_ingestion(file_stream(spark, f"{scratch}/topic", TOPIC_MESSAGES), out, f"{scratch}/ck",
+                                               available_now=True))
+    consumer.refresh_from_logs(spark, out)
     orders = jobs.ingestion.order_ingestion(messages).withColumn("seq", jobs.ingestion.arrival_seq())
-    status = {r.report: r for r in spark.read.parquet(f"{out}/status").collect()}
+    status = {r.report: r for r in consumer.refresh_status(spark, out).collect()}
     assert len(status) == 16 and {r.status for r in status.values()} == {"ok"}
     assert status["client_stats"].source_rows == orders.count()
     assert status["current_stock"].source_rows == jobs.ingestion.restock_ingestion(messages).count()
-    ok, why = rows_equal(_rows(spark.read.parquet(f"{out}/dashboard/client_stats")), _rows(jobs.reports.client_stats(orders)))
+    ok, why = rows_equal(_rows(published_report(spark, f"{out}/dashboard", "client_stats")), _rows(jobs.reports.client_stats(orders)))
     assert ok, why
