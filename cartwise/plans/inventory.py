@@ -52,13 +52,18 @@ def warehouse_log_of(events: DataFrame) -> DataFrame:
 
 def priced_order_messages(order_log: DataFrame, contacts: DataFrame, catalog: DataFrame, ship_tariffs: DataFrame,
                           policy: StockPolicy = DEFAULT_POLICY, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """The full message of every order that stock allows: catalogue prices, stock left, contact and delivery fees.
-
-    Orders, ledger and contacts meet on ``seq``. An order without a contact or
-    without a matching fee keeps nulls there.
-    """
+    """The full message of every order that stock allows; see :func:`priced_orders`."""
     ledger, _ = stock_ledger_rows(order_log, catalog, policy, block_size)
     accepted = ledger.filter("accepted").select("seq", F.col("stock_after").alias("warehouse_quantity"))
+    return priced_orders(order_log, accepted, contacts, catalog, ship_tariffs)
+
+
+def priced_orders(order_log: DataFrame, accepted: DataFrame, contacts: DataFrame, catalog: DataFrame, ship_tariffs: DataFrame) -> DataFrame:
+    """The message fields of the ``accepted(seq, warehouse_quantity)`` orders: catalogue prices, stock left, contact and delivery fees.
+
+    Orders, accepted ones and contacts meet on ``seq``. An order without a contact
+    or without a matching fee keeps nulls there.
+    """
     prices = catalog.dropDuplicates(PRODUCT_KEY).select(*PRODUCT_KEY, F.col("price").alias("unit_price"), "production_price")
     fees = ship_tariffs.dropDuplicates(["kind", "name"])
     orders = order_log.drop("unit_price", "production_price").withColumnRenamed("order_datetime", "date_of_order")

@@ -61,18 +61,15 @@ class GroupState:
             dealt.unpersist()
 
 
-class StreamedMeasures:
-    """Measures by group over all distinct rows of a stream whose rows carry a unique ``seq``."""
+class SeenRows:
+    """Which ``seq`` values a stream has brought so far, as bitmaps under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], measure: Callable[[DataFrame], DataFrame],
-                 merge: Callable[[DataFrame], DataFrame]):
-        self.measure = measure
-        self.groups = GroupState(spark, f"{path}/groups", keys, merge)
-        self.seen = GroupState(spark, f"{path}/seen", ["seq_range"], lambda rows: rows.groupBy("seq_range").agg(F.bitmap_or_agg("bits").alias("bits")))
+    def __init__(self, spark: SparkSession, path: str):
+        self.state = GroupState(spark, path, ["seq_range"], lambda rows: rows.groupBy("seq_range").agg(F.bitmap_or_agg("bits").alias("bits")))
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows whose seq no earlier batch had, one of each."""
-        rows, seen = batch.dropDuplicates(["seq"]), self.seen.current(batch_id)
+        rows, seen = batch.dropDuplicates(["seq"]), self.state.current(batch_id)
         if seen is None:
             return rows
         at = F.bitmap_bit_position("seq")
@@ -81,13 +78,25 @@ class StreamedMeasures:
         return (rows.join(seen, F.bitmap_bucket_number("seq") == F.col("seq_range"), "left")
                 .filter(F.col("bits").isNull() | ~known).select(*batch.columns))
 
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        self.state.add(rows.groupBy(F.bitmap_bucket_number("seq").alias("seq_range")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("bits")), batch_id)
+
+
+class StreamedMeasures:
+    """Measures by group over all distinct rows of a stream whose rows carry a unique ``seq``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], measure: Callable[[DataFrame], DataFrame],
+                 merge: Callable[[DataFrame], DataFrame]):
+        self.measure, self.seen = measure, SeenRows(spark, f"{path}/seen")
+        self.groups = GroupState(spark, f"{path}/groups", keys, merge)
+
     def add(self, batch: DataFrame, batch_id: int) -> bool:
         """Count in the new rows of ``batch``; whether any group changed."""
-        fresh = self.unseen(batch, batch_id).persist()
+        fresh = self.seen.unseen(batch, batch_id).persist()
         try:
             changed = self.groups.add(self.measure(fresh), batch_id)
-            self.seen.add(fresh.groupBy(F.bitmap_bucket_number("seq").alias("seq_range")).agg(
-                F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("bits")), batch_id)
+            self.seen.add(fresh, batch_id)
             return changed
         finally:
             fresh.unpersist()

@@ -16,6 +16,9 @@ restock message per restocking order to the restock topic.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,22 +56,15 @@ def restock_messages(ledger: DataFrame, products: DataFrame) -> DataFrame:
                          encode_event(fields).alias("value"))
 
 
-def ledger_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir: str,
-                 restock_target: str | dict[str, str], policy: StockPolicy = DEFAULT_POLICY,
-                 block_size: int = DEFAULT_BLOCK_SIZE) -> None:
-    """Apply the rule to one micro-batch of orders, continuing from the saved state."""
-    spark = batch.sparkSession
-    state_path = f"{out_dir}/_state"
-    previous = latest_state(spark, state_path, batch_id)
+@contextmanager
+def applied_orders(batch: DataFrame, batch_id: int, products: DataFrame, state_path: str, policy: StockPolicy = DEFAULT_POLICY,
+                   block_size: int = DEFAULT_BLOCK_SIZE) -> Iterator[DataFrame]:
+    """The ledger rows of one micro-batch, continuing from the saved state; the new state is saved after their use."""
+    previous = latest_state(batch.sparkSession, state_path, batch_id)
     rows = processed_orders(batch.dropDuplicates(["seq"]), products, policy, block_size, carried=previous)
     ledger = run_ledger(rows).persist()
     try:
-        write_batch_partition(ledger.select(PID, *LEDGER_COLUMNS), f"{out_dir}/ledger", batch_id)
-        messages = restock_messages(ledger, products)
-        if isinstance(restock_target, str):
-            write_batch_partition(messages, restock_target, batch_id)
-        else:
-            publish_to_topic(messages, restock_target)
+        yield ledger
         latest = ledger.groupBy(PID).agg(F.max_by("stock_after", "seq").alias("stock"),
                                          F.max("seq").alias("last_seq"))
         state = latest
@@ -79,6 +75,19 @@ def ledger_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir:
         ledger.unpersist()
 
 
+def ledger_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir: str,
+                 restock_target: str | dict[str, str], policy: StockPolicy = DEFAULT_POLICY,
+                 block_size: int = DEFAULT_BLOCK_SIZE) -> None:
+    """Apply the rule to one micro-batch of orders and publish its restocks."""
+    with applied_orders(batch, batch_id, products, f"{out_dir}/_state", policy, block_size) as ledger:
+        write_batch_partition(ledger.select(PID, *LEDGER_COLUMNS), f"{out_dir}/ledger", batch_id)
+        messages = restock_messages(ledger, products)
+        if isinstance(restock_target, str):
+            write_batch_partition(messages, restock_target, batch_id)
+        else:
+            publish_to_topic(messages, restock_target)
+
+
 def start_stream_stock_ledger(order_stream: DataFrame, catalog: DataFrame, out_dir: str, checkpoint: str,
                               restock_target: str | dict[str, str] | None = None,
                               policy: StockPolicy = DEFAULT_POLICY, refresh: str | None = DEFAULT_REFRESH,

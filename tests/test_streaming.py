@@ -7,7 +7,7 @@ from cartwise import jobs
 from cartwise.plans.dashboard import published_report
 from cartwise.schemas import ORDER_LOG, TOPIC_MESSAGES, WAREHOUSE_LOG
 from cartwise.sources.tables import read_table
-from cartwise.streaming import consumer, current_stock, dashboard, ingest, late_orders, stock_ledger
+from cartwise.streaming import consumer, current_stock, dashboard, ingest, late_orders, producer, stock_ledger
 from cartwise.streaming.sources import file_stream, run_until_drained
 from tests.oracle import rows_equal
 
@@ -178,6 +178,36 @@ def test_last_value_of_a_repeated_field_counts(spark, scratch):
     assert [r.category for r in spark.read.parquet(f"{scratch}/log").collect()] == ["Games"]
 
 
+def test_producer_publishes_each_message_once(spark, data_root, scratch):
+    d = f"{data_root}/odd"
+    orders, catalog, tariffs = (read_table(spark, d, t) for t in ("order_log", "product_master", "ship_tariffs"))
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    for first, last in ((0, 2), (1, 4)):  # the second part comes again after the restart
+        land(spark, orders, src, 4, first, last)
+        run_until_drained(producer.start_producer(stream_of(spark, src, ORDER_LOG), lambda: catalog, read_table(spark, d, "order_contacts"), tariffs,
+                                                  out, f"{scratch}/ck", available_now=True))
+    messages = producer.published_messages(spark, out)
+    for topic, want in ((producer.ORDERS_TOPIC, jobs.producer_order_messages(spark, d)), (producer.RESTOCKS_TOPIC, jobs.restock_events(spark, d))):
+        ok, why = rows_equal(_rows(messages.filter(F.col("topic") == topic).select(*want.columns)), _rows(want))
+        assert ok, why
+
+
+def test_changed_price_applies_from_the_next_batch(spark, data_root, scratch):
+    d = f"{data_root}/odd"
+    orders, tariffs = read_table(spark, d, "order_log"), read_table(spark, d, "ship_tariffs")
+    catalog = read_table(spark, d, "product_master")
+    dearer, out = catalog.withColumn("price", F.col("price") + 1000), f"{scratch}/out"
+    for prices, first, last in ((catalog, 0, 1), (dearer, 0, 2)):
+        land(spark, orders, f"{scratch}/src", 2, first, last)
+        run_until_drained(producer.start_order_enrichment(stream_of(spark, f"{scratch}/src", ORDER_LOG), lambda: prices, tariffs, out,
+                                                          f"{scratch}/ck", available_now=True))
+    half = orders.withColumn("part", F.ntile(2).over(Window.orderBy("seq")))
+    want = [_rows(jobs.lookups.enrich_orders(half.filter(F.col("part") == k), prices, tariffs)) for k, prices in ((1, catalog), (2, dearer))]
+    got = spark.read.parquet(f"{out}/orders").drop("batch_id")
+    ok, why = rows_equal(_rows(got), want[0] + want[1])
+    assert ok, why
+
+
 def test_consumer_publishes_what_the_topics_held(spark, data_root, scratch):
     messages = read_table(spark, f"{data_root}/odd", "topic_messages")
     messages.write.parquet(f"{scratch}/topic")
