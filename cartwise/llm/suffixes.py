@@ -104,8 +104,11 @@ class SuffixSorter:
             step //= 2
         return np.minimum(shared, self.depth).astype(np.uint8)
 
-    def _sweep(self, falling: bool, given: Queues) -> Queues:
-        """Sort the falling (or the rising) suffixes, from those already ``given`` in the order of the sweep."""
+    def _sweep(self, falling: bool, given: Queues, measured: bool = True) -> Queues:
+        """Sort the falling (or the rising) suffixes, from those already ``given`` in the order of the sweep.
+
+        Common prefixes are only worked out if they are to be ``measured``.
+        """
         queues, s = Queues(self.memory_entries), self.symbols
         filled, least = np.zeros(257, bool), np.zeros(257, np.uint8)
         for symbol in range(257) if falling else range(256, -1, -1):
@@ -116,7 +119,7 @@ class SuffixSorter:
                     suffixes, shared = queues.run(symbol, k)
                 elif k == len(queues.runs[symbol]):
                     suffixes, shared = given.all(symbol)
-                    if before is not None and len(suffixes):
+                    if measured and before is not None and len(suffixes):
                         shared = shared.copy()
                         shared[0] = self.common_prefix(np.array([before], np.int64), suffixes[:1].astype(np.int64))[0]
                 else:
@@ -124,35 +127,39 @@ class SuffixSorter:
                 k += 1
                 if len(suffixes):
                     before = suffixes[-1]
-                    self._pass_on(queues, suffixes, shared, falling, filled, least)
+                    self._pass_on(queues, suffixes, shared, falling, filled, least if measured else None)
         return queues
 
     def _pass_on(self, queues: Queues, suffixes: np.ndarray, shared: np.ndarray, falling: bool,
-                 filled: np.ndarray, least: np.ndarray) -> None:
-        """Queue the suffixes one symbol longer. ``least``: the least value since a queue last got an entry."""
+                 filled: np.ndarray, least: np.ndarray | None) -> None:
+        """Queue the suffixes one symbol longer. ``least``: the least value since a queue last got an entry; None without values."""
         longer = np.maximum(suffixes - 1, 0)
         symbol = self.symbols[longer]
         from_ = np.flatnonzero((suffixes > 0) & (self.falls[longer] == falling) & (symbol > 0))
-        whole = shared.min()
         if not len(from_):
-            np.minimum(least, whole, out=least)
+            if least is not None:
+                np.minimum(least, shared.min(), out=least)
             return
         order = np.argsort(symbol[from_], kind="stable")
         from_ = from_[order]
         target = symbol[from_]
         heads = np.flatnonzero(np.diff(target, prepend=-1))
         tails = np.append(heads[1:], len(from_)) - 1
+        out = longer[from_]
+        if least is None:
+            for a, b in zip(heads.tolist(), (tails + 1).tolist()):
+                queues.append(int(target[a]), out[a:b], shared[:b - a])
+            return
         first = np.append(0, from_[:-1] + 1)
         first[heads] = 0
         value = _range_minimum(shared, first, from_)
         value[heads] = np.minimum(value[heads], least[target[heads]])
         value = np.minimum(value.astype(np.int16) + 1, self.depth).astype(np.uint8)
         value[heads[~filled[target[heads]]]] = 0
-        np.minimum(least, whole, out=least)
+        np.minimum(least, shared.min(), out=least)
         after = np.minimum.accumulate(shared[::-1])[::-1]
         least[target[heads]] = np.append(after, 255)[from_[tails] + 1]
         filled[target[heads]] = True
-        out = longer[from_]
         for a, b in zip(heads.tolist(), (tails + 1).tolist()):
             queues.append(int(target[a]), out[a:b], value[a:b])
 
@@ -176,7 +183,7 @@ class SuffixSorter:
         """Order the seeds: by the stretch up to the next seed, found by a first induction, then by what follows."""
         seeds = self.seeds
         rough = seeds[np.argsort(self.symbols[seeds], kind="stable")]
-        rising = self._sweep(False, self._turned(self._sweep(True, self._as_given(rough, np.zeros(len(rough), np.uint8)))))
+        rising = self._sweep(False, self._turned(self._sweep(True, self._as_given(rough, np.zeros(len(rough), np.uint8)), False)), False)
         is_seed = np.zeros(len(self.symbols), bool)
         is_seed[seeds] = True
         order = np.concatenate([rough[self.symbols[rough] == 0], *(
@@ -186,14 +193,16 @@ class SuffixSorter:
         a, b = order[:-1].astype(np.int64), order[1:].astype(np.int64)
         new = (length[a] != length[b]) | ~self._same(a, b, length[a])
         rank = np.empty(len(seeds), np.int64)
-        rank[np.searchsorted(seeds, order)] = np.append(0, np.cumsum(new))
+        rank[(np.cumsum(is_seed) - 1)[order]] = np.append(0, np.cumsum(new))
         step = 1
         while rank.max() < len(rank) - 1:
             key = rank * (len(rank) + 1) + np.append(rank[step:] + 1, np.zeros(min(step, len(rank)), np.int64))
             by_key = np.argsort(key, kind="stable")
             rank[by_key] = np.append(0, np.cumsum(np.diff(key[by_key]) != 0))
             step *= 2
-        return seeds[np.argsort(rank)]
+        ordered = np.empty_like(seeds)
+        ordered[rank] = seeds
+        return ordered
 
     def repeated_starts(self) -> np.ndarray:
         """For each symbol of the strings laid end to end, whether ``depth`` bytes from there also start elsewhere."""
