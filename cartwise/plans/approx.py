@@ -42,6 +42,10 @@ def approx_order_value_percentiles(order_log: DataFrame, accuracy: int = PERCENT
                                                        for i, p in enumerate(PERCENTILES)])
 
 
+# The largest number of items that Spark's frequent-items sketch can track.
+MOST_TRACKED = 1_000_000
+
+
 def approx_top_products(order_log: DataFrame, share: float = 0.01) -> DataFrame:
     """Product names holding at least ``share`` of all orders, with estimated counts.
 
@@ -49,10 +53,12 @@ def approx_top_products(order_log: DataFrame, share: float = 0.01) -> DataFrame:
     its counting error is at most about 3.5 / tracked * n. Tracking enough
     items to keep that error under a twentieth of the share lets a cut at
     0.95 * share * n keep every name at or above the share and drop every name
-    under 0.9 * share.
+    under 0.9 * share. A share too small for the largest sketch is an error.
     """
     names = order_log.select("product").filter(F.col("product").isNotNull())
-    tracked = int(min(1_000_000, max(10_000, 2 ** math.ceil(math.log2(3.5 / (0.05 * share) + 1)))))
+    tracked = int(max(10_000, 2 ** math.ceil(math.log2(3.5 / (0.05 * share) + 1))))
+    if tracked > MOST_TRACKED:
+        raise ValueError(f"a share of {share} needs {tracked} tracked items, and a sketch holds at most {MOST_TRACKED}")
     k = int(math.ceil(1.0 / (0.9 * share))) + 1
     sketch = names.agg(F.count(F.lit(1)).alias("_n"),
                        F.expr(f"approx_top_k(product, {k}, {tracked})").alias("_top"))

@@ -22,8 +22,11 @@ def checked_messages(messages: DataFrame, topic: str | None = None) -> DataFrame
 
     With ``topic`` the messages are first limited to it; without, both topics
     are checked in the same pass. The payload is parsed once and the JSON
-    type of every field name is projected once, whichever topic uses it.
+    type of every field name is projected once, whichever topic uses it. Of a
+    field name repeated within one object, the last value counts; the session is
+    set so, for every job that reads messages.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     topics = [topic] if topic else list(TOPIC_FIELDS)
     kinds: dict[str, str] = {}
     for t in topics:

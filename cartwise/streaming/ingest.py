@@ -28,8 +28,6 @@ REJECTS = StructType([StructField("seq", LongType()), *TOPIC_MESSAGES.fields[:4]
 def ingest_batch(messages: DataFrame, topic: str, log_path: str, rejects_path: str) -> None:
     """Append the new deliveries of ``topic`` among ``messages`` to the log or the rejects table."""
     spark = messages.sparkSession
-    # Of a field name repeated within one object, the last value counts.
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     decoded = (checked_messages(messages, topic)
                .select("topic", "partition_id", "offset_id", "received_at", "reason", "field", "payload",
                        *decoded_fields(TOPIC_FIELDS[topic]))

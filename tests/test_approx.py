@@ -5,6 +5,7 @@ import math
 import pytest
 
 from cartwise import jobs
+from cartwise.plans import approx
 from tests.oracle import duck
 
 VT = ("CASE WHEN regexp_full_match(order_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') "
@@ -60,3 +61,8 @@ def test_heavy_hitters(spark, data_root, folder):
             assert product not in got
     for product, est in got.items():
         assert abs(est - exact[product]) <= 0.001 * n
+
+
+def test_share_too_small_for_the_sketch_is_an_error(spark):
+    with pytest.raises(ValueError, match="tracked items"):
+        approx.approx_top_products(spark.createDataFrame([("p",)], "product string"), 1e-7)

@@ -53,6 +53,14 @@ def test_text_beside_the_object_is_malformed(spark, payload):
     assert [r.reason for r in ingestion.message_rejects(messages(spark, [(0, 0, 1)], payload)).collect()] == ["malformed"]
 
 
+def test_batch_jobs_take_the_last_of_repeated_fields(spark):
+    # A made-up message that names a field twice, the first time with a wrong type.
+    rows = messages(spark, [(0, 0, 1)], '{"category": 5, ' + RESTOCK[1:])
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    assert ingestion.message_rejects(rows).count() == 0
+    assert [r.category for r in ingestion.restock_ingestion(rows).collect()] == ["c"]
+
+
 def test_order_time_ends_with_its_seconds(spark):
     times = spark.createDataFrame([("2026-03-02T10:00:00",), ("2026-03-02T10:00:00\n",)], "t string")
     assert [r[0] is None for r in times.select(parse_order_time("t")).collect()] == [False, True]
