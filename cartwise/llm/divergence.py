@@ -14,6 +14,7 @@ frequent term nor a large source makes a large task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,11 @@ _FLUSH = 1 << 20        # distinct (source, term) pairs that a task gathers befo
 _NO_TERM = -1           # fills a subtree up to a power of two
 
 
+def reference_sql() -> str:
+    """A plain SQL statement of :func:`source_divergence` over the view ``documents``."""
+    return Path(__file__).with_name("source_divergence.sql").read_text()
+
+
 def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """``lang, term, n, by_source`` for each term in at least ``min_docs`` documents of a language of ``docs(text, lang, source)``.
 

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -60,7 +59,7 @@ def test_terms_end_with_their_text():
 def by_sql(docs):
     con = duckdb.connect()
     con.register("documents", docs) if isinstance(docs, pa.Table) else con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{docs}')")
-    return con.execute((Path(divergence.__file__).parent / "source_divergence.sql").read_text()).fetchall()
+    return con.execute(divergence.reference_sql()).fetchall()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
