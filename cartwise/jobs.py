@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartwise.functions.events import ORDERS_TOPIC, RESTOCKS_TOPIC, encode_event
+from cartwise.operators.ordering import global_position
 from cartwise.plans import approx, catalog, dashboard, files, ingestion, inventory, lookups, reports, trends, warehouse
 from cartwise.schemas import WAREHOUSE_LOG
 from cartwise.session import fresh_work_dir
+from cartwise.sources import workbooks
 from cartwise.sources.tables import read_table
 from cartwise.streaming import consumer, ingest
 from cartwise.streaming.sources import publish_to_topic, run_until_drained, table_stream
@@ -325,6 +327,15 @@ def catalog_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.prepare_catalog(_sales(spark, data_dir))
 
 
+def workbook_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sales rows as workbooks and read back what the catalogue is prepared from, in order."""
+    folder = fresh_work_dir(spark, "workbooks")
+    sales = _sales(spark, data_dir)
+    # At least two workbooks, however few rows there are.
+    workbooks.write_workbooks(sales, folder, sheet_rows=min(workbooks.SHEET_ROWS, max(1, sales.count() // 2)))
+    return global_position(workbooks.scan_workbooks(spark, folder), "seq").select("position", *catalog.SALES_COLUMNS[1:])
+
+
 # --- CSV round trips -----------------------------------------------------------------
 
 def scan_dimension_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -15,9 +15,13 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+# Fields may hold line breaks, so one task reads a whole file; larger exports are split into several.
+ROWS_PER_FILE = 1_000_000
+
+
 def write_snapshot_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``df`` as CSV files with a header row and no index."""
-    (df.write.mode("overwrite").options(**CSV_OPTIONS)
+    """Replace ``path`` with ``df`` as CSV files of bounded size with a header row and no index."""
+    (df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss").csv(path))
 
 

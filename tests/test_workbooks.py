@@ -3,7 +3,7 @@
 import zipfile
 
 from cartwise.plans import catalog
-from cartwise.sources.workbooks import scan_workbooks
+from cartwise.sources.workbooks import scan_workbooks, write_workbooks
 
 CONTENT_TYPES = ('<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/'
                  'content-types"><Default Extension="xml" ContentType="application/xml"/></Types>')
@@ -65,6 +65,17 @@ def test_workbooks_decode_and_prepare(spark, scratch):
     assert tariff == [("Standard Class", 3), ("Second Class", 0), ("First Class", 7), ("Same Day", 15)]
 
 
+def test_text_survives_a_workbook(spark, scratch):
+    # Made-up texts that a spreadsheet or its XML could change.
+    texts = [" NA ", "None", "007", "1.50", "a\r\nb\tc", "x<&>\"'", "_x0041_", "\x01\x1f", "Zoe\u0308", "\U0001f600", "", None, "y" * 32767]
+    rows = spark.createDataFrame([(k, t, 0.1 + k, 2 ** 53 + k) for k, t in enumerate(texts)], "seq long, product string, sales double, quantity long")
+    rows = rows.selectExpr("quantity", "seq", "sales", "product", "'m' ship_mode", "null category", "'s' sub_category")
+    assert write_workbooks(rows, scratch, sheet_rows=4) >= 4
+    got = scan_workbooks(spark, scratch).orderBy("seq").collect()
+    assert [r.product for r in got] == [t or None for t in texts]
+    assert [(r.sales, r.quantity, r.category) for r in got] == [(0.1 + k, 2 ** 53 + k, None) for k in range(len(texts))]
+
+
 def test_catalog_files_written(spark, data_root, scratch):
     from cartwise.sources.csv_files import scan_csv
     from cartwise.sources.tables import read_table
