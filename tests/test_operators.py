@@ -4,7 +4,7 @@ from pyspark.sql import Window, functions as F
 
 from cartwise.operators.ordering import global_position
 from cartwise.operators.relational import first_last_by_arrival, value_counts
-from cartwise.plans.dashboard import publish_dashboard
+from cartwise.plans.dashboard import publish_dashboard, published_report
 
 
 def test_global_position_matches_plain_ranking(spark):
@@ -33,7 +33,7 @@ def test_failed_report_is_isolated(spark, scratch):
     builders = {"good": lambda: spark.range(3), "broken": broken}
     manifest = {r.report: (r.row_count, r.status) for r in publish_dashboard(spark, builders, scratch).collect()}
     assert manifest == {"good": (3, "ok"), "broken": (None, "failed")}
-    assert spark.read.parquet(f"{scratch}/good").count() == 3
+    assert published_report(spark, scratch, "good").count() == 3
 
 
 def test_results_do_not_depend_on_session_time_zone(spark, data_root):
