@@ -243,5 +243,5 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     pairs = source_distances(terms, sources).select("lang", "source", F.lit("pair").alias("part"), F.col("other").alias("item"), "value")
     above = (used.join(sources, ["lang", "source"]).withColumn("p", frequency("n", "total")).withColumn("q", frequency("lang_count", "lang_total"))
              .filter("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), divergence("p", "q").alias("value")))
-    ranked = lambda rows: rows.withColumn("rank", F.row_number().over(by_value))
+    ranked = lambda rows: rows.withColumn("rank", F.row_number().over(by_value))
     return ranked(pairs).unionByName(ranked(above).filter(F.col("rank") <= top_terms))

@@ -64,7 +64,7 @@ def _named(rows: DataFrame, code_bits: int) -> DataFrame:
     codes there are next to none, so the ranks are joined in only when a first
     pass over the distinct units has found some.
     """
-    code = lambda unit: F.shiftrightunsigned(F.xxhash64(unit), 64 - code_bits)
+    code = lambda unit: F.shiftrightunsigned(F.xxhash64(unit), 64 - code_bits)
     units = rows.select(F.explode("units").alias("unit")).select(code(F.col("unit")).alias("code"), "unit").distinct()
     shared = units.groupBy("code").count().filter("count > 1").select("code")
     if shared.isEmpty():
@@ -84,7 +84,7 @@ def _named(rows: DataFrame, code_bits: int) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns."""
-    key = lambda sha: F.concat_ws("/", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), sha)
+    key = lambda sha: F.concat_ws("/", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), sha)
     kept = exact_duplicates(docs).filter("kept").select(key(F.col("text_sha256")).alias("kept_row"))
     own = docs.select(F.struct("*").alias("doc"), key(F.sha2(packed_text("text").cast("binary"), 256)).alias("kept_row"))
     # A repeated row has the key of the one that stays, so one row is left per key.

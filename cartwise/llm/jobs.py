@@ -33,7 +33,7 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as WARC archives, equal payloads once, and return what reading them back gives."""
     path = fresh_work_dir(spark, "web-archive")
     warc.write_warc(warc.page_records(_table(spark, data_dir, "pages")), path)
-    page = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).cast("long")
+    page = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).cast("long")
     return warc.read_warc(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
 

@@ -95,7 +95,7 @@ def fit_languages(docs: DataFrame, per_language: int = 400) -> LanguageModel:
     y = np.array([languages.index(r["lang"]) for r in rows])
     families = _families(np.stack([x[y == k].mean(axis=0) for k in range(len(languages))]))
     family = np.array([next(f for f, members in enumerate(families) if k in members) for k in y])
-    pairs = lambda labels, of: [_machine(x, labels, i, j) for i, j in itertools.combinations(of, 2)]
+    pairs = lambda labels, of: [_machine(x, labels, i, j) for i, j in itertools.combinations(of, 2)]
     return LanguageModel(languages, families, pairs(family, range(len(families))), [pairs(y, f) for f in families])
 
 

@@ -91,7 +91,7 @@ def near_duplicate_texts(docs: DataFrame, size: int = SIZE, percent: int = PERCE
     set. Other columns are ignored.
     """
     last = frequent_shingles(docs, size)
-    needed = lambda n: -(-percent * n // 100)
+    needed = lambda n: -(-percent * n // 100)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingCodes()
@@ -101,9 +101,9 @@ def near_duplicate_texts(docs: DataFrame, size: int = SIZE, percent: int = PERCE
             length = np.where(n > 0, n - needed(n) + 1, 0)
             of = np.repeat(np.arange(len(n)), n)
             in_prefix = np.arange(len(keys)) - begins[of] < length[of]
-            sums = lambda x: np.append(np.uint64(0), np.cumsum(x, dtype=np.uint64))
+            sums = lambda x: np.append(np.uint64(0), np.cumsum(x, dtype=np.uint64))
             whole, front = sums(mixed(keys)), sums(np.where(in_prefix, mixed(keys), np.uint64(0)))
-            code = lambda s: pa.array(mixed(s[begins[1:]] - s[begins[:-1]]).view(np.int64))
+            code = lambda s: pa.array(mixed(s[begins[1:]] - s[begins[:-1]]).view(np.int64))
             prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(keys[in_prefix].view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), code(whole), code(front), prefix],
                                              ["doc_id", "n", "set_code", "prefix_code", "prefix"])
@@ -173,7 +173,7 @@ def _meetings(shared: DataFrame, classes: DataFrame, connected: DataFrame, perce
             .agg(F.max(F.struct("count", "component")).alias("most"), F.count(F.lit(1)).alias("components"))
             .filter("components > 1").select("token", F.col("most.component").alias("main")))
     held = held.join(main, "token").withColumn("outside", F.col("component") != F.col("main")).drop("main")
-    side = lambda df, s: df.select("token", *[F.col(c).alias(f"{c}_{s}") for c in df.columns if c != "token"])
+    side = lambda df, s: df.select("token", *[F.col(c).alias(f"{c}_{s}") for c in df.columns if c != "token"])
     return side(held.filter("outside"), "a").join(side(held, "b"), "token").filter(
         f"component_a != component_b and (not outside_b or id_a < id_b) "
         f"and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) "
@@ -211,7 +211,7 @@ def _verified(texts: DataFrame, candidates: DataFrame, size: int, percent: int)
     # Rows that repeat an id hold one set per distinct text; each is compared.
     sets = written(texts.withColumnRenamed("doc_id", "id").join(involved, "id", "left_semi").select("id", "text")
                    .mapInArrow(whole, "id long, sum long, keys array<long>").dropDuplicates(["id", "sum"]).drop("sum"), "shingle-verify")
-    side = lambda s: sets.select(*[F.col(c).alias(f"{c}_{s}") for c in sets.columns])
+    side = lambda s: sets.select(*[F.col(c).alias(f"{c}_{s}") for c in sets.columns])
     both = candidates.join(side("a"), "id_a").join(side("b"), "id_b")
     common = F.size(F.array_intersect("keys_a", "keys_b"))
     union = F.size("keys_a") + F.size("keys_b") - common

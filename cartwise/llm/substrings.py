@@ -257,7 +257,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, shard_bytes: int
             opens = gone & ~np.append(False, gone[:-1])
             inner = begins[:-1][np.diff(begins) > 0]
             opens[inner] |= gone[inner]  # runs end with their text
-            total = lambda mask: np.diff(np.append(0, np.cumsum(mask))[begins])
+            total = lambda mask: np.diff(np.append(0, np.cumsum(mask))[begins])
             left = np.append(0, np.cumsum(~gone))[begins]
             kept = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(left.astype(np.int32)), pa.py_buffer(data[~gone])])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(begins)), pa.array(total(gone)), pa.array(total(opens)), kept],

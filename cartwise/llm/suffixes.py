@@ -93,7 +93,7 @@ class SuffixSorter:
         """Whether the stretches of ``length`` symbols at ``a`` and ``b`` are equal."""
         end = len(self.codes)
         fits = np.maximum(a, b) + length <= end
-        code = lambda p: (self.sums[np.minimum(p + length, end)] - self.sums[p]) * self.rolling.inverses[p]
+        code = lambda p: (self.sums[np.minimum(p + length, end)] - self.sums[p]) * self.rolling.inverses[p]
         return fits & (code(a) == code(b))
 
     def common_prefix(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -101,8 +101,8 @@ def greatest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: i
     parts = rows.groupBy("dim").agg(F.ceil(F.count(F.lit(1)) / shard_rows).cast("int").alias("shards"),
                                     F.ceil(F.count_if("asks") / block_queries).cast("int").alias("blocks")).filter("blocks > 0")
     dealt = rows.join(F.broadcast(parts), "dim")  # a row per vector length
-    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     indexed = dealt.select("dim", own("shards").alias("shard"), every("blocks").alias("block"), F.lit(False).alias("asks"), "vec_id", "x")
     queries = dealt.filter("asks").select("dim", every("shards").alias("shard"), own("blocks").alias("block"), "asks", "vec_id", "x")
 

@@ -136,7 +136,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
 
     def link(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        column = lambda name: group.column(name).combine_chunks()
+        column = lambda name: group.column(name).combine_chunks()
         x, y, side = group.column("x")[0].as_py(), group.column("y")[0].as_py(), group.column("own").to_numpy()
         dim, t = len(group.column("embedding")[0]), group.column("t")[0].as_py()
         unit = _unit(column("embedding"), dim)

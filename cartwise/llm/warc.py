@@ -238,7 +238,7 @@ def _indexed_records(file, wanted: Callable[[dict], bool], with_payload: bool) -
 def _headers(head: bytes) -> tuple[dict, int]:
     """Header columns of a record and the length of its block."""
     found = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("utf-8", "replace").splitlines()[1:])}
-    plain = lambda name: found[name].strip("<>") if name in found else None
+    plain = lambda name: found[name].strip("<>") if name in found else None
     digest = found.get("warc-payload-digest")
     return {"record_id": plain("warc-record-id"), "record_type": found.get("warc-type"), "target_uri": plain("warc-target-uri"),
             "refers_to": plain("warc-refers-to"), "payload_digest": digest and digest.rpartition(":")[2]}, int(found.get("content-length", 0))
@@ -282,7 +282,7 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     with the largest ``page_id`` carries the payload and the others refer to it.
     Rows that repeat the largest ``page_id`` all carry it. Other columns are ignored.
     """
-    uri: Callable[[str], Column] = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
+    uri: Callable[[str], Column] = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
     own = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     own = own.withColumn("same", F.sha2("payload", 256))
     last = own.filter(F.octet_length("payload") >= min_revisit_bytes).groupBy("same").agg(F.max("page_id").alias("last_id"))

@@ -40,7 +40,7 @@ def test_foreign_archives(scratch, kind):
     path = f"{scratch}/x.warc"
     with open(path, "wb") as out:
         out.write(data)
-    read = lambda full, wanted: list(warc.archive_records(fs.LocalFileSystem().open_input_file(path), kind != "plain", wanted, full))
+    read = lambda full, wanted: list(warc.archive_records(fs.LocalFileSystem().open_input_file(path), kind != "plain", wanted, full))
     assert [r["payload"] for r in read(True, lambda r: True)] == [r["payload"] for r in rows]
     assert [r["payload_bytes"] for r in read(False, lambda r: r["record_id"] != "urn:page:2")] == [0, 4500, 13500]
 

@@ -40,7 +40,7 @@ def none(spark):
 @pytest.mark.parametrize("block_chars,code_bits", [(16384, 64), (20, 3)])
 def test_exact_duplicates(docs, rows, none, block_chars, code_bits):
     groups = defaultdict(list)
-    plain = lambda t: "".join((t or "").encode().decode().translate({c: None for c in (9, 10, 11, 12, 13, 32)}))
+    plain = lambda t: "".join((t or "").encode().decode().translate({c: None for c in (9, 10, 11, 12, 13, 32)}))
     for doc, text in rows:
         groups[plain(text)].append((-len(text or ""), doc is None, doc or 0, doc))
     expected = []
