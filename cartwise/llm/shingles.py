@@ -9,6 +9,8 @@ and the pairs are expanded to their members and verified in full.
 A cluster of many alike texts would make a pair of every two. So each group is
 first compared with the first group of its shingles alone; what these links
 connect needs no more links, and only pairs across components are looked at.
+Those are found by what their sets differ in from a set in their middle, as
+edited copies of one text share nearly everything else.
 
 Any order gives the same links. Here the most frequent shingles come last, so
 that a passage found in many texts rarely makes candidates, and the rest
@@ -17,6 +19,7 @@ follow by code.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -112,9 +115,14 @@ def near_duplicate_texts(docs: DataFrame, size: int = SIZE, percent: int = PERCE
     rows = written(texts.mapInArrow(sets, SETS), "shingle-sets")
     classes = written(rows.filter("n > 0").groupBy("n", "set_code", "prefix_code").agg(F.min("doc_id").alias("id")), "shingle-classes")
     shared = written(_shared_shingles(rows, classes), "shared-shingles")
-    links = _verified(texts, written(_star_pairs(shared, classes), "shingle-stars"), size, percent)
+    stars = written(_star_pairs(shared, classes), "shingle-stars")
+    links = _verified(_whole_sets(texts, stars.select(F.explode(F.array("id_a", "id_b")).alias("id")), size, last), stars, percent)
     connected = components(links, "id_a", "id_b")
-    rest = _verified(texts, written(_pairs_across(shared, classes, connected, percent), "shingle-candidates"), size, percent)
+    near = written(_neighbourhoods(shared, classes, connected, percent), "shingle-neighbourhoods")
+    sets = _whole_sets(texts, near.select("id"), size, last)
+    differences = written(_differences(near, sets, percent), "shingle-differences")
+    across = _verified(sets, written(_pairs_across(differences, percent), "shingle-candidates"), percent)
+    rest = differences.filter("linked").select(F.col("centre").alias("id_a"), F.col("id").alias("id_b")).unionByName(across)
     if not rest.isEmpty():
         connected = components(links.unionByName(rest), "id_a", "id_b")
 
@@ -126,16 +134,13 @@ def near_duplicate_texts(docs: DataFrame, size: int = SIZE, percent: int = PERCE
 def _shared_shingles(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """The prefix shingles of each group (``n, prefix_code``, with prefix length ``p``) that at least two classes have.
 
-    ``all`` is how many classes have the ``token``, ``after`` how many shingles of
-    the set follow it in the global order, and ``before`` how many shared ones
-    precede it.
+    ``all`` is how many classes have the ``token``.
     """
     groups = rows.filter("n > 0").groupBy("n", "prefix_code").agg(F.first("prefix").alias("prefix"))
     groups = groups.join(classes.groupBy("n", "prefix_code").agg(F.count(F.lit(1)).alias("members")), ["n", "prefix_code"])
-    tokens = groups.select("n", "prefix_code", "members", F.size("prefix").alias("p"), F.posexplode("prefix").alias("at", "token"))
+    tokens = groups.select("n", "prefix_code", "members", F.size("prefix").alias("p"), F.explode("prefix").alias("token"))
     shared = tokens.withColumn("all", F.sum("members").over(Window.partitionBy("token"))).filter("all > 1")
-    before = F.row_number().over(Window.partitionBy("n", "prefix_code").orderBy("at")) - 1
-    return shared.select("token", "n", "prefix_code", "p", "all", before.alias("before"), (F.col("n") - F.col("at") - 1).alias("after"))
+    return shared.select("token", "n", "prefix_code", "p", "all")
 
 
 def _star_pairs(shared: DataFrame, classes: DataFrame) -> DataFrame:
@@ -158,60 +163,102 @@ def _star_pairs(shared: DataFrame, classes: DataFrame) -> DataFrame:
     return within.unionByName(across)
 
 
-def _meetings(shared: DataFrame, classes: DataFrame, connected: DataFrame, percent: int) -> DataFrame:
-    """Two classes of different components for each prefix shingle they share, if its place allows enough overlap.
+def _neighbourhoods(shared: DataFrame, classes: DataFrame, connected: DataFrame, percent: int) -> DataFrame:
+    """A centre for all classes that share a prefix shingle and are of like size: ``id, component, centre``.
 
-    Before the shingle no more can be shared than either set has shared ones
-    there, and after it no more than follow in either set. So a text with many
-    shingles of its own does not meet a cluster it cannot belong to.
+    Similar sets are in the same or in adjacent size bands, so each class is
+    in the slots of its own band and of the next. The class whose prefix is
+    shared most is the centre of a slot; copies of one text mostly have one
+    centre in common. Slots within one component hold nothing to look for.
     """
     members = classes.join(connected, "id", "left").filter("id is not null").select(
         "n", "prefix_code", "id", F.coalesce("component", "id").alias("component"))
-    held = shared.join(members, ["n", "prefix_code"]).select("token", "id", "n", "p", "before", "after", "component")
+    standing = F.sum("all").over(Window.partitionBy("n", "prefix_code")) / F.col("p")
+    held = shared.withColumn("standing", standing).join(members, ["n", "prefix_code"])
+    # Wider than the sizes of similar sets can differ, so that rounding never puts them two bands apart.
+    band = F.floor(F.log(F.col("n")) / math.log(1.05 * 100 / percent))
+    held = held.select("token", F.explode(F.array(band, band + 1)).alias("slot"), "id", "component", "standing")
+    slots = (held.groupBy("token", "slot").agg(F.max(F.struct("standing", "id")).alias("most"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low != high").select("token", "slot", F.col("most.id").alias("centre")))
+    return held.join(slots, ["token", "slot"]).select("id", "component", "centre").distinct()
+
+
+def _differences(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How each set differs from its centre's: ``d`` shingles, those that many sets of the centre differ in last.
+
+    ``linked`` tells whether the two are similar.
+    """
+    centres = sets.select(F.col("id").alias("centre"), F.col("sum").alias("centre_sum"), F.col("keys").alias("centre_keys"))
+    both = near.filter("id != centre").join(centres, "centre").join(sets.drop("sum"), "id")
+    found = both.select("id", "component", "centre", "centre_sum", F.size("keys").alias("n"), F.size("centre_keys").alias("centre_n"),
+                        F.concat(F.array_except("keys", "centre_keys"), F.array_except("centre_keys", "keys")).alias("differs"))
+    found = written(found.withColumn("d", F.size("differs")).withColumn(
+        "linked", F.expr(f"{100 + percent} * d <= {100 - percent} * (n + centre_n)")), "shingle-centres")
+    key = ["centre", "centre_sum"]
+    # At least a tenth of the sets hold each of these, so there are at most ten times as many as an average set has.
+    often = (found.select(*key, F.explode("differs").alias("shingle")).groupBy(*key, "shingle").count().filter("count > 1")
+             .join(found.groupBy(*key).agg(F.count(F.lit(1)).alias("sets")), key).filter("10 * count >= sets")
+             .groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("often")))
+    return found.join(often, key, "left").withColumn("differs", F.when(F.col("often").isNull(), F.col("differs")).otherwise(
+        F.concat(F.array_except("differs", "often"), F.array_intersect("often", "differs")))).drop("often")
+
+
+def _pairs_across(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes in different components that could be similar, by what they differ in from a common centre.
+
+    What two sets do not share is what their differences from a third set do not
+    share. So a set that is not similar to the centre can only be similar to one
+    that differs from the centre in some of the same shingles, and copies with
+    edits of their own never meet, however many there are. Two sets that are both
+    similar to the centre are connected through it.
+
+    As in any prefix join, only the first differences are looked up: the place of
+    the first common one bounds how many there can be.
+    """
+    apart, alike = 100 + percent, 100 - percent
+    # With a partner at most 100 / percent times as large; a linked set only looks for partners that are not.
+    far = F.col("n") * (alike * (100 + percent) / (apart * percent))
+    close = (F.col("d") + (F.col("n") - F.col("centre_n")) * (alike / apart)) / 2
+    first = F.slice("differs", 1, (F.floor(F.when(F.col("linked"), close).otherwise(far)) + 2).cast("int"))
+    held = written(differences.select("centre", "centre_sum", "id", "component", "n", "d", "linked", F.posexplode(first).alias("at", "shingle")), "shingle-first-differences")
+    key = ["centre", "centre_sum", "shingle"]
     # In each shingle's largest component nobody looks for partners: all pairs across have a member outside it.
-    main = (held.groupBy("token", "component").count().groupBy("token")
+    main = (held.groupBy(*key, "component").count().groupBy(*key)
             .agg(F.max(F.struct("count", "component")).alias("most"), F.count(F.lit(1)).alias("components"))
-            .filter("components > 1").select("token", F.col("most.component").alias("main")))
-    held = held.join(main, "token").withColumn("outside", F.col("component") != F.col("main")).drop("main")
-    side = lambda df, s: df.select("token", *[F.col(c).alias(f"{c}_{s}") for c in df.columns if c != "token"])
-    return side(held.filter("outside"), "a").join(side(held, "b"), "token").filter(
-        f"component_a != component_b and (not outside_b or id_a < id_b) "
+            .filter("components > 1").select(*key, F.col("most.component").alias("main")))
+    held = held.join(main, key).withColumn("outside", F.col("component") != F.col("main")).drop("main")
+    side = lambda df, s: df.select(*key, *[F.col(c).alias(f"{c}_{s}") for c in df.columns if c not in key])
+    met = side(held.filter("outside"), "a").join(side(held, "b"), key).filter(
+        f"component_a != component_b and (not outside_b or id_a < id_b) and not (linked_a and linked_b) "
         f"and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) "
-        f"and (100 + {percent}) * (least(before_a, before_b) + 1 + least(after_a, after_b)) >= {percent} * (n_a + n_b)")
+        f"and {apart} * (d_a + d_b - 2 * least(d_a - at_a, d_b - at_b)) <= {alike} * (n_a + n_b)")
+    return met.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")).distinct()
 
 
-def _pairs_across(shared: DataFrame, classes: DataFrame, connected: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes in different components that could be similar, by the prefix shingles they share.
+def _whole_sets(texts: DataFrame, ids: DataFrame, size: int, last: np.ndarray) -> DataFrame:
+    """The whole sets of the texts with the given ``id``, in the global order.
 
-    Beyond the shorter known stretch of both orders no more shingles can be
-    shared than are left of either set, which bounds the overlap from above.
+    Rows that repeat an id hold one set per distinct text; each is compared.
     """
-    met = _meetings(shared, classes, connected, percent)
-    low = F.col("id_a") < F.col("id_b")
-    overlap = F.count(F.lit(1)) + F.max(F.greatest(F.col("n_a") - F.col("p_a"), F.col("n_b") - F.col("p_b")))
-    return (met.groupBy(F.when(low, F.col("id_a")).otherwise(F.col("id_b")).alias("x"), F.when(low, F.col("id_b")).otherwise(F.col("id_a")).alias("y"))
-            .agg(overlap.alias("most"), F.max(F.col("n_a") + F.col("n_b")).alias("total"))
-            .filter(f"(100 + {percent}) * most >= {percent} * total").select(F.col("x").alias("id_a"), F.col("y").alias("id_b")))
-
-
-def _verified(texts: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
-    """The candidates whose whole sets are similar enough."""
-    involved = written(candidates.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct(), "shingle-involved")
+    involved = written(ids.distinct(), "shingle-involved")
     if involved.count() <= BROADCAST_IDS:
         involved = F.broadcast(involved)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingCodes()
         for batch in text_slices(batches, 1):
-            keys, begins = shingle_sets(batch.column(1), size, rolling, np.empty(0, np.uint64))
+            keys, begins = shingle_sets(batch.column(1), size, rolling, last)
             sums = np.append(np.uint64(0), np.cumsum(keys, dtype=np.uint64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((sums[begins[1:]] - sums[begins[:-1]]).view(np.int64)), pa.ListArray.from_arrays(
                 pa.array(begins, pa.int32()), pa.array(keys.view(np.int64)))], ["id", "sum", "keys"])
 
-    # Rows that repeat an id hold one set per distinct text; each is compared.
-    sets = written(texts.withColumnRenamed("doc_id", "id").join(involved, "id", "left_semi").select("id", "text")
-                   .mapInArrow(whole, "id long, sum long, keys array<long>").dropDuplicates(["id", "sum"]).drop("sum"), "shingle-verify")
-    side = lambda s: sets.select(*[F.col(c).alias(f"{c}_{s}") for c in sets.columns])
+    return written(texts.withColumnRenamed("doc_id", "id").join(involved, "id", "left_semi").select("id", "text")
+                   .mapInArrow(whole, "id long, sum long, keys array<long>").dropDuplicates(["id", "sum"]), "shingle-verify")
+
+
+def _verified(sets: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """The candidates whose whole sets are similar enough."""
+    side = lambda s: sets.select(F.col("id").alias(f"id_{s}"), F.col("keys").alias(f"keys_{s}"))
     both = candidates.join(side("a"), "id_a").join(side("b"), "id_b")
     common = F.size(F.array_intersect("keys_a", "keys_b"))
     union = F.size("keys_a") + F.size("keys_b") - common
