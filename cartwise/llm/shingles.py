@@ -119,9 +119,13 @@ def near_duplicate_texts(docs: DataFrame, size: int = SIZE, percent: int = PERCE
     links = _verified(_whole_sets(texts, stars.select(F.explode(F.array("id_a", "id_b")).alias("id")), size, last), stars, percent)
     connected = components(links, "id_a", "id_b")
     near = written(_neighbourhoods(shared, classes, connected, percent), "shingle-neighbourhoods")
-    sets = _whole_sets(texts, near.select("id"), size, last)
-    differences = written(_differences(near, sets, percent), "shingle-differences")
-    across = _verified(sets, written(_pairs_across(differences, percent), "shingle-candidates"), percent)
+    close = written(near.filter("close").select("id", "component", "centre").distinct(), "shingle-close")
+    apart = written(_pairs_apart(near, percent), "shingle-apart")
+    ids = close.select(F.explode(F.array("id", "centre")).alias("id")).unionByName(apart.select(F.explode(F.array("id_a", "id_b")).alias("id")))
+    sets = _whole_sets(texts, ids, size, last)
+    differences = written(_differences(close, sets, percent), "shingle-differences")
+    pairs = written(_pairs_across(differences, percent).unionByName(apart).distinct(), "shingle-candidates")
+    across = _verified(sets, pairs, percent)
     rest = differences.filter("linked").select(F.col("centre").alias("id_a"), F.col("id").alias("id_b")).unionByName(across)
     if not rest.isEmpty():
         connected = components(links.unionByName(rest), "id_a", "id_b")
@@ -134,13 +138,16 @@ def near_duplicate_texts(docs: DataFrame, size: int = SIZE, percent: int = PERCE
 def _shared_shingles(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """The prefix shingles of each group (``n, prefix_code``, with prefix length ``p``) that at least two classes have.
 
-    ``all`` is how many classes have the ``token``.
+    ``all`` is how many classes have the ``token``, ``after`` how many shingles of
+    the set follow it in the global order, and ``before`` how many shared ones
+    precede it.
     """
     groups = rows.filter("n > 0").groupBy("n", "prefix_code").agg(F.first("prefix").alias("prefix"))
     groups = groups.join(classes.groupBy("n", "prefix_code").agg(F.count(F.lit(1)).alias("members")), ["n", "prefix_code"])
-    tokens = groups.select("n", "prefix_code", "members", F.size("prefix").alias("p"), F.explode("prefix").alias("token"))
+    tokens = groups.select("n", "prefix_code", "members", F.size("prefix").alias("p"), F.posexplode("prefix").alias("at", "token"))
     shared = tokens.withColumn("all", F.sum("members").over(Window.partitionBy("token"))).filter("all > 1")
-    return shared.select("token", "n", "prefix_code", "p", "all")
+    before = F.row_number().over(Window.partitionBy("n", "prefix_code").orderBy("at")) - 1
+    return shared.select("token", "n", "prefix_code", "p", "all", before.alias("before"), (F.col("n") - F.col("at") - 1).alias("after"))
 
 
 def _star_pairs(shared: DataFrame, classes: DataFrame) -> DataFrame:
@@ -164,12 +171,13 @@ def _star_pairs(shared: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(shared: DataFrame, classes: DataFrame, connected: DataFrame, percent: int) -> DataFrame:
-    """A centre for all classes that share a prefix shingle and are of like size: ``id, component, centre``.
+    """A ``centre`` for all classes that share a prefix shingle (``token``) and are of like size.
 
     Similar sets are in the same or in adjacent size bands, so each class is
     in the slots of its own band and of the next. The class whose prefix is
     shared most is the centre of a slot; copies of one text mostly have one
     centre in common. Slots within one component hold nothing to look for.
+    A class is ``close`` to a centre that it meets in a quarter of its prefix.
     """
     members = classes.join(connected, "id", "left").filter("id is not null").select(
         "n", "prefix_code", "id", F.coalesce("component", "id").alias("component"))
@@ -177,10 +185,27 @@ def _neighbourhoods(shared: DataFrame, classes: DataFrame, connected: DataFrame,
     held = shared.withColumn("standing", standing).join(members, ["n", "prefix_code"])
     # Wider than the sizes of similar sets can differ, so that rounding never puts them two bands apart.
     band = F.floor(F.log(F.col("n")) / math.log(1.05 * 100 / percent))
-    held = held.select("token", F.explode(F.array(band, band + 1)).alias("slot"), "id", "component", "standing")
+    held = held.select("token", F.explode(F.array(band, band + 1)).alias("slot"), "id", "n", "p", "before", "after", "component", "standing")
     slots = (held.groupBy("token", "slot").agg(F.max(F.struct("standing", "id")).alias("most"), F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low != high").select("token", "slot", F.col("most.id").alias("centre")))
-    return held.join(slots, ["token", "slot"]).select("id", "component", "centre").distinct()
+    held = written(held.join(slots, ["token", "slot"]).drop("standing"), "shingle-slots")
+    close = held.groupBy("id", "centre").agg((4 * F.count(F.lit(1)) >= F.max("p")).alias("close"))
+    return held.join(close, ["id", "centre"])
+
+
+def _pairs_apart(near: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes in different components that share a prefix shingle but are not both close to its centre.
+
+    Before the shingle no more can be shared than either set has shared ones
+    there, and after it no more than follow in either set. So a text with many
+    shingles of its own does not meet a cluster it cannot belong to.
+    """
+    side = lambda df, s: df.select("token", "slot", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "before", "after", "component", "close")])
+    met = side(near.filter("not close"), "a").join(side(near, "b"), ["token", "slot"]).filter(
+        f"component_a != component_b and (close_b or id_a < id_b) "
+        f"and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) "
+        f"and (100 + {percent}) * (least(before_a, before_b) + 1 + least(after_a, after_b)) >= {percent} * (n_a + n_b)")
+    return met.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")).distinct()
 
 
 def _differences(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

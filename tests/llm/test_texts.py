@@ -130,6 +130,22 @@ def test_near_duplicates(spark, none):
     assert shingles.near_duplicate_texts(none).count() == 0
 
 
+def test_near_duplicates_around_a_common_text(spark):
+    # Copies with up to five edits: many are similar to other copies only, and some to none.
+    rng = random.Random(3)
+    base = [f"w{k}" for k in range(100)]
+    rows = []
+    for k in range(150):
+        copy = list(base)
+        for _ in range(rng.randrange(1, 6)):
+            copy[rng.randrange(20) * 5] = rng.choice("xy")
+        rows.append((k, " ".join(copy)))
+    expected = shingle_components(rows)
+    frame = spark.createDataFrame([(*r, "other", 1) for r in rows], DOCS)
+    assert by_id([tuple(r) for r in shingles.near_duplicate_texts(frame).collect()]) == expected
+    assert len({component for _, _, component in expected}) > 1
+
+
 def test_near_duplicates_with_repeated_ids(spark):
     text = " ".join(f"w{k}" for k in range(60))
     rows = [(1, text), (5, text + " end"), (5, "a text of its own that nothing else is like"), (7, text + " stop"), (None, text)]
