@@ -213,8 +213,9 @@ def _differences(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     ``linked`` tells whether the two are similar.
     """
-    centres = sets.select(F.col("id").alias("centre"), F.col("sum").alias("centre_sum"), F.col("keys").alias("centre_keys"))
-    both = near.filter("id != centre").join(centres, "centre").join(sets.drop("sum"), "id")
+    near = near.filter("id != centre")
+    centres = _with_ids(sets, near.select(F.col("centre").alias("id"))).select(F.col("id").alias("centre"), F.col("sum").alias("centre_sum"), F.col("keys").alias("centre_keys"))
+    both = near.join(centres, "centre").join(_with_ids(sets, near.select("id")).drop("sum"), "id")
     found = both.select("id", "component", "centre", "centre_sum", F.size("keys").alias("n"), F.size("centre_keys").alias("centre_n"),
                         F.concat(F.array_except("keys", "centre_keys"), F.array_except("centre_keys", "keys")).alias("differs"))
     found = written(found.withColumn("d", F.size("differs")).withColumn(
@@ -260,15 +261,17 @@ def _pairs_across(differences: DataFrame, percent: int) -> DataFrame:
     return met.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")).distinct()
 
 
+def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with one of the given ``id``; few ids are sent to the rows, so that no others are shuffled."""
+    involved = written(ids.distinct(), "shingle-involved")
+    return rows.join(F.broadcast(involved) if involved.count() <= BROADCAST_IDS else involved, "id", "left_semi")
+
+
 def _whole_sets(texts: DataFrame, ids: DataFrame, size: int, last: np.ndarray) -> DataFrame:
     """The whole sets of the texts with the given ``id``, in the global order.
 
     Rows that repeat an id hold one set per distinct text; each is compared.
     """
-    involved = written(ids.distinct(), "shingle-involved")
-    if involved.count() <= BROADCAST_IDS:
-        involved = F.broadcast(involved)
-
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingCodes()
         for batch in text_slices(batches, 1):
@@ -277,13 +280,13 @@ def _whole_sets(texts: DataFrame, ids: DataFrame, size: int, last: np.ndarray) -
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((sums[begins[1:]] - sums[begins[:-1]]).view(np.int64)), pa.ListArray.from_arrays(
                 pa.array(begins, pa.int32()), pa.array(keys.view(np.int64)))], ["id", "sum", "keys"])
 
-    return written(texts.withColumnRenamed("doc_id", "id").join(involved, "id", "left_semi").select("id", "text")
+    return written(_with_ids(texts.withColumnRenamed("doc_id", "id"), ids).select("id", "text")
                    .mapInArrow(whole, "id long, sum long, keys array<long>").dropDuplicates(["id", "sum"]), "shingle-verify")
 
 
 def _verified(sets: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     """The candidates whose whole sets are similar enough."""
-    side = lambda s: sets.select(F.col("id").alias(f"id_{s}"), F.col("keys").alias(f"keys_{s}"))
+    side = lambda s: _with_ids(sets, candidates.select(F.col(f"id_{s}").alias("id"))).select(F.col("id").alias(f"id_{s}"), F.col("keys").alias(f"keys_{s}"))
     both = candidates.join(side("a"), "id_a").join(side("b"), "id_b")
     common = F.size(F.array_intersect("keys_a", "keys_b"))
     union = F.size("keys_a") + F.size("keys_b") - common
