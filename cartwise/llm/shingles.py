@@ -36,7 +36,7 @@ PERCENT = 80
 FREQUENT = 200_000      # shingles placed last; bounds what every task is sent, not the result
 BROADCAST_IDS = 500_000
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-SETS = "doc_id long, n long, set_code long, prefix_code long, prefix array<long>"
+SETS = "doc_id long, n long, set_code long, prefix_code long, prefix array<long>, parities array<long>"
 
 
 def shingle_codes(texts: pa.StringArray, size: int, rolling: RollingCodes) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +63,22 @@ def shingle_sets(texts: pa.StringArray, size: int, rolling: RollingCodes, last:
     return key[new], np.searchsorted(of[new], np.arange(len(texts) + 1))
 
 
+def shingle_parities(codes: np.ndarray, begins: np.ndarray) -> pa.ListArray:
+    """Two to four bits per shingle of each set: whether an odd number of its shingles fall on a bit.
+
+    Sets with the same shingles have the same bits, and each shingle that only one of
+    two sets has changes one bit at most. So the bits in which they differ are never
+    more than the shingles in which they do, at a small part of the size.
+    """
+    n = np.diff(begins)
+    words = np.left_shift(1, np.ceil(np.log2(np.maximum(n / 32, 1))).astype(np.int64))
+    first = np.append(0, np.cumsum(words))
+    of = np.repeat(np.arange(len(n)), n)
+    bit = 64 * first[of] + (codes & (64 * words[of] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(bit, minlength=64 * first[-1]) & 1
+    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)))
+
+
 def frequent_shingles(docs: DataFrame, size: int = SIZE, at_most: int = FREQUENT) -> np.ndarray:
     """Order keys of up to ``at_most`` of the most frequent shingles, counted over all texts.
 
@@ -105,11 +121,12 @@ def near_duplicate_texts(docs: DataFrame, size: int = SIZE, percent: int = PERCE
             of = np.repeat(np.arange(len(n)), n)
             in_prefix = np.arange(len(keys)) - begins[of] < length[of]
             sums = lambda x: np.append(np.uint64(0), np.cumsum(x, dtype=np.uint64))
-            whole, front = sums(mixed(keys)), sums(np.where(in_prefix, mixed(keys), np.uint64(0)))
+            codes = mixed(keys)
+            whole, front = sums(codes), sums(np.where(in_prefix, codes, np.uint64(0)))
             code = lambda s: pa.array(mixed(s[begins[1:]] - s[begins[:-1]]).view(np.int64))
             prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(keys[in_prefix].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), code(whole), code(front), prefix],
-                                             ["doc_id", "n", "set_code", "prefix_code", "prefix"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), code(whole), code(front), prefix, shingle_parities(codes, begins)],
+                                             ["doc_id", "n", "set_code", "prefix_code", "prefix", "parities"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     rows = written(texts.mapInArrow(sets, SETS), "shingle-sets")
@@ -121,6 +138,7 @@ def near_duplicate_texts(docs: DataFrame, size: int = SIZE, percent: int = PERCE
     near = written(_neighbourhoods(shared, classes, connected, percent), "shingle-neighbourhoods")
     close = written(near.filter("close").select("id", "component", "centre").distinct(), "shingle-close")
     apart = written(_pairs_apart(near, percent), "shingle-apart")
+    apart = written(_with_like_parities(apart, rows, percent), "shingle-alike")
     ids = close.select(F.explode(F.array("id", "centre")).alias("id")).unionByName(apart.select(F.explode(F.array("id_a", "id_b")).alias("id")))
     sets = _whole_sets(texts, ids, size, last)
     differences = written(_differences(close, sets, percent), "shingle-differences")
@@ -208,6 +226,21 @@ def _pairs_apart(near: DataFrame, percent: int) -> DataFrame:
     return met.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")).distinct()
 
 
+def _with_like_parities(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The pairs that can be similar by the parities of their sets; few others need to have their whole sets compared."""
+    def side(s: str) -> DataFrame:
+        sets = _with_ids(rows.select(F.col("doc_id").alias("id"), "n", "parities"), pairs.select(F.col(f"id_{s}").alias("id")))
+        return sets.select(*[F.col(c).alias(f"{c}_{s}") for c in sets.columns])
+
+    # Of two sets with a different number of bits, the larger number is folded onto the smaller.
+    half = lambda x: f"zip_with(slice({x}, 1, size({x}) div 2), slice({x}, size({x}) div 2 + 1, size({x}) div 2), (p, q) -> p ^ q)"
+    like = lambda x, y: f"if(size({x}) > size({y}), {half(x)}, {x})"
+    both = pairs.join(side("a"), "id_a").join(side("b"), "id_b").select(
+        "id_a", "id_b", (F.col("n_a") + F.col("n_b")).alias("n"), F.expr(like("parities_a", "parities_b")).alias("a"), F.expr(like("parities_b", "parities_a")).alias("b"))
+    unlike = "aggregate(zip_with(a, b, (p, q) -> bit_count(p ^ q)), 0, (sum, bits) -> sum + bits)"
+    return both.filter(f"size(a) != size(b) or {100 + percent} * {unlike} <= {100 - percent} * n").select("id_a", "id_b").distinct()
+
+
 def _differences(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """How each set differs from its centre's: ``d`` shingles, those that many sets of the centre differ in last.
 

@@ -1,6 +1,7 @@
 """Text operators against plain versions, on made-up rows with nulls, repeats and clashing column names."""
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -146,6 +147,18 @@ def test_near_duplicates_around_a_common_text(spark):
     assert len({component for _, _, component in expected}) > 1
 
 
+def test_unlike_pairs_are_told_by_parities(spark):
+    # Sets of made-up codes: 0 and 1 are similar, 2 shares a third with them, 3 is larger and similar to 0 and 1, 4 shares nothing.
+    codes = np.random.default_rng(4).integers(0, 2 ** 64, 9000, np.uint64)
+    sets = [codes[:1000], codes[40:1040], codes[600:1600], codes[:1100], codes[5000:6000]]
+    begins = np.append(0, np.cumsum([len(s) for s in sets]))
+    parities = shingles.shingle_parities(np.concatenate(sets), begins).to_pylist()
+    assert len(parities[3]) == 2 * len(parities[0])
+    rows = spark.createDataFrame([(k, len(s), parities[k]) for k, s in enumerate(sets)], "doc_id long, n long, parities array<long>")
+    pairs = spark.createDataFrame(list(itertools.combinations(range(5), 2)), "id_a long, id_b long")
+    assert sorted(map(tuple, shingles._with_like_parities(pairs, rows, 80).collect())) == [(0, 1), (0, 3), (1, 3)]
+
+
 def test_near_duplicates_with_repeated_ids(spark):
     text = " ".join(f"w{k}" for k in range(60))
     rows = [(1, text), (5, text + " end"), (5, "a text of its own that nothing else is like"), (7, text + " stop"), (None, text)]
