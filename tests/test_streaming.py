@@ -1,5 +1,7 @@
 """Streams give the batch result for any batch split, across a restart and a replayed batch."""
 
+import os
+
 from pyspark.sql import Window, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -8,7 +10,7 @@ from cartwise.plans.dashboard import published_report
 from cartwise.schemas import ORDER_LOG, TOPIC_MESSAGES, WAREHOUSE_LOG
 from cartwise.sources.tables import read_table
 from cartwise.streaming import consumer, current_stock, dashboard, ingest, late_orders, producer, stock_ledger
-from cartwise.streaming.sources import file_stream, run_until_drained
+from cartwise.streaming.sources import file_stream, run_until_drained, table_stream
 from tests.oracle import rows_equal
 
 
@@ -27,6 +29,14 @@ def _rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def test_batches_follow_the_size_of_a_table_and_not_its_files(spark, data_root, scratch):
+    read_table(spark, f"{data_root}/odd", "order_log").repartition(5).write.parquet(f"{scratch}/order_log.parquet")
+    for limit, batches in (({}, 1), ({"max_bytes_per_trigger": 1}, 5)):
+        run = f"{scratch}/{batches}"
+        run_until_drained(late_orders.start_late_orders(table_stream(spark, scratch, "order_log", **limit), f"{run}/out", f"{run}/ck", available_now=True))
+        assert sum(name.isdigit() for name in os.listdir(f"{run}/ck/commits")) == batches
+
+
 def test_late_orders_across_restart(spark, data_root, scratch):
     d = f"{data_root}/odd"
     orders = read_table(spark, d, "order_log")
