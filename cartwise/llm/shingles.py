@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from cartwise.llm.passages import _word_codes, word_bounds
 from cartwise.llm.places import RollingCodes, mixed, text_bytes, text_slices
-from cartwise.llm.tables import components, written
+from cartwise.llm.tables import components, last_table_stays, written
 
 SIZE = 5
 PERCENT = 80
@@ -109,6 +109,11 @@ def near_duplicate_texts(docs: DataFrame, size: int = SIZE, percent: int = PERCE
     with nothing. A row without ``doc_id`` links through others that have its
     set. Other columns are ignored.
     """
+    with last_table_stays(docs.sparkSession):
+        return written(_components_of_texts(docs, size, percent), "shingle-components")
+
+
+def _components_of_texts(docs: DataFrame, size: int, percent: int) -> DataFrame:
     last = frequent_shingles(docs, size)
     needed = lambda n: -(-percent * n // 100)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartwise.llm import exact, jobs, language, packing, passages, shingles, tokens
-from cartwise.llm.tables import written
+from cartwise.llm.tables import last_table_stays, written
 from cartwise.sources.tables import table_path
 
 
@@ -49,9 +49,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of ``data_dir``."""
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, data_dir), f"corpus-{name.replace(' ', '-')}")
-    return docs
+def run(spark: SparkSession, data_dir: str, stages: list = STAGES) -> DataFrame:
+    """Apply ``stages`` to the ``documents`` of ``data_dir``; a stage's result goes as soon as that of the next is written."""
+    if not stages:
+        return spark.read.parquet(table_path(data_dir, "documents"))
+    name, stage = stages[-1]
+    with last_table_stays(spark):
+        docs = run(spark, data_dir, stages[:-1])
+        return written(stage(spark, docs, data_dir), f"corpus-{name.replace(' ', '-')}")
