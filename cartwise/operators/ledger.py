@@ -10,7 +10,9 @@ after any refill.
 The rule is serial within a product, and one product may hold a large share
 of all orders, so neither path below sends a whole product to one task.
 Orders are cut into blocks of ``block_size`` consecutive seq values; a
-(product, block) group never holds more than ``block_size`` rows.
+(product, block) group never holds more than ``block_size`` rows. The general
+path joins a product's consecutive blocks while they hold few orders, so that it
+has about as many groups as products; one holds less than twice ``block_size`` rows.
 
 * Closed form. When opening >= threshold and every q lies in
   [0, min(threshold, refill)], no order can be rejected and stock never ends
@@ -148,25 +150,28 @@ def processed_orders(order_log: DataFrame, products: DataFrame, policy: StockPol
             .drop("_stock", "_last_seq"))
 
 
-def _block_stats(rows: DataFrame) -> DataFrame:
-    """Per (product, block): totals, plus per-product facts via windows over block rows."""
+def _block_stats(rows: DataFrame, block_size: int) -> DataFrame:
+    """Per (product, block): totals, plus per-product facts via windows over block rows.
+
+    ``_part`` joins consecutive blocks of a product that together hold few orders.
+    """
     per_block = rows.groupBy(PID, "_block").agg(
-        F.sum("q").alias("_bq"), F.min("q").alias("_bmin"), F.max("q").alias("_bmax"),
+        F.count(F.lit(1)).alias("_bn"), F.sum("q").alias("_bq"), F.min("q").alias("_bmin"), F.max("q").alias("_bmax"),
         F.sum(F.least(F.col("q"), F.lit(0))).alias("_bneg"),
         F.first("s0").alias("_s0"), F.first("t").alias("_t"), F.first("r").alias("_r"))
     by_product = Window.partitionBy(PID)
     ordered = by_product.orderBy("_block")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    per_block = per_block.withColumn("_part", F.floor(F.coalesce(F.sum("_bn").over(before), F.lit(0)) / F.lit(block_size)).cast("long"))
     q_cap = F.least(F.col("_t"), F.col("_r").cast("double"))
     eligible = ((F.col("_s0") >= F.col("_t")) & (F.min("_bmin").over(by_product) >= 0)
                 & (F.max("_bmax").over(by_product) <= q_cap))
     neg = -F.sum("_bneg").over(by_product)
     domain = F.greatest(F.col("_s0"), F.ceil(F.col("_t")).cast("long") + F.col("_r")) + neg + 1
     return per_block.select(
-        PID, "_block",
-        F.coalesce(F.sum("_bq").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
+        PID, "_block", "_part", F.coalesce(F.sum("_bq").over(before), F.lit(0)).alias("_offset"),
         eligible.alias("_eligible"),
-        F.count(F.lit(1)).over(by_product).alias("_nblocks"),
+        (F.max("_part").over(by_product) + 1).alias("_nparts"),
         domain.alias("_domain"), "_s0")
 
 
@@ -199,14 +204,12 @@ def _step_tables(qs: np.ndarray, domain: int, t: float, r: int) -> np.ndarray:
     return np.clip(after, 0, domain - 1)
 
 
-def _prefix_compose(tables: np.ndarray) -> np.ndarray:
-    """Inclusive prefix compositions: row i maps the stock before row 0 to the stock after row i."""
-    out = tables.copy()
-    step = 1
-    while step < len(out):
-        out[step:] = np.take_along_axis(out[step:], out[:-step], axis=1)
-        step *= 2
-    return out
+def _composed(tables: np.ndarray) -> np.ndarray:
+    """All tables applied one after the other, as one table; halves their number until one is left."""
+    while len(tables) > 1:
+        pairs = np.take_along_axis(tables[1::2], tables[:len(tables) - 1:2], axis=1)
+        tables = np.concatenate([pairs, tables[-1:]]) if len(tables) % 2 else pairs
+    return tables[0]
 
 
 def _chunks(n: int, domain: int):
@@ -259,7 +262,7 @@ def _transfer_ranges(pdf: pd.DataFrame) -> pd.DataFrame:
     if domain <= VECTOR_DOMAIN:
         total = np.arange(domain, dtype=np.int64)
         for lo, hi in _chunks(len(qs), domain):
-            total = _prefix_compose(_step_tables(qs[lo:hi], domain, t, r))[-1][total]
+            total = _composed(_step_tables(qs[lo:hi], domain, t, r))[total]
         total = _joined(np.arange(domain), total - np.arange(domain))
     else:
         # A refill that reaches the threshold by itself keeps the stock at or over it from the opening on.
@@ -322,29 +325,20 @@ def _block_starts(pdf: pd.DataFrame) -> pd.DataFrame:
 def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     """Run the rule over one block's orders from its known starting stock."""
     pdf = pdf.sort_values("seq")
-    stock = int(pdf["_start"].iat[0])
-    domain = int(pdf["_domain"].iat[0])
+    start = stock = int(pdf["_start"].iat[0])
     t = float(pdf["t"].iat[0])
     r = int(pdf["r"].iat[0])
     qs = pdf["q"].to_numpy(dtype=np.int64)
-    n = len(qs)
-    before = np.empty(n, dtype=np.int64)
-    after = np.empty(n, dtype=np.int64)
-    if domain <= VECTOR_DOMAIN and 0 <= stock < domain:
-        for lo, hi in _chunks(n, domain):
-            reach = _prefix_compose(_step_tables(qs[lo:hi], domain, t, r))[:, stock]
-            after[lo:hi] = reach
-            before[lo] = stock
-            before[lo + 1:hi] = reach[:-1]
-            stock = int(reach[-1])
-    else:
-        for i, q in enumerate(qs.tolist()):
-            before[i] = stock
-            if stock >= q:
-                stock -= q
-                if stock < t:
-                    stock += r
-            after[i] = stock
+    # From a known stock one pass is far cheaper than working out all stock levels at once.
+    left = []
+    for q in qs.tolist():
+        if stock >= q:
+            stock -= q
+            if stock < t:
+                stock += r
+        left.append(stock)
+    after = np.array(left, dtype=np.int64)
+    before = np.append(start, after[:-1])
     accepted = before >= qs
     restocked = accepted & ((before - qs) < t)
     out = pdf[_CARRIED].reset_index(drop=True)
@@ -358,14 +352,14 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
 def _general(rows: DataFrame, stats: DataFrame, multi_block: bool) -> DataFrame:
     with_start = rows.withColumn("_start", F.col("s0"))
     if multi_block:
-        multi = rows.filter(F.col("_nblocks") > 1)
+        multi = rows.filter(F.col("_nparts") > 1)
         segment = F.floor(F.col("_block") / F.lit(SEGMENT_BLOCKS)).cast("long")
         # One row per block, read twice below: computed once and checkpointed.
         ranges = (multi.select(PID, "_block", "seq", "q", "s0", "t", "r", "_domain")
                   .groupBy(PID, "_block").applyInPandas(_transfer_ranges, _TRANSFER_SCHEMA)
                   .withColumn("_segment", segment)).checkpoint()
         segments = ranges.groupBy(PID, "_segment").applyInPandas(_chain_segment, _SEGMENT_SCHEMA)
-        opening = stats.filter(F.col("_nblocks") > 1).groupBy(PID).agg(F.first("_s0").alias("_s0"))
+        opening = stats.filter(F.col("_nparts") > 1).groupBy(PID).agg(F.first("_s0").alias("_s0"))
         segment_starts = (segments.join(opening, PID).groupBy(PID)
                           .applyInPandas(_segment_starts, _SEGMENT_START_SCHEMA)
                           .withColumnRenamed("_start", "_segment_start"))
@@ -373,11 +367,11 @@ def _general(rows: DataFrame, stats: DataFrame, multi_block: bool) -> DataFrame:
                   .groupBy(PID, "_segment").applyInPandas(_block_starts, _START_SCHEMA))
         with_start = (rows.join(starts, [PID, "_block"], "left")
                       .withColumn("_start", F.coalesce(F.col("_start"), F.col("s0"))))
-    return (with_start.select(*_CARRIED, "_block", "t", "r", "_domain", "_start")
+    return (with_start.select(*_CARRIED, "_block", "t", "r", "_start")
             .groupBy(PID, "_block").applyInPandas(_replay, _LEDGER_SCHEMA))
 
 
-def run_ledger(rows: DataFrame) -> DataFrame:
+def run_ledger(rows: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Apply the rule to ``processed_orders`` rows; adds the five ledger columns.
 
     The per-(product, block) statistics are small (one row per block of each
@@ -386,20 +380,21 @@ def run_ledger(rows: DataFrame) -> DataFrame:
     a path with no products adds no stages to the plan.
     """
     checkpoint_dir(rows.sparkSession)
-    stats = _block_stats(rows).checkpoint()
+    stats = _block_stats(rows, block_size).checkpoint()
     needs = stats.agg(
         F.max(F.col("_eligible").cast("int")).alias("closed"),
         F.max((~F.col("_eligible")).cast("int")).alias("general"),
-        F.max(F.when(~F.col("_eligible"), F.col("_nblocks"))).alias("general_blocks")).first()
-    blocked = rows.join(stats.select(PID, "_block", "_offset", "_eligible", "_nblocks", "_domain"),
+        F.max(F.when(~F.col("_eligible"), F.col("_nparts"))).alias("general_parts")).first()
+    blocked = rows.join(stats.select(PID, "_block", "_part", "_offset", "_eligible", "_nparts", "_domain"),
                         [PID, "_block"])
     cols = [*_CARRIED, *LEDGER_COLUMNS[1:]]
     parts = []
     if needs["closed"]:
         parts.append(_closed_form(blocked.filter(F.col("_eligible"))).select(*cols))
     if needs["general"]:
-        general_rows = blocked.filter(~F.col("_eligible"))
-        multi_block = (needs["general_blocks"] or 0) > 1
+        # Each group costs a call to Python, so products with few orders are not cut at every block.
+        general_rows = blocked.filter(~F.col("_eligible")).drop("_block").withColumnRenamed("_part", "_block")
+        multi_block = (needs["general_parts"] or 0) > 1
         parts.append(_general(general_rows, stats.filter(~F.col("_eligible")), multi_block).select(*cols))
     if not parts:
         return rows.sparkSession.createDataFrame([], _LEDGER_SCHEMA)
@@ -413,4 +408,4 @@ def stock_ledger_rows(order_log: DataFrame, catalog: DataFrame, policy: StockPol
                       block_size: int = DEFAULT_BLOCK_SIZE) -> tuple[DataFrame, DataFrame]:
     """Ledger rows keyed by product id, and the catalogue products with their ids."""
     products = catalog_products(catalog)
-    return run_ledger(processed_orders(order_log, products, policy, block_size)), products
+    return run_ledger(processed_orders(order_log, products, policy, block_size), block_size), products

@@ -62,7 +62,7 @@ def applied_orders(batch: DataFrame, batch_id: int, products: DataFrame, state_p
     """The ledger rows of one micro-batch, continuing from the saved state; the new state is saved after their use."""
     previous = latest_state(batch.sparkSession, state_path, batch_id)
     rows = processed_orders(batch.dropDuplicates(["seq"]), products, policy, block_size, carried=previous)
-    ledger = run_ledger(rows).persist()
+    ledger = run_ledger(rows, block_size).persist()
     try:
         yield ledger
         latest = ledger.groupBy(PID).agg(F.max_by("stock_after", "seq").alias("stock"),

@@ -3,6 +3,7 @@
 import random
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -111,3 +112,19 @@ def test_ranges_do_not_grow_with_the_stock():
     rows = pd.DataFrame({ledger.PID: 1, "_block": 0, "seq": range(4000), "q": 5, "s0": 10 ** 8, "t": 1e8, "r": 10 ** 9, "_domain": 3 * 10 ** 9})
     rows.loc[1000, "q"] = 2 * 10 ** 8
     assert len(ledger._transfer_ranges(rows)["_from"][0]) < 10
+
+
+def test_composed_tables_equal_single_steps():
+    for n in (1, 2, 3, 7, 8, 13):
+        tables = np.random.default_rng(n).integers(0, 20, (n, 20))
+        expected = np.arange(20)
+        for table in tables:
+            expected = table[expected]
+        assert (ledger._composed(tables) == expected).all()
+
+
+def test_products_with_few_orders_are_not_cut_at_every_block(spark):
+    orders = [(1, k * 10, 1, 5, 5, 1.0, 5, k) for k in range(8)] + [(2, k, 1, 5, 5, 1.0, 5, k // 10) for k in range(30)]
+    rows = spark.createDataFrame(orders, "_pid long, seq long, q long, m long, s0 long, t double, r long, _block long")
+    parts = ledger._block_stats(rows, 10).select("_pid", "_part").distinct().groupBy("_pid").count()
+    assert {tuple(r) for r in parts.collect()} == {(1, 1), (2, 3)}
