@@ -46,7 +46,7 @@ def word_bounds(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _word_codes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, rolling: RollingCodes) -> np.ndarray:
     """A code per word; worked out in slices, so that memory does not follow the batch."""
-    codes, step = [], 200_000
+    codes, step = [], 20_000
     for k in range(0, len(starts), step):
         s, e = starts[k:k + step], stops[k:k + step]
         codes.append(rolling(byte_codes(data[s[0]:e[-1]]), s - s[0], e - s[0]))

@@ -23,7 +23,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -79,6 +78,16 @@ def shingle_parities(codes: np.ndarray, begins: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)))
 
 
+def often_repeated(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes that occur at least four times, and how often; ``codes`` are sorted in place.
+
+    A table of all codes would take several times their size.
+    """
+    codes.sort()
+    often = np.unique(codes[3:][codes[3:] == codes[:-3]])
+    return often, np.searchsorted(codes, often, "right") - np.searchsorted(codes, often)
+
+
 def frequent_shingles(docs: DataFrame, size: int = SIZE, at_most: int = FREQUENT) -> np.ndarray:
     """Order keys of up to ``at_most`` of the most frequent shingles, counted over all texts.
 
@@ -88,11 +97,10 @@ def frequent_shingles(docs: DataFrame, size: int = SIZE, at_most: int = FREQUENT
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingCodes()
         for batch in batches:
-            parts = [shingle_codes(part.column(0), size, rolling)[1] >> np.uint64(1) for part in text_slices(iter([batch]), 0)]
-            which, codes = pd.factorize(np.concatenate(parts) if parts else np.empty(0, np.uint64))
-            n = np.bincount(which, minlength=len(codes))
-            often = n > 3
-            yield pa.RecordBatch.from_arrays([pa.array(codes[often].view(np.int64)), pa.array(n[often], pa.int64())], ["key", "n"])
+            codes = np.concatenate([np.empty(0, np.uint64), *(shingle_codes(part.column(0), size, rolling)[1] for part in text_slices(iter([batch]), 0))])
+            codes >>= np.uint64(1)
+            often, n = often_repeated(codes)
+            yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(n, pa.int64())], ["key", "n"])
 
     counts = docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "key").limit(at_most).select("key").toArrow().column(0).to_numpy()

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -147,6 +148,16 @@ def test_near_duplicates_around_a_common_text(spark):
     assert len({component for _, _, component in expected}) > 1
 
 
+def test_frequent_codes_are_counted_in_place():
+    codes = np.random.default_rng(3).permutation(np.append(np.arange(10, 1_000_000), np.repeat([1, 2, 3], [4, 3, 9]))).astype(np.uint64)
+    tracemalloc.start()
+    often, n = shingles.often_repeated(codes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (often.tolist(), n.tolist()) == ([1, 3], [4, 9])
+    assert peak < codes.nbytes
+
+
 def test_unlike_pairs_are_told_by_parities(spark):
     # Sets of made-up codes: 0 and 1 are similar, 2 shares a third with them, 3 is larger and similar to 0 and 1, 4 shares nothing.
     codes = np.random.default_rng(4).integers(0, 2 ** 64, 9000, np.uint64)
