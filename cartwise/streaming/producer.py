@@ -18,7 +18,7 @@ from cartwise.operators.ledger import DEFAULT_BLOCK_SIZE, DEFAULT_POLICY, StockP
 from cartwise.plans.inventory import PRICED_ORDER_FIELDS, priced_orders
 from cartwise.plans.lookups import enrich_orders
 from cartwise.sources.versions import Versions
-from cartwise.streaming.sources import DEFAULT_REFRESH, publish_to_topic, with_trigger, write_batch_partition
+from cartwise.streaming.sources import DEFAULT_REFRESH, MESSAGE_CODEC, publish_to_topic, with_trigger, write_batch_partition
 from cartwise.streaming.state import SeenRows
 from cartwise.streaming.stock_ledger import applied_orders, restock_messages
 
@@ -41,7 +41,7 @@ def start_producer(order_stream: DataFrame, read_catalog: Callable[[], DataFrame
             accepted = ledger.filter("accepted").select("seq", F.col("stock_after").alias("warehouse_quantity"))
             orders = priced_orders(batch.dropDuplicates(["seq"]), accepted, contacts, catalog, ship_tariffs).select(
                 F.lit(ORDERS_TOPIC).alias("topic"), F.col("seq").cast("string").alias("key"), encode_event([name for name, _ in PRICED_ORDER_FIELDS]).alias("value"))
-            write_batch_partition(orders.unionByName(restock_messages(ledger, products)), f"{out_dir}/outbox", batch_id)
+            write_batch_partition(orders.unionByName(restock_messages(ledger, products)), f"{out_dir}/outbox", batch_id, MESSAGE_CODEC)
         if brokers and batch_id not in sent.committed():
             publish_to_topic(spark.read.parquet(f"{out_dir}/outbox").filter(F.col("batch_id") == batch_id), brokers)
             sent.commit(batch_id, {})

@@ -28,7 +28,7 @@ from cartwise.operators.ledger import (
     processed_orders, run_ledger,
 )
 from cartwise.schemas import PRODUCT_KEY
-from cartwise.streaming.sources import DEFAULT_REFRESH, publish_to_topic, with_trigger, write_batch_partition
+from cartwise.streaming.sources import DEFAULT_REFRESH, MESSAGE_CODEC, publish_to_topic, with_trigger, write_batch_partition
 
 
 def latest_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
@@ -83,7 +83,7 @@ def ledger_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir:
         write_batch_partition(ledger.select(PID, *LEDGER_COLUMNS), f"{out_dir}/ledger", batch_id)
         messages = restock_messages(ledger, products)
         if isinstance(restock_target, str):
-            write_batch_partition(messages, restock_target, batch_id)
+            write_batch_partition(messages, restock_target, batch_id, MESSAGE_CODEC)
         else:
             publish_to_topic(messages, restock_target)
 

@@ -1,6 +1,7 @@
 """Streams give the batch result for any batch split, across a restart and a replayed batch."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Window, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -10,7 +11,7 @@ from cartwise.plans.dashboard import published_report
 from cartwise.schemas import ORDER_LOG, TOPIC_MESSAGES, WAREHOUSE_LOG
 from cartwise.sources.tables import read_table
 from cartwise.streaming import consumer, current_stock, dashboard, ingest, late_orders, producer, stock_ledger
-from cartwise.streaming.sources import file_stream, run_until_drained, table_stream
+from cartwise.streaming.sources import MESSAGE_CODEC, file_stream, publish_to_topic, run_until_drained, table_stream, write_batch_partition
 from tests.oracle import rows_equal
 
 
@@ -188,6 +189,19 @@ def test_last_value_of_a_repeated_field_counts(spark, scratch):
     assert [r.category for r in spark.read.parquet(f"{scratch}/log").collect()] == ["Games"]
 
 
+def test_published_messages_take_little_space(spark, scratch):
+    # Messages made up for this test.
+    value = F.to_json(F.struct(F.concat(F.lit("Client "), F.xxhash64("id") % 5000).alias("last_name"), (F.col("id") % 7).alias("quantity"),
+                               F.lit("Standard").alias("ship_mode"), F.lit("Card").alias("method_of_payment")))
+    messages = spark.range(0, 20_000, 1, 1).select(F.lit("orders").alias("topic"), F.col("id").cast("string").alias("key"), value.alias("value"))
+    messages.write.partitionBy("topic").parquet(f"{scratch}/plain", compression="snappy")
+    publish_to_topic(messages, f"{scratch}/published")
+    write_batch_partition(messages, f"{scratch}/outbox", 0, MESSAGE_CODEC)
+    size = lambda name: sum(file.stat().st_size for file in Path(f"{scratch}/{name}").rglob("*.parquet"))
+    assert max(size("published"), size("outbox")) < 0.7 * size("plain")
+    assert sorted(_rows(spark.read.parquet(f"{scratch}/published"))) == sorted(_rows(messages.select("key", "value", "topic")))
+
+
 def test_producer_publishes_each_message_once(spark, data_root, scratch):
     d = f"{data_root}/odd"
     orders, catalog, tariffs = (read_table(spark, d, t) for t in ("order_log", "product_master", "ship_tariffs"))
