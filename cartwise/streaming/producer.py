@@ -62,13 +62,8 @@ def start_order_enrichment(order_stream: DataFrame, read_catalog: Callable[[], D
                            refresh: str | None = DEFAULT_REFRESH, available_now: bool = False) -> StreamingQuery:
     """Start adding catalogue prices and delivery fees to orders, in ``out_dir/orders``; each order once."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = SeenRows(batch.sparkSession, f"{out_dir}/_seen")
-        fresh = seen.unseen(batch, batch_id).persist()
-        try:
-            write_batch_partition(enrich_orders(fresh, read_catalog(), ship_tariffs), f"{out_dir}/orders", batch_id)
-            seen.add(fresh, batch_id)
-        finally:
-            fresh.unpersist()
+        fresh = SeenRows(batch.sparkSession, f"{out_dir}/_seen").take(batch, batch_id)
+        write_batch_partition(enrich_orders(fresh, read_catalog(), ship_tariffs), f"{out_dir}/orders", batch_id)
 
     writer = order_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return with_trigger(writer, refresh, available_now).start()

@@ -12,6 +12,7 @@ from cartwise.schemas import ORDER_LOG, TOPIC_MESSAGES, WAREHOUSE_LOG
 from cartwise.sources.tables import read_table
 from cartwise.streaming import consumer, current_stock, dashboard, ingest, late_orders, producer, stock_ledger
 from cartwise.streaming.sources import MESSAGE_CODEC, file_stream, publish_to_topic, run_until_drained, table_stream, write_batch_partition
+from cartwise.streaming.state import SeenRows
 from tests.oracle import rows_equal
 
 
@@ -246,3 +247,14 @@ def test_consumer_publishes_what_the_topics_held(spark, data_root, scratch):
     assert status["current_stock"].source_rows == jobs.ingestion.restock_ingestion(messages).count()
     ok, why = rows_equal(_rows(published_report(spark, f"{out}/dashboard", "client_stats")), _rows(jobs.reports.client_stats(orders)))
     assert ok, why
+
+
+def test_rows_of_a_batch_are_compared_only_if_some_come_again(spark, scratch):
+    seen = SeenRows(spark, f"{scratch}/seen")
+    spark.range(100_000).selectExpr("id seq", "id % 7 value").write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    batches = [rows.filter("seq < 50000"), rows.filter("seq >= 50000 and seq < 90000"), rows.filter("seq >= 80000").unionAll(rows.filter("seq >= 99990"))]
+    taken = [seen.take(batch, k) for k, batch in enumerate(batches)]
+    assert ["Exchange" in t._jdf.queryExecution().executedPlan().toString() for t in taken] == [False, False, True]
+    assert sorted(r.seq for t in taken for r in t.collect()) == list(range(100_000))
+    assert sorted(r.seq for r in seen.take(batches[1], 1).collect()) == list(range(50_000, 90_000))  # a batch that runs again
