@@ -18,9 +18,13 @@ from cartwise.streaming.state import StreamedMeasures
 BUCKET = ["date", "hour"]
 
 
-def late_order_buckets(orders: DataFrame) -> DataFrame:
-    facts = order_facts(orders).filter(F.col("date").isNotNull())
-    return facts.groupBy("date", F.col("hour").cast("int").alias("hour")).agg(
+def dated_orders(orders: DataFrame) -> DataFrame:
+    """What the buckets need of each order with a valid time."""
+    return order_facts(orders).filter(F.col("date").isNotNull()).select("seq", "date", F.col("hour").cast("int").alias("hour"), "revenue_cents")
+
+
+def late_order_buckets(dated: DataFrame) -> DataFrame:
+    return dated.groupBy(*BUCKET).agg(
         F.count(F.lit(1)).alias("order_count"),
         F.coalesce(F.sum("revenue_cents"), F.lit(0)).alias("revenue_cents"))
 
@@ -35,11 +39,16 @@ def start_late_orders(order_stream: DataFrame, out_dir: str, checkpoint: str,
     """Start the bucket query; revisions go to ``out_dir/changes``."""
     def save(batch: DataFrame, batch_id: int) -> None:
         state = _state(batch.sparkSession, out_dir)
-        if state.add(batch, batch_id):
-            revised = late_order_buckets(batch).select(*BUCKET)
-            write_batch_partition(state.groups.current().join(revised, BUCKET, "left_semi"), f"{out_dir}/changes", batch_id)
-
-    writer = order_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(save)
+        # Several steps read a batch, and each would read and parse its files again.
+        batch.persist()
+        try:
+            if state.add(batch, batch_id):
+                revised = batch.select(*BUCKET).distinct()
+                write_batch_partition(state.groups.current().join(revised, BUCKET, "left_semi"), f"{out_dir}/changes", batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = dated_orders(order_stream).writeStream.option("checkpointLocation", checkpoint).foreachBatch(save)
     return with_trigger(writer, refresh, available_now).start()
 
 
