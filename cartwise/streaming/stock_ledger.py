@@ -29,6 +29,7 @@ from cartwise.operators.ledger import (
 )
 from cartwise.schemas import PRODUCT_KEY
 from cartwise.streaming.sources import DEFAULT_REFRESH, MESSAGE_CODEC, publish_to_topic, with_trigger, write_batch_partition
+from cartwise.streaming.state import one_of_each
 
 
 def latest_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
@@ -61,7 +62,7 @@ def applied_orders(batch: DataFrame, batch_id: int, products: DataFrame, state_p
                    block_size: int = DEFAULT_BLOCK_SIZE) -> Iterator[DataFrame]:
     """The ledger rows of one micro-batch, continuing from the saved state; the new state is saved after their use."""
     previous = latest_state(batch.sparkSession, state_path, batch_id)
-    rows = processed_orders(batch.dropDuplicates(["seq"]), products, policy, block_size, carried=previous)
+    rows = processed_orders(one_of_each(batch), products, policy, block_size, carried=previous)
     ledger = run_ledger(rows, block_size).persist()
     try:
         yield ledger
