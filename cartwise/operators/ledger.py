@@ -108,7 +108,7 @@ def catalog_products(catalog: DataFrame) -> DataFrame:
     numbered by key order instead, so the id is always exact. The same
     aggregate counts the catalogue, which decides whether it is broadcast.
     """
-    cat = (catalog.select(*PRODUCT_KEY, F.col("max_order_quantity").alias("m"),
+    cat = (catalog.select(*PRODUCT_KEY, F.col("max_order_quantity").alias("m"), "price",
                           F.col("production_price").alias("catalog_production_price"))
            .filter(F.col("m").isNotNull()).dropDuplicates(PRODUCT_KEY))
     hashed = cat.withColumn(PID, F.xxhash64(*PRODUCT_KEY))

@@ -53,22 +53,23 @@ def warehouse_log_of(events: DataFrame) -> DataFrame:
 def priced_order_messages(order_log: DataFrame, contacts: DataFrame, catalog: DataFrame, ship_tariffs: DataFrame,
                           policy: StockPolicy = DEFAULT_POLICY, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """The full message of every order that stock allows; see :func:`priced_orders`."""
-    ledger, _ = stock_ledger_rows(order_log, catalog, policy, block_size)
-    accepted = ledger.filter("accepted").select("seq", F.col("stock_after").alias("warehouse_quantity"))
-    return priced_orders(order_log, accepted, contacts, catalog, ship_tariffs)
+    ledger, products = stock_ledger_rows(order_log, catalog, policy, block_size)
+    return priced_orders(order_log, ledger, contacts, products, ship_tariffs)
 
 
-def priced_orders(order_log: DataFrame, accepted: DataFrame, contacts: DataFrame, catalog: DataFrame, ship_tariffs: DataFrame) -> DataFrame:
-    """The message fields of the ``accepted(seq, warehouse_quantity)`` orders: catalogue prices, stock left, contact and delivery fees.
+def priced_orders(order_log: DataFrame, ledger: DataFrame, contacts: DataFrame, products: DataFrame, ship_tariffs: DataFrame) -> DataFrame:
+    """The message fields of the orders that ``ledger`` accepted: catalogue prices, stock left, contact and delivery fees.
 
-    Orders, accepted ones and contacts meet on ``seq``. An order without a contact
-    or without a matching fee keeps nulls there.
+    Orders, ledger rows and contacts meet on ``seq``. The ledger knows each order's
+    product by its id in ``products``, so the long product keys are not moved with the
+    orders. An order without a contact or without a matching fee keeps nulls there.
     """
-    prices = catalog.dropDuplicates(PRODUCT_KEY).select(*PRODUCT_KEY, F.col("price").alias("unit_price"), "production_price")
+    accepted = ledger.filter("accepted").select("seq", PID, F.col("stock_after").alias("warehouse_quantity"))
+    prices = products.select(PID, *PRODUCT_KEY, F.col("price").alias("unit_price"), F.col("catalog_production_price").alias("production_price"))
     fees = ship_tariffs.dropDuplicates(["kind", "name"])
-    orders = order_log.drop("unit_price", "production_price").withColumnRenamed("order_datetime", "date_of_order")
+    orders = order_log.drop(*PRODUCT_KEY, "unit_price", "production_price").withColumnRenamed("order_datetime", "date_of_order")
     return (orders.join(accepted, "seq").join(contacts, "seq", "left")
-            .join(prices, PRODUCT_KEY)
+            .join(prices, PID)
             .join(tariff(fees, "ship_mode", "ship_mode", "ship_mode_price"), "ship_mode", "left")
             .join(tariff(fees, "ship_type", "ship_type", "ship_type_price"), "ship_type", "left")
             .select("seq", *[F.col(name).cast(kind).alias(name) for name, kind in PRICED_ORDER_FIELDS]))

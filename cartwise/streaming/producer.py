@@ -19,7 +19,7 @@ from cartwise.plans.inventory import PRICED_ORDER_FIELDS, priced_orders
 from cartwise.plans.lookups import enrich_orders
 from cartwise.sources.versions import Versions
 from cartwise.streaming.sources import DEFAULT_REFRESH, MESSAGE_CODEC, publish_to_topic, with_trigger, write_batch_partition
-from cartwise.streaming.state import SeenRows
+from cartwise.streaming.state import SeenRows, one_of_each
 from cartwise.streaming.stock_ledger import applied_orders, restock_messages
 
 RESTOCK_FIELDS = [("old_warehouse_quantity", "bigint"), ("new_warehouse_quantity", "bigint")]
@@ -34,12 +34,12 @@ def start_producer(order_stream: DataFrame, read_catalog: Callable[[], DataFrame
     is the batch sent again.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark, catalog = batch.sparkSession, read_catalog()
+        spark = batch.sparkSession
         sent = Versions(spark, f"{out_dir}/_sent")
-        products = catalog_products(catalog)
-        with applied_orders(batch, batch_id, products, f"{out_dir}/_state", policy, block_size) as ledger:
-            accepted = ledger.filter("accepted").select("seq", F.col("stock_after").alias("warehouse_quantity"))
-            orders = priced_orders(batch.dropDuplicates(["seq"]), accepted, contacts, catalog, ship_tariffs).select(
+        products = catalog_products(read_catalog())
+        rows = one_of_each(batch)
+        with applied_orders(rows, batch_id, products, f"{out_dir}/_state", policy, block_size) as ledger:
+            orders = priced_orders(rows, ledger, contacts, products, ship_tariffs).select(
                 F.lit(ORDERS_TOPIC).alias("topic"), F.col("seq").cast("string").alias("key"), encode_event([name for name, _ in PRICED_ORDER_FIELDS]).alias("value"))
             write_batch_partition(orders.unionByName(restock_messages(ledger, products)), f"{out_dir}/outbox", batch_id, MESSAGE_CODEC)
         if brokers and batch_id not in sent.committed():

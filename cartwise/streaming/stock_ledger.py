@@ -60,9 +60,9 @@ def restock_messages(ledger: DataFrame, products: DataFrame) -> DataFrame:
 @contextmanager
 def applied_orders(batch: DataFrame, batch_id: int, products: DataFrame, state_path: str, policy: StockPolicy = DEFAULT_POLICY,
                    block_size: int = DEFAULT_BLOCK_SIZE) -> Iterator[DataFrame]:
-    """The ledger rows of one micro-batch, continuing from the saved state; the new state is saved after their use."""
+    """The ledger rows of one micro-batch (one row of each ``seq``), continuing from the saved state; the new state is saved after their use."""
     previous = latest_state(batch.sparkSession, state_path, batch_id)
-    rows = processed_orders(one_of_each(batch), products, policy, block_size, carried=previous)
+    rows = processed_orders(batch, products, policy, block_size, carried=previous)
     ledger = run_ledger(rows, block_size).persist()
     try:
         yield ledger
@@ -80,7 +80,7 @@ def ledger_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir:
                  restock_target: str | dict[str, str], policy: StockPolicy = DEFAULT_POLICY,
                  block_size: int = DEFAULT_BLOCK_SIZE) -> None:
     """Apply the rule to one micro-batch of orders and publish its restocks."""
-    with applied_orders(batch, batch_id, products, f"{out_dir}/_state", policy, block_size) as ledger:
+    with applied_orders(one_of_each(batch), batch_id, products, f"{out_dir}/_state", policy, block_size) as ledger:
         write_batch_partition(ledger.select(PID, *LEDGER_COLUMNS), f"{out_dir}/ledger", batch_id)
         messages = restock_messages(ledger, products)
         if isinstance(restock_target, str):

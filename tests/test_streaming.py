@@ -7,8 +7,10 @@ from pyspark.sql import Window, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cartwise import jobs
+from cartwise.operators.ledger import stock_ledger_rows
 from cartwise.plans.dashboard import published_report
-from cartwise.schemas import ORDER_LOG, TOPIC_MESSAGES, WAREHOUSE_LOG
+from cartwise.plans.inventory import priced_orders
+from cartwise.schemas import ORDER_LOG, PRODUCT_KEY, TOPIC_MESSAGES, WAREHOUSE_LOG
 from cartwise.sources.tables import read_table
 from cartwise.streaming import consumer, current_stock, dashboard, ingest, late_orders, producer, stock_ledger
 from cartwise.streaming.sources import MESSAGE_CODEC, file_stream, publish_to_topic, run_until_drained, table_stream, write_batch_partition
@@ -258,3 +260,12 @@ def test_rows_of_a_batch_are_compared_only_if_some_come_again(spark, scratch):
     assert ["Exchange" in t._jdf.queryExecution().executedPlan().toString() for t in taken] == [False, False, True]
     assert sorted(r.seq for t in taken for r in t.collect()) == list(range(100_000))
     assert sorted(r.seq for r in seen.take(batches[1], 1).collect()) == list(range(50_000, 90_000))  # a batch that runs again
+
+
+def test_orders_are_priced_without_moving_their_product_keys(spark, data_root):
+    d = f"{data_root}/odd"
+    orders, contacts, catalog, tariffs = (read_table(spark, d, t) for t in ("order_log", "order_contacts", "product_master", "ship_tariffs"))
+    ledger, products = stock_ledger_rows(orders, catalog)
+    got = priced_orders(orders.drop(*PRODUCT_KEY), ledger, contacts, products, tariffs)
+    ok, why = rows_equal(_rows(got), _rows(jobs.producer_order_messages(spark, d)))
+    assert ok and got.count(), why
